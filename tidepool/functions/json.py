@@ -53,3 +53,13 @@ def decode_person(c) -> Column:
     ok = F.coalesce(is_object & id_ok & name_ok, F.lit(False))
     return F.struct(ok.alias("ok"), id_value.alias("id"),
                     F.when(name_kind == F.lit("STRING"), F.variant_get(v, "$.name", "string")).alias("name"))
+
+
+def decode_person_id(c) -> Column:
+    """Decode only the id: ``struct<ok boolean, id bigint>``; ``ok`` needs a JSON object with an
+    integer id (a quoted integer is converted). Other fields are not looked at."""
+    v = parse_variant(c)
+    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    id_value = integer_field(v, "$.id")
+    ok = F.coalesce(is_object & id_value.isNotNull(), F.lit(False))
+    return F.struct(ok.alias("ok"), id_value.alias("id"))

@@ -17,6 +17,7 @@ from tidepool.sources.csv import ACCESS_CSV_SCHEMA, strict_csv_fields
 from tidepool.sources.tables import read_table
 
 HOT_DOMAIN = "portal.example"
+EXACT = "decimal(38,10)"
 TYPED_ACCESS = StructType().add("seq", LongType()).add("time", LongType()).add("domain", StringType()).add(
     "traffic", LongType())
 
@@ -170,9 +171,14 @@ def union_all(spark, folder):
     return log.unionByName(log)
 
 
+def with_exact_traffic(rows: DataFrame) -> DataFrame:
+    """Add the traffic field as a decimal, read from its text, for exact sums."""
+    return rows.withColumn("traffic_exact", F.get(F.split("line", ",", -1), 2).try_cast(EXACT))
+
+
 def csv_records(spark, folder):
     """Lines read as headerless CSV rows ``(timestamp, domain, traffic)`` with a status column."""
-    return strict_csv_fields(access_log(spark, folder), ACCESS_CSV_SCHEMA)
+    return with_exact_traffic(strict_csv_fields(access_log(spark, folder), ACCESS_CSV_SCHEMA))
 
 
 def csv_scan(spark, folder):
@@ -181,7 +187,9 @@ def csv_scan(spark, folder):
 
 
 def traffic_totals(csv_rows: DataFrame) -> DataFrame:
-    return csv_rows.groupBy("domain").agg(F.sum("traffic").alias("traffics"))
+    """Traffic per domain. The sum is exact (decimal) and rounded to double once, so it does not
+    depend on how rows are split into partitions or batches."""
+    return csv_rows.groupBy("domain").agg(F.sum("traffic_exact").cast("double").alias("traffics"))
 
 
 def traffic_report(spark, folder, out_dir: str | None = None):
@@ -191,7 +199,7 @@ def traffic_report(spark, folder, out_dir: str | None = None):
     try:
         ok = rows.where("csv_status = 'ok'")
         files.write_csv(traffic_totals(ok), os.path.join(out_dir, "report"))
-        changes = changelog.retract_changelog(ok.select("seq", "domain", F.col("traffic")), value="traffic")
+        changes = changelog.retract_changelog(ok.select("seq", "domain", "traffic_exact"), value="traffic_exact")
         changes.write.mode("overwrite").parquet(os.path.join(out_dir, "changelog"))
         rows.where("csv_status = 'rejected'").select("seq", "line").write.mode("overwrite").parquet(
             os.path.join(out_dir, "rejected"))

@@ -69,14 +69,28 @@ def write_order(df: DataFrame) -> DataFrame:
 
 
 def _rowkey_step(out_dir: str, with_name: bool):
+    """Upsert accepted records by row key, in write order; rejected records go to their own folder.
+
+    With ``with_name`` records are decoded fully and rows without an id are skipped; without it only
+    the id is decoded and a record without a usable id is rejected.
+    """
     def step(batch: DataFrame, batch_id: int) -> None:
-        decoded = messages.decode_persons(batch, keep=("partition", "offset", "timestamp")).persist()
+        keep = ("partition", "offset", "timestamp")
+        if with_name:
+            decoded = messages.decode_persons(batch, keep=keep)
+            usable = F.col("accepted") & F.col("id").isNotNull()
+            rejected = ~F.col("accepted")
+        else:
+            decoded = messages.decode_person_ids(batch, keep=keep)
+            usable = F.col("accepted")
+            rejected = ~F.col("accepted")
+        decoded = decoded.persist()
         try:
-            good = decoded.where(F.col("accepted") & F.col("id").isNotNull())
-            rows = write_order(good).withColumn("ID", F.col("id").cast("string"))
-            cols = ["name"] if with_name else []
-            kv.upsert(rows, PERSONS, "ID", cols or ["ID"], "version", lambda: kv.FileStoreClient(os.path.join(out_dir, "store")))
-            files.write_batch(decoded.where(~(F.col("accepted") & F.col("id").isNotNull())).select("partition", "offset", "value"),
+            rows = write_order(decoded.where(usable)).withColumn("ID", F.col("id").cast("string"))
+            store = os.path.join(out_dir, "store")
+            kv.upsert(rows, PERSONS, "ID", ["name"] if with_name else ["ID"], "version",
+                      lambda: kv.FileStoreClient(store))
+            files.write_batch(decoded.where(rejected).select("partition", "offset", "value"),
                               os.path.join(out_dir, "rejected"), batch_id)
         finally:
             decoded.unpersist()

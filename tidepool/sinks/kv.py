@@ -95,7 +95,7 @@ def upsert(df: DataFrame, namespace: str, key: str, value_cols: list[str], versi
 
 def read_file_store(spark: SparkSession, root: str, namespace: str, value_schema: str) -> DataFrame:
     """Content of a ``FileStoreClient`` namespace: the highest-version values of every key."""
-    schema = f"key string, version bigint, values struct<{value_schema}>"
+    schema = f"key string, version string, values struct<{value_schema}>"
     folder = os.path.join(root, f"namespace={namespace}")
     if not os.path.isdir(folder):
         return spark.createDataFrame([], f"key string, {value_schema.replace(':', ' ')}")

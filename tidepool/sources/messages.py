@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.json import decode_person
+from tidepool.functions.json import decode_person, decode_person_id
 
 RECORD_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
 
@@ -49,3 +49,9 @@ def accepted_persons(records: DataFrame, keep: tuple[str, ...] = ("partition", "
 def rejected_persons(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Records that do not decode, with their raw value, for the reject table."""
     return decode_persons(records, keep).where(~F.col("accepted")).select(*keep, "value")
+
+
+def decode_person_ids(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Records decoded for their id alone; ``accepted`` needs an integer id, other fields are ignored."""
+    decoded = records.where(F.col("value").isNotNull()).withColumn("_p", decode_person_id("value"))
+    return decoded.select(*keep, "value", F.col("_p.ok").alias("accepted"), F.col("_p.id").alias("id"))
