@@ -14,7 +14,10 @@ from tidepool.operators.routing import route_by_values, route_partitions
 from tidepool.session import new_work_dir
 from tidepool.sinks import files
 from tidepool.sources.csv import ACCESS_CSV_SCHEMA, strict_csv_fields
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, stream_table
+from tidepool.streaming import jobs as streams
+from tidepool.streaming.runner import run_available
+from tidepool.streaming.sql import register_stream
 
 HOT_DOMAIN = "portal.example"
 EXACT = "decimal(38,10)"
@@ -228,3 +231,67 @@ def typed_append(spark, folder):
     """Insert-only result as typed access records: lines with traffic above 1000."""
     recs = records(spark, folder).where(F.col("traffic") > F.lit(1000))
     return recs.to(TYPED_ACCESS)
+
+
+def count_window_avg_stream(spark, folder, out_dir: str | None = None):
+    """Every-third-line traffic means from a stream; unfinished groups wait in state."""
+    root = out_dir or new_work_dir(spark, "count_window_avg_stream")
+    paths = streams.count_window_stream(stream_table(spark, folder, "access_log"), root)
+    groups = files.read_batches(spark, paths.groups, "domain string, group_no bigint, values array<bigint>, sum bigint")
+    return groups.select("domain", "group_no", (F.col("sum") / F.lit(3.0)).alias("avg"))
+
+
+def traffic_report_stream(spark, folder, out_dir: str | None = None):
+    """Traffic per domain from CSV lines read as a stream, the current table rewritten per batch."""
+    root = out_dir or new_work_dir(spark, "traffic_report_stream")
+    rows = with_exact_traffic(strict_csv_fields(stream_table(spark, folder, "access_log"), ACCESS_CSV_SCHEMA))
+    rejected = rows.where("csv_status = 'rejected'").select("seq", "line")
+    run_available(rejected, os.path.join(root, "rejected_checkpoint"), sink_path=os.path.join(root, "rejected"))
+    totals = traffic_totals(rows.where("csv_status = 'ok'"))
+    table = streams.keyed_totals_stream(totals, root, ["domain"], "domain string, traffics double", mode="complete")
+    return table.latest(spark) or spark.createDataFrame([], "domain string, traffics double")
+
+
+SQL_FILTER = "SELECT * FROM access WHERE domain = 'portal.example'"
+
+
+def parsed_stream(spark, folder):
+    """Access lines read as a stream, with the parse flag kept so bad lines can be set aside."""
+    return parse.parse_fields(stream_table(spark, folder, "access_log"), parse.ACCESS_SCHEMA)
+
+
+def sql_over_stream(spark, folder, out_dir: str | None = None, query: str = SQL_FILTER):
+    """A SQL query over the parsed access stream registered as the view ``access``."""
+    root = out_dir or new_work_dir(spark, "sql_over_stream")
+    valid = parse.valid_rows(parsed_stream(spark, folder), "seq", "time", "domain", "traffic")
+    register_stream(valid, "access")
+    result = spark.sql(query)
+    run_available(result, os.path.join(root, "checkpoint"), sink_path=os.path.join(root, "out"))
+    return spark.read.schema(TYPED_ACCESS).parquet(os.path.join(root, "out"))
+
+
+def access_sql_job(spark, folder, out_dir: str | None = None, domain: str = HOT_DOMAIN):
+    """SQL filter over the access stream, delivered from one computation to three sinks.
+
+    Each micro-batch is computed once (persisted) and written as typed records, as generic JSON
+    rows and as a changelog of additions; bad lines go to a reject folder.
+    """
+    root = out_dir or new_work_dir(spark, "access_sql_job")
+    parsed = parsed_stream(spark, folder)
+    register_stream(parsed, "access_parsed")
+    selected = spark.sql("SELECT seq, time, domain, traffic, _valid, line FROM access_parsed "
+                         "WHERE NOT _valid OR domain = :domain", args={"domain": domain})
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            rows = batch.where("_valid").select("seq", "time", "domain", "traffic").to(TYPED_ACCESS)
+            files.write_batch(rows, os.path.join(root, "typed"), batch_id)
+            files.write_batch(rows.select(F.to_json(F.struct("*")).alias("value")), os.path.join(root, "rows"), batch_id, "text")
+            files.write_batch(rows.select(F.lit(True).alias("is_add"), "*"), os.path.join(root, "changelog"), batch_id)
+            files.write_batch(batch.where(~F.col("_valid")).select("seq", "line"), os.path.join(root, "rejected"), batch_id)
+        finally:
+            batch.unpersist()
+
+    run_available(selected, os.path.join(root, "checkpoint"), process=step)
+    return files.read_batches(spark, os.path.join(root, "typed"), TYPED_ACCESS)

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import running, tokens, twoinput
 from tidepool.operators.parse import tick_records
-from tidepool.sources.tables import read_table
+from tidepool.session import new_work_dir
+from tidepool.sinks import files
+from tidepool.sources.tables import read_table, stream_table
+from tidepool.streaming import jobs as streams
 
 
 def word_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +98,31 @@ def co_flat_map(spark, folder):
     """Space-split word lines merged with comma-split access-log lines."""
     access = read_table(spark, folder, "access_log")
     return twoinput.co_flat_map(word_lines(spark, folder), access)
+
+
+def word_count_stream(spark, folder, out_dir: str | None = None):
+    """The normalised running word count, run as a stream over the line table."""
+    root = out_dir or new_work_dir(spark, "word_count_stream")
+    paths = streams.word_history_stream(stream_table(spark, folder, "word_lines"), root, normalise=True)
+    return files.read_batches(spark, paths.history, streams.HISTORY_SCHEMA)
+
+
+def word_count_reduce_stream(spark, folder, out_dir: str | None = None):
+    """The running count of tokens as written, run as a stream over the line table."""
+    root = out_dir or new_work_dir(spark, "word_count_reduce")
+    paths = streams.word_history_stream(stream_table(spark, folder, "word_lines"), root, normalise=False)
+    return files.read_batches(spark, paths.history, streams.HISTORY_SCHEMA)
+
+
+def word_count_stream_totals(spark, folder, out_dir: str | None = None):
+    """Final counts per normalised word, kept current in a table while the stream runs."""
+    root = out_dir or new_work_dir(spark, "word_count_stream_totals")
+    table = streams.word_totals_stream(stream_table(spark, folder, "word_lines"), root)
+    return table.latest(spark) or spark.createDataFrame([], "word string, count bigint")
+
+
+def resumable_line_count(spark, folder, out_dir: str | None = None):
+    """Upper-cased line counts from a checkpointed stream, the line ``no`` set aside."""
+    root = out_dir or new_work_dir(spark, "resumable_line_count")
+    table = streams.line_count_stream(stream_table(spark, folder, "word_lines"), root)
+    return table.latest(spark) or spark.createDataFrame([], "line string, count bigint")
