@@ -7,11 +7,13 @@ base-10 integer that fits its type; text fields are taken unchanged and extra pi
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
-from tidepool.functions.text import java_split, strict_bigint, strict_int
+from tidepool.functions.text import java_split
 
 ACCESS_SCHEMA = StructType().add("time", LongType()).add("domain", StringType()).add("traffic", LongType())
 TICK_SCHEMA = StructType().add("ts_ms", LongType()).add("word", StringType()).add("n", IntegerType())
@@ -19,34 +21,49 @@ TICK_SCHEMA = StructType().add("ts_ms", LongType()).add("word", StringType()).ad
 VALID = "_valid"
 
 
+def line_pattern(schema: StructType, sep: str = ",", exact: bool = False) -> str:
+    """One regular expression that a valid line matches: a piece per field, then any extra pieces.
+
+    Numeric fields are plain base-10 integers, text fields any run without the separator. With
+    ``exact`` no extra pieces are allowed. Checking validity with one anchored match keeps the
+    filter cheap after Catalyst pushes it below the projection.
+    """
+    q = re.escape(sep)
+    parts = [r"[+-]?[0-9]+" if isinstance(f.dataType, (LongType, IntegerType)) else f"[^{q}]*" for f in schema.fields]
+    tail = "" if exact else f"(?:{q}.*)?"
+    return "(?s)^" + q.join(parts) + tail + r"\z"
+
+
 def parse_fields(df: DataFrame, schema: StructType, line: str = "line", sep: str = ",",
                  strict: bool = False) -> DataFrame:
-    """Add the schema's fields and a ``_valid`` flag to every row; invalid rows get NULL fields.
+    """Add the schema's fields and a ``_valid`` flag to every row; fields mean something only
+    where ``_valid`` holds.
 
     With ``strict`` an invalid line fails the job instead, as the plain ``map`` parser does.
     """
-    staged = df.withColumn("_pieces", java_split(F.col(line), sep))
+    if len(sep) != 1:
+        raise ValueError("the separator must be one character")
+    text = F.col(line)
+    valid = text.rlike(line_pattern(schema, sep))
     typed = []
-    ok = F.size("_pieces") >= F.lit(len(schema.fields))
     for i, field in enumerate(schema.fields):
-        piece = F.get(F.col("_pieces"), i)
-        if isinstance(field.dataType, LongType):
-            value = strict_bigint(piece)
-        elif isinstance(field.dataType, IntegerType):
-            value = strict_int(piece)
+        piece = F.split_part(text, F.lit(sep), F.lit(i + 1))
+        if isinstance(field.dataType, (LongType, IntegerType)):
+            # the line pattern has already checked the integer syntax; the cast checks the range
+            value = piece.try_cast(field.dataType)
         else:
             value = piece.cast(field.dataType)
         typed.append(value.alias(field.name))
-    staged = staged.select("*", *typed)
-    for field in schema.fields:
         if not isinstance(field.dataType, StringType):
-            ok = ok & F.col(field.name).isNotNull()
-    valid = F.coalesce(ok, F.lit(False))
+            valid = valid & value.isNotNull()
+    if isinstance(schema.fields[-1].dataType, StringType):
+        # a trailing text field must not be an empty trailing piece, which String.split drops
+        valid = valid & (F.size(java_split(text, sep)) >= F.lit(len(schema.fields)))
+    valid = F.coalesce(valid, F.lit(False))
     if strict:
         valid = F.when(valid, F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("unparsable line: "), F.coalesce(F.col(line), F.lit("null")))))
-    out = staged.withColumn(VALID, valid).drop("_pieces")
-    return out
+            F.raise_error(F.concat(F.lit("unparsable line: "), F.coalesce(text, F.lit("null")))))
+    return df.select("*", *typed, valid.alias(VALID))
 
 
 def valid_rows(parsed: DataFrame, *columns: str) -> DataFrame:

@@ -7,24 +7,27 @@ plain Spark reader is offered too, for inputs that need no such checks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
-from tidepool.functions.text import split_pieces, strict_bigint, strict_decimal, strict_int
 
 ACCESS_CSV_SCHEMA = StructType().add("timestamp", LongType()).add("domain", StringType()).add("traffic", DoubleType())
 
 
-def _typed(piece: Column, dtype) -> Column:
-    if isinstance(dtype, LongType):
-        return strict_bigint(piece)
-    if isinstance(dtype, IntegerType):
-        return strict_int(piece)
+def _field_pattern(dtype, sep: str) -> str:
+    if isinstance(dtype, (LongType, IntegerType)):
+        return r"[+-]?[0-9]+"
     if isinstance(dtype, DoubleType):
-        return strict_decimal(piece)
-    # An empty field of a text column reads as NULL, as the CSV reader does by default.
-    return F.when(piece != F.lit(""), piece)
+        return r"[+-]?[0-9]+(?:\.[0-9]+)?"
+    return f"[^{re.escape(sep)}]*"
+
+
+def csv_line_pattern(schema: StructType, sep: str = ",") -> str:
+    """The pattern of a line with exactly one field per schema column, numbers written plainly."""
+    return "(?s)^" + re.escape(sep).join(_field_pattern(f.dataType, sep) for f in schema.fields) + r"\z"
 
 
 def strict_csv_fields(df: DataFrame, schema: StructType, line: str = "line", sep: str = ",",
@@ -32,21 +35,25 @@ def strict_csv_fields(df: DataFrame, schema: StructType, line: str = "line", sep
     """Typed fields of each CSV line plus ``status``: ``ok``, ``empty`` or ``rejected``.
 
     A line is accepted when it has exactly as many fields as the schema and every numeric field
-    parses strictly. Empty lines are neither accepted nor rejected.
+    is written plainly (sign, digits, optional fraction for decimals; no spaces or exponents) and
+    fits its type. An empty text field reads as NULL. Empty lines are neither accepted nor
+    rejected. Fields mean something only where the status is ``ok``.
     """
-    pieces = split_pieces(F.col(line), sep)
-    staged = df.withColumn("_pieces", pieces)
-    typed = [_typed(F.get(F.col("_pieces"), i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
-    staged = staged.select("*", *typed)
-    numeric_ok = F.lit(True)
+    text = F.col(line)
+    fits = text.rlike(csv_line_pattern(schema, sep))
+    typed = []
     for i, f in enumerate(schema.fields):
-        if not isinstance(f.dataType, StringType):
-            numeric_ok = numeric_ok & F.col(f.name).isNotNull()
-    fits = (F.size("_pieces") == F.lit(len(schema.fields))) & numeric_ok
-    state = (F.when(F.col(line) == F.lit(""), F.lit("empty"))
+        piece = F.split_part(text, F.lit(sep), F.lit(i + 1))
+        if isinstance(f.dataType, StringType):
+            value = F.when(piece != F.lit(""), piece)
+        else:
+            value = piece.try_cast(f.dataType)
+            fits = fits & value.isNotNull()
+        typed.append(value.alias(f.name))
+    state = (F.when(text == F.lit(""), F.lit("empty"))
              .when(F.coalesce(fits, F.lit(False)), F.lit("ok"))
              .otherwise(F.lit("rejected")))
-    return staged.withColumn(status, state).drop("_pieces")
+    return df.select("*", *typed, state.alias(status))
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
