@@ -41,15 +41,18 @@ class Agg:
         return F.lit(1) if self.value is None else F.col(self.value) if isinstance(self.value, str) else self.value
 
 
-_LOCAL = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
-# How bucket totals fold into "everything before": counts add up like sums.
-_PRIOR = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
+_LOCAL = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min, "first": F.first}
+# How bucket totals fold into "everything before": counts add up like sums; "first" keeps the earliest.
+_PRIOR = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min, "first": F.first}
 
 
 def bucket_width(df: DataFrame, order: str, target_rows: int = DEFAULT_TARGET_ROWS) -> tuple[int, int]:
-    """``(low, width)`` so that buckets ``(order - low) div width`` hold about ``target_rows`` rows."""
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
+    """``(low, width)`` so that buckets ``(order - low) div width`` hold about ``target_rows`` rows.
+
+    Pass the unfiltered source table where possible: only its order column is read.
+    """
+    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
+    if row is None or not row["n"] or row["lo"] is None:
         return 0, 1
     span = int(row["hi"]) - int(row["lo"]) + 1
     width = max(1, math.ceil(span * target_rows / max(1, int(row["n"]))))
@@ -57,7 +60,9 @@ def bucket_width(df: DataFrame, order: str, target_rows: int = DEFAULT_TARGET_RO
 
 
 def with_bucket(df: DataFrame, order: str, low: int, width: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.floor((F.col(order) - F.lit(low)) / F.lit(width)).cast("bigint"))
+    """Bucket number of every row: ``floor((order - low) / width)`` in exact integer arithmetic."""
+    offset = f"(`{order}` - {int(low)})"
+    return df.withColumn(BUCKET, F.expr(f"({offset} - pmod({offset}, {int(width)})) div {int(width)}"))
 
 
 def _null_safe_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
@@ -73,12 +78,14 @@ def _null_safe_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str
     return df, cols
 
 
-def _combine(how: str, local: Column, before: Column) -> Column:
+def _combine(how: str, local: Column, before: Column, has_before: Column) -> Column:
     if how in ("sum", "count"):
         return F.coalesce(local + before, local, before)
     if how == "max":
         return F.greatest(local, before)
-    return F.least(local, before)
+    if how == "min":
+        return F.least(local, before)
+    return F.when(has_before, before).otherwise(local)
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
@@ -87,26 +94,38 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: li
     """Add each aggregate of ``aggs`` as a running value per key in ``order``.
 
     ``order[0]`` must be an integer column; later entries break ties. With ``exclusive`` the
-    value covers strictly earlier rows only (NULL for a key's first row).
+    value covers strictly earlier rows only (NULL for a key's first row). Kinds: sum, count,
+    max, min and first (the value of the key's first row).
+
+    The input is read and shuffled once: the rows are exchanged on ``(key, bucket)`` for the
+    window, the bucket totals are aggregated from the window's output without another exchange,
+    and the small table of earlier-bucket totals is joined back on the same keys.
     """
     keys = list(keys)
     low, step = width or bucket_width(df, order[0], target_rows)
     staged = with_bucket(df, order[0], low, step)
     staged, kcols = _null_safe_keys(staged, keys)
     part = kcols + [BUCKET]
-    upper = -1 if exclusive else Window.currentRow
-    within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
+    upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_row = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = staged
     for i, a in enumerate(aggs):
-        local = local.withColumn(f"_l{i}", _LOCAL[a.how](a.column()).over(within))
-    totals = staged.groupBy(*part).agg(*[_LOCAL[a.how](a.column()).alias(f"_t{i}") for i, a in enumerate(aggs)])
+        local = local.withColumn(f"_l{i}", _LOCAL[a.how](a.column()).over(upto))
+        if exclusive:
+            local = local.withColumn(f"_x{i}", _LOCAL[a.how](a.column()).over(before_row))
+    last_row = F.struct(*order)
+    totals = local.groupBy(*part).agg(*[F.max_by(f"_l{i}", last_row).alias(f"_t{i}") for i in range(len(aggs))])
     earlier = (Window.partitionBy(*kcols) if kcols else Window.partitionBy()).orderBy(BUCKET)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*part, *[_PRIOR[a.how](f"_t{i}").over(earlier).alias(f"_b{i}") for i, a in enumerate(aggs)])
+    totals = totals.select(*part, F.count(F.lit(1)).over(earlier).alias("_e"),
+                           *[_PRIOR[a.how](f"_t{i}").over(earlier).alias(f"_b{i}") for i, a in enumerate(aggs)])
     joined = local.join(totals, part, "inner")
-    out = joined.select(*df.columns, *[_combine(a.how, F.col(f"_l{i}"), F.col(f"_b{i}")).alias(a.out)
-                                      for i, a in enumerate(aggs)])
-    return out
+    has_before = F.col("_e") > F.lit(0)
+    out = []
+    for i, a in enumerate(aggs):
+        mine = F.col(f"_x{i}") if exclusive else F.col(f"_l{i}")
+        out.append(_combine(a.how, mine, F.col(f"_b{i}"), has_before).alias(a.out))
+    return joined.select(*df.columns, *out)
 
 
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, out: str = "total", **kw) -> DataFrame:
@@ -119,9 +138,6 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], out: str = "
     return running_aggregate(df, keys, order, [Agg(out, "count")], **kw)
 
 
-def running_first(df: DataFrame, keys: list[str], order: str, value: str, out: str) -> DataFrame:
-    """Attach the value of each key's first row in ``order`` to all rows of the key."""
-    first = df.groupBy(*keys).agg(F.min_by(value, order).alias(out))
-    df2, kcols = _null_safe_keys(df, keys)
-    first2, _ = _null_safe_keys(first, keys)
-    return df2.join(first2.select(*kcols, out), kcols, "inner").select(*df.columns, out)
+def running_first(df: DataFrame, keys: list[str], order: str, value: str, out: str, **kw) -> DataFrame:
+    """Attach the value of each key's first row in ``order`` to every row of the key."""
+    return running_aggregate(df, keys, [order], [Agg(out, "first", value)], **kw)

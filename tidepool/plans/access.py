@@ -34,6 +34,11 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
     return parse.access_records(access_log(spark, folder))
 
 
+def seq_buckets(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Bucket width for running aggregates, from the ``seq`` column of the raw log alone."""
+    return running.bucket_width(access_log(spark, folder).select("seq"), "seq")
+
+
 def parse_access(spark, folder):
     """Typed records of the lines that parse; the others give no row."""
     return records(spark, folder).select("seq", "time", "domain", "traffic")
@@ -71,22 +76,23 @@ def table_group_sum(spark, folder):
 def running_sum_record(spark, folder):
     """Running traffic per domain inside the record; ``time`` frozen at the domain's first line."""
     recs = records(spark, folder).select("seq", "time", "domain", "traffic")
-    totals = running.running_sum(recs, ["domain"], ["seq"], "traffic", out="_total")
-    firsts = running.running_first(totals, ["domain"], "seq", "time", "_first_time")
-    return firsts.select("seq", F.col("_first_time").alias("time"), "domain", F.col("_total").alias("traffic"))
+    out = running.running_aggregate(recs, ["domain"], ["seq"], [running.Agg("_first_time", "first", "time"),
+                                                               running.Agg("_total", "sum", "traffic")],
+                                    width=seq_buckets(spark, folder))
+    return out.select("seq", F.col("_first_time").alias("time"), "domain", F.col("_total").alias("traffic"))
 
 
 def running_reduce(spark, folder):
     """Running fold per domain seeded by the first record (here: adding traffic)."""
     recs = records(spark, folder).select("seq", "domain", "traffic")
-    folded = running.running_sum(recs, ["domain"], ["seq"], "traffic", out="_state")
+    folded = running.running_sum(recs, ["domain"], ["seq"], "traffic", out="_state", width=seq_buckets(spark, folder))
     return folded.select("seq", "domain", F.col("_state").alias("traffic"))
 
 
 def traffic_history(spark, folder):
     """Every running total per domain as ``(seq, name, age)``."""
     recs = records(spark, folder).select("seq", "domain", "traffic")
-    hist = running.running_sum(recs, ["domain"], ["seq"], "traffic", out="age")
+    hist = running.running_sum(recs, ["domain"], ["seq"], "traffic", out="age", width=seq_buckets(spark, folder))
     return hist.select("seq", F.col("domain").alias("name"), "age")
 
 
@@ -117,7 +123,7 @@ def jdbc_append_sink(spark, folder, out_dir: str | None = None):
 def retract_changelog(spark, folder):
     """Additions and retractions of the per-domain traffic total."""
     recs = records(spark, folder).select("seq", "domain", "traffic")
-    return changelog.retract_changelog(recs)
+    return changelog.retract_changelog(recs, width=seq_buckets(spark, folder))
 
 
 def changelog_materialize(spark, folder):
@@ -128,13 +134,13 @@ def changelog_materialize(spark, folder):
 def count_window_avg(spark, folder):
     """Mean traffic of every full group of three consecutive lines per domain."""
     recs = records(spark, folder).select("seq", "domain", "traffic")
-    return windows.count_window_avg(recs, ["domain"], "traffic", 3)
+    return windows.count_window_avg(recs, ["domain"], "traffic", 3, width=seq_buckets(spark, folder))
 
 
 def count_window_buffered(spark, folder):
     """Every full group of three per domain with its buffered values and their mean."""
     recs = records(spark, folder).select("seq", "domain", "traffic")
-    groups = windows.count_window_groups(recs, ["domain"], "traffic", 3)
+    groups = windows.count_window_groups(recs, ["domain"], "traffic", 3, width=seq_buckets(spark, folder))
     return groups.select("domain", "group_no", F.col("values").alias("traffic_values"),
                          (F.aggregate("values", F.lit(0).cast("bigint"), lambda a, x: a + x) / F.lit(3.0)).alias("avg"))
 

@@ -49,7 +49,8 @@ def running_count_composite(spark, folder):
     """History of the per-(os, nu) count: one row per joined startup row."""
     starts = joins.startup_rows(events(spark, folder))
     pairs = starts.join(products(spark, folder).select("access_id"), starts["id"] == F.col("access_id"), "inner")
-    hist = running.running_count(pairs.select("id", "os", "nu"), ["os", "nu"], ["id"], out="count")
+    width = running.bucket_width(events(spark, folder).select("id"), "id")
+    hist = running.running_count(pairs.select("id", "os", "nu"), ["os", "nu"], ["id"], out="count", width=width)
     return hist.select("os", "nu", "count")
 
 

@@ -57,6 +57,14 @@ def normalised_tokens(lines: DataFrame) -> DataFrame:
     return tokens.filter_non_empty(toks, "word").select("seq", "pos", "word")
 
 
+def seq_buckets(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Bucket width for running counts, from the ``seq`` column of the raw line table alone.
+
+    Lines hold many tokens, so buckets are made smaller than for one-row-per-seq tables.
+    """
+    return running.bucket_width(word_lines(spark, folder).select("seq"), "seq", target_rows=1 << 16)
+
+
 def word_history(toks: DataFrame, **kw) -> DataFrame:
     """Running count of every word at each of its occurrences, in ``(seq, pos)`` order."""
     return running.running_count(toks, ["word"], ["seq", "pos"], out="count", **kw).select("seq", "pos", "word", "count")
@@ -64,13 +72,13 @@ def word_history(toks: DataFrame, **kw) -> DataFrame:
 
 def word_count_stream_history(spark, folder):
     """Lower-cased, trimmed running word count: one row per kept token."""
-    return word_history(normalised_tokens(word_lines(spark, folder)))
+    return word_history(normalised_tokens(word_lines(spark, folder)), width=seq_buckets(spark, folder))
 
 
 def word_count_reduce(spark, folder):
     """Running count of every token as written, empty tokens included."""
     toks = tokens.split_explode(word_lines(spark, folder)).withColumnRenamed("token", "word")
-    return word_history(toks)
+    return word_history(toks, width=seq_buckets(spark, folder))
 
 
 def word_totals(spark, folder):
