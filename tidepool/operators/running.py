@@ -62,7 +62,9 @@ def bucket_width(df: DataFrame, order: str, target_rows: int = DEFAULT_TARGET_RO
 def with_bucket(df: DataFrame, order: str, low: int, width: int) -> DataFrame:
     """Bucket number of every row: ``floor((order - low) / width)`` in exact integer arithmetic."""
     offset = f"(`{order}` - {int(low)})"
-    return df.withColumn(BUCKET, F.expr(f"({offset} - pmod({offset}, {int(width)})) div {int(width)}"))
+    # Not nullable, so the join on it infers no extra filter that would tell otherwise equal
+    # branches apart (which would stop them sharing one exchange).
+    return df.withColumn(BUCKET, F.expr(f"coalesce(({offset} - pmod({offset}, {int(width)})) div {int(width)}, 0)"))
 
 
 def _null_safe_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
@@ -105,6 +107,9 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: li
     low, step = width or bucket_width(df, order[0], target_rows)
     staged = with_bucket(df, order[0], low, step)
     staged, kcols = _null_safe_keys(staged, keys)
+    # Only the surrogate keys cross the exchange, so the window branch and the totals branch
+    # carry the same columns and Spark reuses one exchange for both.
+    staged = staged.drop(*keys)
     part = kcols + [BUCKET]
     upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_row = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -125,7 +130,9 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: li
     for i, a in enumerate(aggs):
         mine = F.col(f"_x{i}") if exclusive else F.col(f"_l{i}")
         out.append(_combine(a.how, mine, F.col(f"_b{i}"), has_before).alias(a.out))
-    return joined.select(*df.columns, *out)
+    restored = {k: F.when(F.col(f"_n{i}"), F.lit(None)).otherwise(F.col(f"_k{i}")).cast(df.schema[k].dataType).alias(k)
+                for i, k in enumerate(keys)}
+    return joined.select(*[restored.get(c, F.col(c)) for c in df.columns], *out)
 
 
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, out: str = "total", **kw) -> DataFrame:
