@@ -80,6 +80,9 @@ PAIRS = [
     (messages.cdc_decode, messages_sql.USER_TABLE_CHANGES),
     (messages.cdc_current_state, messages_sql.LIVE_USERS),
     (messages.cdc_merge_upsert, messages_sql.LIVE_ROWS_OF_ALL_TABLES),
+    (access.top_domains_per_day, access_sql.TOP_TEN_DOMAINS_PER_DAY),
+    (ticks.late_share_per_word, ticks_sql.LATE_SHARE_PER_WORD),
+    (app.normalised_startups, app_sql.NORMALISED_STARTUPS_PER_OS),
 ]
 
 

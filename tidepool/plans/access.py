@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -301,3 +301,15 @@ def access_sql_job(spark, folder, out_dir: str | None = None, domain: str = HOT_
 
     run_available(selected, os.path.join(root, "checkpoint"), process=step)
     return files.read_batches(spark, os.path.join(root, "typed"), TYPED_ACCESS)
+
+
+def top_domains_per_day(spark, folder, k: int = 10):
+    """The ``k`` domains with the most traffic on each day number, ranked (ties by domain name).
+
+    The ranking window runs over the per-(day, domain) totals, one partition per day, so its size
+    is bounded by the number of domains, not by the number of lines.
+    """
+    per_day = records(spark, folder).groupBy("time", "domain").agg(F.sum("traffic").alias("traffic"))
+    rank = F.row_number().over(Window.partitionBy("time").orderBy(F.col("traffic").desc(), F.col("domain").asc()))
+    return per_day.withColumn("rank", rank).where(F.col("rank") <= F.lit(k)).select(
+        "time", F.col("rank").cast("int").alias("rank"), "domain", "traffic")

@@ -136,3 +136,10 @@ HOT_DOMAIN_ROWS = f"WITH {VALID_ACCESS} SELECT seq, \"time\", domain, traffic FR
 LARGE_TRANSFER_ROWS = f"WITH {VALID_ACCESS} SELECT seq, \"time\", domain, traffic FROM access WHERE traffic > 1000"
 
 ACCESS_LINES = "SELECT line FROM access_log"
+
+TOP_TEN_DOMAINS_PER_DAY = f"""WITH {VALID_ACCESS}, per_day AS (
+  SELECT "time", domain, CAST(sum(traffic) AS BIGINT) AS traffic FROM access GROUP BY "time", domain
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY "time" ORDER BY traffic DESC, domain ASC) AS rank FROM per_day
+)
+SELECT "time", CAST(rank AS INTEGER) AS rank, domain, traffic FROM ranked WHERE rank <= 10"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.text import null_text
+from tidepool.functions.text import java_trim, null_text
 from tidepool.operators import joins, running, tokens
 from tidepool.session import new_work_dir
 from tidepool.sinks import kv
@@ -126,3 +126,17 @@ def load_students(table: DataFrame) -> DataFrame:
 
 def students_load(spark, folder):
     return load_students(read_table(spark, folder, "students"))
+
+
+def normalised_startups(spark, folder):
+    """Startup events per OS with spelling variants folded together (``startup``, `` Startup``,
+    ``STARTUP`` and ``Android `` count as one), and the distinct users behind them.
+
+    OS and event are trimmed of characters up to U+0020 and lower-cased; a NULL OS stays its own
+    group and a NULL new-user flag reads as 0. Counts are events, not joined products.
+    """
+    ev = events(spark, folder)
+    clean_event = java_trim(F.lower("event"))
+    starts = ev.where(clean_event == F.lit("startup")).select(
+        java_trim(F.lower("os")).alias("os"), F.coalesce("nu", F.lit(0)).alias("nu"), "uid")
+    return starts.groupBy("os", "nu").agg(F.count(F.lit(1)).alias("events"), F.count_distinct("uid").alias("users"))

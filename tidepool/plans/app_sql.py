@@ -50,3 +50,10 @@ SELECT id, device, deviceType, os, event, net, channel, uid, coalesce(nu, 0) AS
 FROM app_events"""
 
 STUDENT_ROWS = "SELECT id, name, age FROM students"
+
+NORMALISED_STARTUPS_PER_OS = r"""
+SELECT regexp_replace(lower(os), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS os, coalesce(nu, 0) AS nu,
+       count(*) AS events, count(DISTINCT uid) AS users
+FROM app_events
+WHERE regexp_replace(lower(event), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = 'startup'
+GROUP BY 1, 2"""

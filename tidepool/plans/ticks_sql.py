@@ -56,3 +56,8 @@ ON_TIME_WINDOW_CONTENTS = f"""WITH {TAGGED_TICKS}
 SELECT make_timestamp(ws * 1000) AS window_start, word, count(*) AS rows, max(n) AS max_n,
        list(n ORDER BY seq) AS ns
 FROM tagged WHERE NOT is_late GROUP BY ws, word"""
+
+LATE_SHARE_PER_WORD = f"""WITH {TAGGED_TICKS}
+SELECT word, count(*) AS readings, count(*) FILTER (WHERE is_late) AS late,
+       CAST(count(*) FILTER (WHERE is_late) AS DOUBLE) / count(*) AS late_share
+FROM tagged GROUP BY word"""
