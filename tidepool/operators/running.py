@@ -7,12 +7,13 @@ and skewed (one domain, one word, one user carry a tenth of all rows). So the or
 into buckets and the work is done in two levels:
 
 1. a window over each ``(key, bucket)``, whose size is bounded by the bucket width;
-2. the total of each ``(key, bucket)`` (a partial aggregate on the scan side), turned into the
-   total of all earlier buckets of the key by a window over that small table;
-3. a join of the two on ``(key, bucket)``, which reuses the partitioning of step 1, so the rows
-   are shuffled once.
+2. the total of each ``(key, bucket)``, read off the window's last row without another shuffle,
+   turned into the total of all earlier buckets of the key by a window over that small table
+   (one row per key and bucket);
+3. a join of the two on ``(key, bucket)``. Both branches share the exchange of step 1, so the
+   rows are scanned and shuffled once.
 
-Sum, count, max and min combine this way. The bucket width comes from one summary row
+Sum, count, max, min and first combine this way. The bucket width comes from one summary row
 (min, max, count of the order column) so that buckets hold about ``target_rows`` rows whatever
 the density of the order column.
 """
@@ -32,7 +33,8 @@ DEFAULT_TARGET_ROWS = 1 << 20
 
 @dataclass(frozen=True)
 class Agg:
-    """One running aggregate: output name, kind (sum, count, max, min) and input column."""
+    """One running aggregate: output name, kind (sum, count, max, min, first) and input column
+    (a name or a Column; none counts rows)."""
     out: str
     how: str
     value: str | Column | None = None

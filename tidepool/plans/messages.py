@@ -151,7 +151,12 @@ STATE_SCHEMA = ("db string, `table` string, id bigint, name string, "
 
 def merge_stream(spark, stream: DataFrame, out_dir: str, db_pattern: str | None = None,
                  table_pattern: str | None = None) -> BatchCarry:
-    """Merge every micro-batch of changes into a versioned target table."""
+    """Merge every micro-batch of changes into a versioned target table.
+
+    Each batch writes a new version of the whole target (replay-safe, no extra library). Where
+    Delta Lake is installed, ``sinks.delta.merge_latest`` merges the same rows in place and
+    rewrites only the touched files.
+    """
     carry = BatchCarry(os.path.join(out_dir, "target"), STATE_SCHEMA)
 
     def step(batch: DataFrame, batch_id: int) -> None:
