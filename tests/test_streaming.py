@@ -102,3 +102,38 @@ def test_file_stream_picks_up_new_text_files_once(spark, work):
     spark.createDataFrame([("b",)], "line string").write.mode("append").text(watched)
     run_available(line_stream(spark, watched), checkpoint, sink_path=sink)
     assert sorted(r.line for r in spark.read.parquet(sink).collect()) == ["", "a", "b"]
+
+
+def test_native_windows_in_one_batch_equal_all_closed_window_sums(spark, work):
+    from tidepool.plans import ticks
+    from tests.conftest import data_dir
+    folder = data_dir("sf0.001")
+    got = ticks.event_window_sum_native(spark, folder, out_dir=os.path.join(work, "native"))
+    readings = ticks.readings(spark, folder)
+    high = readings.agg(F.max("ts_ms")).first()[0]
+    start = F.col("ts_ms") - F.pmod("ts_ms", F.lit(5000))
+    want = (readings.withColumn("ws", start).where(F.col("ws") + 5000 <= high)
+            .groupBy("ws", "word").agg(F.sum(F.col("n").cast("bigint")).alias("total"))
+            .select(F.timestamp_millis("ws").alias("window_start"),
+                    F.timestamp_millis(F.col("ws") + 5000).alias("window_end"), "word", "total"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_native_watermark_judges_lateness_per_batch(spark, work):
+    schema = "seq bigint, line string"
+    rows = [(s, f"{ts},{w},{n}") for s, ts, w, n in EVENT_ROWS]
+    data = os.path.join(work, "in")
+    write_parts(spark, rows, schema, data, 1)
+    path = jobs.native_event_windows(stream_of(spark, data, schema), os.path.join(work, "job"))
+    got = spark.read.parquet(path).select(F.unix_millis("window_start").alias("s"), "word", "total")
+    # the first window takes row 3 (its batch still saw the old watermark); the last window stays open
+    assert as_set(got, "s", "word", "total") == [(0, "a", 11), (5000, "a", 68), (5000, "b", 16)]
+
+
+def test_strict_line_count_fails_on_the_bad_line(spark, work):
+    import pytest
+    schema = "seq bigint, line string"
+    data = os.path.join(work, "in")
+    write_parts(spark, [(0, "a"), (1, "no")], schema, data, 2)
+    with pytest.raises(Exception):
+        jobs.line_count_stream(stream_of(spark, data, schema), os.path.join(work, "job"), strict=True)

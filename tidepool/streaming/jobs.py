@@ -101,15 +101,21 @@ def word_totals_stream(lines: DataFrame, root: str) -> BatchCarry:
     return keyed_totals_stream(counts, root, ["word"], "word string, count bigint")
 
 
-def line_count_stream(lines: DataFrame, root: str, reject: str = "no") -> BatchCarry:
+def line_count_stream(lines: DataFrame, root: str, reject: str = "no", strict: bool = False) -> BatchCarry:
     """Counts of whole upper-cased lines; the line ``reject`` goes to a reject table instead.
 
     Counting and setting aside are two queries on the same source, each with its own checkpoint,
-    so either can stop and resume without losing or repeating lines.
+    so either can stop and resume without losing or repeating lines. With ``strict`` the line
+    fails the query instead, as the original job does; a replayable source then fails again on
+    every restart, which is why setting it aside is the default.
     """
     is_reject = F.col("line").eqNullSafe(F.lit(reject))
-    rejected = lines.where(is_reject).select("seq", "line")
-    run_available(rejected, os.path.join(root, "rejected_checkpoint"), sink_path=os.path.join(root, "rejected"))
+    if strict:
+        lines = lines.withColumn("line", F.when(is_reject, F.raise_error(F.lit(f"rejected line: {reject}")))
+                                 .otherwise(F.col("line")))
+    else:
+        rejected = lines.where(is_reject).select("seq", "line")
+        run_available(rejected, os.path.join(root, "rejected_checkpoint"), sink_path=os.path.join(root, "rejected"))
     counts = lines.where(~is_reject).groupBy(F.upper("line").alias("line")).agg(F.count(F.lit(1)).alias("count"))
     return keyed_totals_stream(counts, root, ["line"], "line string, count bigint")
 
