@@ -46,8 +46,10 @@ def parse_fields(df: DataFrame, schema: StructType, line: str = "line", sep: str
     text = F.col(line)
     valid = text.rlike(line_pattern(schema, sep))
     typed = []
+    # Split only as far as the schema needs: a long trailing field is not cut into pieces.
+    pieces = F.split(text, re.escape(sep), len(schema.fields) + 1)
     for i, field in enumerate(schema.fields):
-        piece = F.split_part(text, F.lit(sep), F.lit(i + 1))
+        piece = F.get(pieces, i)
         if isinstance(field.dataType, (LongType, IntegerType)):
             # the line pattern has already checked the integer syntax; the cast checks the range
             value = piece.try_cast(field.dataType)

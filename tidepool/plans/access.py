@@ -182,7 +182,7 @@ def union_all(spark, folder):
 
 def with_exact_traffic(rows: DataFrame) -> DataFrame:
     """Add the traffic field as a decimal, read from its text, for exact sums."""
-    return rows.withColumn("traffic_exact", F.split_part("line", F.lit(","), F.lit(3)).try_cast(EXACT))
+    return rows.withColumn("traffic_exact", F.get(F.split("line", ",", 4), 2).try_cast(EXACT))
 
 
 def csv_records(spark, folder):

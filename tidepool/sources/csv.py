@@ -42,8 +42,9 @@ def strict_csv_fields(df: DataFrame, schema: StructType, line: str = "line", sep
     text = F.col(line)
     fits = text.rlike(csv_line_pattern(schema, sep))
     typed = []
+    pieces = F.split(text, re.escape(sep), len(schema.fields) + 1)
     for i, f in enumerate(schema.fields):
-        piece = F.split_part(text, F.lit(sep), F.lit(i + 1))
+        piece = F.get(pieces, i)
         if isinstance(f.dataType, StringType):
             value = F.when(piece != F.lit(""), piece)
         else:
