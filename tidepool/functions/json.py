@@ -1,8 +1,10 @@
-"""JSON decoding of message payloads with exact type checks.
+"""JSON typing of message payloads.
 
 Payloads are parsed once into a VARIANT (``try_parse_json``), which keeps the JSON type of every
 field, so a quoted id, a decimal id, an over-long id and a non-string name can be told apart
-without leaving the JVM. Truncated JSON and duplicate keys parse to NULL and are rejected.
+without leaving the JVM. Truncated JSON and duplicate keys parse to NULL. The decoding built on
+these helpers is ``sources.messages.decode_persons``; it parses in its own projection so that
+each payload is parsed once.
 """
 
 from __future__ import annotations
@@ -10,9 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidepool.functions.text import INTEGER_PATTERN
-
-_INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def _col(c) -> Column:
@@ -27,39 +27,3 @@ def parse_variant(c) -> Column:
 def variant_type(v: Column, path: str) -> Column:
     """Type name of the field at ``path`` (``VOID`` for JSON null, NULL when absent)."""
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
-
-
-def integer_field(v: Column, path: str) -> Column:
-    """The field as a 64-bit integer when it is a JSON integer or a string holding one, else NULL."""
-    kind = variant_type(v, path)
-    as_text = F.variant_get(v, path, "string")
-    return (F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(v, path, "bigint"))
-            .when(kind == F.lit("STRING"), F.when(as_text.rlike(INTEGER_PATTERN), as_text.try_cast("bigint"))))
-
-
-def decode_person(c) -> Column:
-    """Decode a person payload into ``struct<ok boolean, id bigint, name string>``.
-
-    ``ok`` holds when the value is a JSON object whose ``id`` is absent, null or an integer within
-    64 bits (a quoted integer is converted), and whose ``name`` is a string, null or absent.
-    """
-    v = parse_variant(c)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    id_kind = variant_type(v, "$.id")
-    name_kind = variant_type(v, "$.name")
-    id_value = integer_field(v, "$.id")
-    id_ok = id_kind.isNull() | (id_kind == F.lit("VOID")) | id_value.isNotNull()
-    name_ok = name_kind.isNull() | name_kind.isin("VOID", "STRING")
-    ok = F.coalesce(is_object & id_ok & name_ok, F.lit(False))
-    return F.struct(ok.alias("ok"), id_value.alias("id"),
-                    F.when(name_kind == F.lit("STRING"), F.variant_get(v, "$.name", "string")).alias("name"))
-
-
-def decode_person_id(c) -> Column:
-    """Decode only the id: ``struct<ok boolean, id bigint>``; ``ok`` needs a JSON object with an
-    integer id (a quoted integer is converted). Other fields are not looked at."""
-    v = parse_variant(c)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    id_value = integer_field(v, "$.id")
-    ok = F.coalesce(is_object & id_value.isNotNull(), F.lit(False))
-    return F.struct(ok.alias("ok"), id_value.alias("id"))

@@ -7,10 +7,11 @@ for instance) goes through the same decoding.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.json import decode_person, decode_person_id
+from tidepool.functions.json import INTEGER_TYPES, parse_variant, variant_type
+from tidepool.functions.text import INTEGER_PATTERN
 
 RECORD_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
 
@@ -31,27 +32,63 @@ def message_text(records: DataFrame) -> DataFrame:
     return records.select("partition", "offset", F.col("value").cast("string").alias("value"))
 
 
+def _typed_fields(records: DataFrame) -> DataFrame:
+    """Parse each value once into ``_v``, then read the JSON types and values of its fields.
+
+    The parse and the type reads are separate projections: Spark does not merge projections when
+    that would repeat an expensive expression, so every payload is parsed exactly once.
+    """
+    parsed = records.where(F.col("value").isNotNull()).withColumn("_v", parse_variant("value"))
+    return parsed.select(
+        "*", F.schema_of_variant("_v").alias("_kind"),
+        variant_type(F.col("_v"), "$.id").alias("_id_kind"), variant_type(F.col("_v"), "$.name").alias("_name_kind"),
+        F.variant_get("_v", "$.id", "string").alias("_id_text"), F.try_variant_get("_v", "$.id", "bigint").alias("_id_int"),
+        F.variant_get("_v", "$.name", "string").alias("_name_text"))
+
+
+def _id_value() -> Column:
+    kind, text = F.col("_id_kind"), F.col("_id_text")
+    return (F.when(kind.isin(*INTEGER_TYPES), F.col("_id_int"))
+            .when(kind == F.lit("STRING"), F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))))
+
+
 def decode_persons(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Person payloads decoded, with ``accepted`` telling good records from rejected ones.
 
+    A value is accepted when it is a JSON object whose ``id`` is absent, null or an integer within
+    64 bits (a quoted integer is converted), and whose ``name`` is a string, null or absent.
     Records with a NULL value are skipped altogether.
     """
-    decoded = records.where(F.col("value").isNotNull()).withColumn("_p", decode_person("value"))
-    return decoded.select(*keep, "value", F.col("_p.ok").alias("accepted"),
-                          F.col("_p.id").alias("id"), F.col("_p.name").alias("name"))
+    typed = _typed_fields(records)
+    id_value = _id_value()
+    id_kind, name_kind = F.col("_id_kind"), F.col("_name_kind")
+    id_ok = id_kind.isNull() | (id_kind == F.lit("VOID")) | id_value.isNotNull()
+    name_ok = name_kind.isNull() | name_kind.isin("VOID", "STRING")
+    ok = F.coalesce(F.col("_kind").startswith("OBJECT") & id_ok & name_ok, F.lit(False))
+    return typed.select(*keep, "value", ok.alias("accepted"), id_value.alias("id"),
+                        F.when(name_kind == F.lit("STRING"), F.col("_name_text")).alias("name"))
+
+
+def _select_rows(decoded: DataFrame, condition: Column, columns: tuple[str, ...]) -> DataFrame:
+    """Rows meeting ``condition``, selected by a generator rather than a filter, so the condition
+    is not pushed below the projections and the payload is not parsed again for it."""
+    picked = F.filter(F.array(F.struct(condition.alias("_keep"), *[F.col(c) for c in columns])), lambda r: r["_keep"])
+    return decoded.select(F.inline(picked)).select(*columns)
 
 
 def accepted_persons(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Typed ``(id, name)`` rows of accepted person records."""
-    return decode_persons(records, keep).where("accepted").select(*keep, "id", "name")
+    return _select_rows(decode_persons(records, keep), F.col("accepted"), (*keep, "id", "name"))
 
 
 def rejected_persons(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Records that do not decode, with their raw value, for the reject table."""
-    return decode_persons(records, keep).where(~F.col("accepted")).select(*keep, "value")
+    return _select_rows(decode_persons(records, keep), ~F.col("accepted"), (*keep, "value"))
 
 
 def decode_person_ids(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Records decoded for their id alone; ``accepted`` needs an integer id, other fields are ignored."""
-    decoded = records.where(F.col("value").isNotNull()).withColumn("_p", decode_person_id("value"))
-    return decoded.select(*keep, "value", F.col("_p.ok").alias("accepted"), F.col("_p.id").alias("id"))
+    typed = _typed_fields(records)
+    id_value = _id_value()
+    ok = F.coalesce(F.col("_kind").startswith("OBJECT") & id_value.isNotNull(), F.lit(False))
+    return typed.select(*keep, "value", ok.alias("accepted"), id_value.alias("id"))
