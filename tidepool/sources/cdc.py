@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.operators.select import keep_rows
+
 ENVELOPE_SCHEMA = (
     "before struct<id:bigint,name:string>, after struct<id:bigint,name:string>, "
     "source struct<db:string,`table`:string,file:string,pos:bigint,`row`:int,snapshot:string,ts_ms:bigint>, "
@@ -35,4 +37,4 @@ def select_tables(changes: DataFrame, db_pattern: str, table_pattern: str) -> Da
     def full(p):
         return f"^(?:{p})\\z"
     qualified = F.concat_ws(".", "db", "table")
-    return changes.where(F.col("db").rlike(full(db_pattern)) & qualified.rlike(full(table_pattern)))
+    return keep_rows(changes, F.col("db").rlike(full(db_pattern)) & qualified.rlike(full(table_pattern)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.json import INTEGER_TYPES, parse_variant, variant_type
 from tidepool.functions.text import INTEGER_PATTERN
+from tidepool.operators.select import keep_rows
 
 RECORD_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
 
@@ -69,21 +70,14 @@ def decode_persons(records: DataFrame, keep: tuple[str, ...] = ("partition", "of
                         F.when(name_kind == F.lit("STRING"), F.col("_name_text")).alias("name"))
 
 
-def _select_rows(decoded: DataFrame, condition: Column, columns: tuple[str, ...]) -> DataFrame:
-    """Rows meeting ``condition``, selected by a generator rather than a filter, so the condition
-    is not pushed below the projections and the payload is not parsed again for it."""
-    picked = F.filter(F.array(F.struct(condition.alias("_keep"), *[F.col(c) for c in columns])), lambda r: r["_keep"])
-    return decoded.select(F.inline(picked)).select(*columns)
-
-
 def accepted_persons(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Typed ``(id, name)`` rows of accepted person records."""
-    return _select_rows(decode_persons(records, keep), F.col("accepted"), (*keep, "id", "name"))
+    return keep_rows(decode_persons(records, keep), F.col("accepted"), (*keep, "id", "name"))
 
 
 def rejected_persons(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Records that do not decode, with their raw value, for the reject table."""
-    return _select_rows(decode_persons(records, keep), ~F.col("accepted"), (*keep, "value"))
+    return keep_rows(decode_persons(records, keep), ~F.col("accepted"), (*keep, "value"))
 
 
 def decode_person_ids(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
