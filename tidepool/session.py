@@ -20,6 +20,27 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large inputs (tens of terabytes on hundreds of executors). Scans are cut into
+# 256 MB splits; shuffles start wide and adaptive execution merges them to about 256 MB each, so
+# a partition fits an executor's memory; a partition five times the median and over 1 GB is
+# split by the skew-join rule; joins are broadcast only when a side measured at run time is
+# under 64 MB. The large keyed jobs do not depend on broadcasts: their small sides (bucket totals,
+# earlier-bucket prefixes) are bounded by keys times buckets, and sort-merge joins take over above
+# the limit.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1 << 30),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str = "local[*]", app_name: str = "tidepool",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with adaptive execution on and the clock in UTC (all event times are UTC)."""
