@@ -105,6 +105,7 @@ def traffic_history_to_jdbc(spark, folder, out_dir: str | None = None):
     out_dir = out_dir or new_work_dir(spark, "traffic_history_to_jdbc")
     hist = traffic_history(spark, folder)
     files.write_batch(hist, os.path.join(out_dir, "table"), 0)
+    files.write_batch(hist, os.path.join(out_dir, "table"), 0)  # a replayed batch replaces, never duplicates
     files.write_batch(parse.invalid_rows(parse.parse_fields(access_log(spark, folder), parse.ACCESS_SCHEMA),
                                          "seq", "line"), os.path.join(out_dir, "rejected"), 0)
     return files.read_batches(spark, os.path.join(out_dir, "table"), "seq bigint, name string, age bigint")
@@ -190,9 +191,13 @@ def csv_records(spark, folder):
     return with_exact_traffic(strict_csv_fields(access_log(spark, folder), ACCESS_CSV_SCHEMA))
 
 
-def csv_scan(spark, folder):
-    """Accepted CSV rows; rejected lines are left out here and set aside by the report jobs."""
-    return csv_records(spark, folder).where("csv_status = 'ok'").select("seq", "timestamp", "domain", "traffic")
+def csv_scan(spark, folder, out_dir: str | None = None):
+    """Accepted CSV rows; rejected lines are written to a folder of their own."""
+    out_dir = out_dir or new_work_dir(spark, "csv_scan")
+    rows = csv_records(spark, folder)
+    rows.where("csv_status = 'rejected'").select("seq", "line").write.mode("overwrite").parquet(
+        os.path.join(out_dir, "rejected"))
+    return rows.where("csv_status = 'ok'").select("seq", "timestamp", "domain", "traffic")
 
 
 def traffic_totals(csv_rows: DataFrame) -> DataFrame:

@@ -36,9 +36,12 @@ def message_text_source(spark, folder, out_dir: str | None = None):
     return spark.read.schema("partition int, offset bigint, value string").parquet(os.path.join(out_dir, "out"))
 
 
-def message_json_source(spark, folder):
-    """Accepted person records as typed ``(partition, offset, id, name)`` rows."""
-    return messages.accepted_persons(person_records(spark, folder))
+def message_json_source(spark, folder, out_dir: str | None = None):
+    """Accepted person records as typed ``(partition, offset, id, name)`` rows; rejects set aside."""
+    out_dir = out_dir or new_work_dir(spark, "message_json_source")
+    recs = person_records(spark, folder)
+    messages.rejected_persons(recs).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
+    return messages.accepted_persons(recs)
 
 
 def _person_sink_step(out_dir: str):

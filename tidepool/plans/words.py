@@ -7,6 +7,8 @@ empty ones included.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,14 @@ def word_count_batch(spark, folder):
     return word_count_lines(word_lines(spark, folder))
 
 
+def word_count_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Word count of the text files under ``path``, written as a Parquet table and read back."""
+    from tidepool.sources.text import text_scan
+    table = os.path.join(out_dir, "word_counts")
+    word_count_lines(text_scan(spark, path)).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
 def normalised_tokens(lines: DataFrame) -> DataFrame:
     """Tokens lower-cased and trimmed, empty results dropped, with ``seq`` and ``pos``."""
     toks = tokens.normalise_words(tokens.split_explode(lines), "token", "word")
