@@ -20,12 +20,12 @@ def rows(df, *cols):
 
 
 def test_word_count_of_the_sample_line(spark):
-    line = ",".join(["Dave"] * 7 + ["Tom"] * 5) + ","
+    line = ",".join(["Kim"] * 7 + ["Lee"] * 5) + ","
     lines = lines_df(spark, [line])
-    assert rows(words.word_count_lines(lines), "word", "count") == [("Dave", 7), ("Tom", 5)]
+    assert rows(words.word_count_lines(lines), "word", "count") == [("Kim", 7), ("Lee", 5)]
     hist = words.word_history(words.normalised_tokens(lines))
-    assert rows(hist, "pos", "word", "count") == [(i, "dave", i + 1) for i in range(7)] + [
-        (7 + i, "tom", i + 1) for i in range(5)]
+    assert rows(hist, "pos", "word", "count") == [(i, "kim", i + 1) for i in range(7)] + [
+        (7 + i, "lee", i + 1) for i in range(5)]
 
 
 def test_the_three_word_counts_differ(spark):

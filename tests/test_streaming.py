@@ -27,7 +27,7 @@ def as_set(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-LINES = ["Dave,dave, tom", "", ",,", "TOM,x,,", "dave", "ß,ss,SS", "no", "NO"]
+LINES = ["Kim,kim, lee", "", ",,", "LEE,x,,", "kim", "ß,ss,SS", "no", "NO"]
 
 
 def test_word_history_stream_matches_batch_and_resumes(spark, work):

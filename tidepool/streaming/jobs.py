@@ -106,8 +106,8 @@ def line_count_stream(lines: DataFrame, root: str, reject: str = "no", strict: b
 
     Counting and setting aside are two queries on the same source, each with its own checkpoint,
     so either can stop and resume without losing or repeating lines. With ``strict`` the line
-    fails the query instead, as the original job does; a replayable source then fails again on
-    every restart, which is why setting it aside is the default.
+    fails the query instead; a replayable source then fails again on every restart, which is
+    why setting it aside is the default.
     """
     is_reject = F.col("line").eqNullSafe(F.lit(reject))
     if strict:
