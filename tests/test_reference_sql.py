@@ -33,6 +33,7 @@ PAIRS = [
     (access.traffic_report_stream, access_sql.CSV_TRAFFIC_PER_DOMAIN),
     (access.csv_sink, access_sql.CSV_TRAFFIC_PER_DOMAIN),
     (access.typed_append, access_sql.LARGE_TRANSFER_ROWS),
+    (access.typed_append_stream, access_sql.LARGE_TRANSFER_ROWS),
     (access.sql_over_stream, access_sql.HOT_DOMAIN_ROWS),
     (access.access_sql_job, access_sql.HOT_DOMAIN_ROWS),
     (words.split_explode, words_sql.TOKENS_WITH_POSITION),

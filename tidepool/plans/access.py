@@ -318,3 +318,15 @@ def top_domains_per_day(spark, folder, k: int = 10):
     rank = F.row_number().over(Window.partitionBy("time").orderBy(F.col("traffic").desc(), F.col("domain").asc()))
     return per_day.withColumn("rank", rank).where(F.col("rank") <= F.lit(k)).select(
         "time", F.col("rank").cast("int").alias("rank"), "domain", "traffic")
+
+
+def typed_append_stream(spark, folder, out_dir: str | None = None, threshold: int = 1000):
+    """Access lines with traffic above ``threshold`` as typed records, from an append-only stream.
+
+    The query is insert-only, so it runs in append mode and every row it emits is final.
+    """
+    root = out_dir or new_work_dir(spark, "typed_append_stream")
+    valid = parse.valid_rows(parsed_stream(spark, folder), "seq", "time", "domain", "traffic")
+    typed = valid.where(F.col("traffic") > F.lit(threshold)).to(TYPED_ACCESS)
+    run_available(typed, os.path.join(root, "checkpoint"), sink_path=os.path.join(root, "out"), output_mode="append")
+    return spark.read.schema(TYPED_ACCESS).parquet(os.path.join(root, "out"))
