@@ -57,3 +57,15 @@ def test_on_time_and_late_rows_make_the_input(spark, rows, width):
     assert sums + late == sum(n for _, _, n in rows)
     first = tagged.where("seq = 0").first()
     assert first.watermark is None and not first.is_late
+
+
+def test_a_hot_key_is_spread_over_many_buckets(spark):
+    # one domain holds a third of the rows
+    data = [(i, "hot" if i % 3 == 0 else f"d{i % 50}", 1) for i in range(30_000)]
+    df = spark.createDataFrame(data, "seq bigint, domain string, traffic bigint")
+    low, width = running.bucket_width(df, "seq", target_rows=1000)
+    sizes = (running.with_bucket(df, "seq", low, width).where("domain = 'hot'")
+             .groupBy(running.BUCKET).count().collect())
+    assert len(sizes) >= 25 and max(r["count"] for r in sizes) <= 400
+    out = running.running_sum(df, ["domain"], ["seq"], "traffic", width=(low, width))
+    assert out.where("domain = 'hot'").agg(F.max("total")).first()[0] == 10_000

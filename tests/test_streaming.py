@@ -137,3 +137,42 @@ def test_strict_line_count_fails_on_the_bad_line(spark, work):
     write_parts(spark, [(0, "a"), (1, "no")], schema, data, 2)
     with pytest.raises(Exception):
         jobs.line_count_stream(stream_of(spark, data, schema), os.path.join(work, "job"), strict=True)
+
+
+RECORD_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
+
+
+def test_change_merge_stream_resumes_to_the_batch_state(spark, work):
+    from tests.test_jobs import envelope
+    from tidepool.operators import cdc
+    from tidepool.plans.messages import merge_stream
+    from tidepool.sources import cdc as cdc_source
+    values = [envelope("r", None, {"id": 1, "name": "x"}), envelope("r", None, {"id": 2, "name": "y"}),
+              envelope("u", {"id": 1, "name": "x"}, {"id": 1, "name": "z"}, pos=10),
+              envelope("u", {"id": 1, "name": "x"}, {"id": 1, "name": "z"}, pos=10),
+              envelope("d", {"id": 2, "name": "y"}, None, pos=20), None,
+              envelope("c", None, {"id": 3, "name": "w"}, pos=30)]
+    rows = [("t", 0, i, None, None, v) for i, v in enumerate(values)]
+    data, root = os.path.join(work, "in"), os.path.join(work, "job")
+    write_parts(spark, rows[:3], RECORD_SCHEMA, data, 1)
+    merge_stream(spark, stream_of(spark, data, RECORD_SCHEMA), root, "app", r"app\.user")
+    write_parts(spark, rows[3:], RECORD_SCHEMA, data, 2)
+    carry = merge_stream(spark, stream_of(spark, data, RECORD_SCHEMA), root, "app", r"app\.user")
+    got = cdc.live_rows(carry.latest(spark))
+    want = cdc.current_state(cdc_source.decode_changes(spark.createDataFrame(rows, RECORD_SCHEMA)))
+    assert as_set(got, "id", "name") == as_set(want, "id", "name") == [(1, "z"), (3, "w")]
+
+
+def test_person_stream_sink_keeps_duplicates_and_sets_rejects_aside(spark, work):
+    from tidepool.plans.messages import _person_sink_step
+    # made-up payloads: two copies of one person, one without a name, one truncated
+    values = ['{"id":1,"name":"x"}', '{"id":1,"name":"x"}', '{"id":2}', '{"id":3,"name":"t"']
+    rows = [("persons", 0, i, None, None, v) for i, v in enumerate(values)]
+    data, root = os.path.join(work, "in"), os.path.join(work, "job")
+    write_parts(spark, rows, RECORD_SCHEMA, data, 1)
+    run_available(stream_of(spark, data, RECORD_SCHEMA), os.path.join(root, "checkpoint"),
+                  process=_person_sink_step(root))
+    table = files.read_batches(spark, os.path.join(root, "table"), "partition int, offset bigint, id bigint, name string")
+    assert as_set(table, "offset", "id", "name") == [(0, 1, "x"), (1, 1, "x"), (2, 2, None)]
+    rejected = files.read_batches(spark, os.path.join(root, "rejected"), "partition int, offset bigint, value string")
+    assert [r.offset for r in rejected.collect()] == [3]
