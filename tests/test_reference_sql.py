@@ -84,6 +84,7 @@ PAIRS = [
     (access.top_domains_per_day, access_sql.TOP_TEN_DOMAINS_PER_DAY),
     (ticks.late_share_per_word, ticks_sql.LATE_SHARE_PER_WORD),
     (app.normalised_startups, app_sql.NORMALISED_STARTUPS_PER_OS),
+    (access.access_reject_reasons, access_sql.REJECTED_LINES_BY_REASON),
 ]
 
 

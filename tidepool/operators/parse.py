@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
@@ -89,3 +89,16 @@ def tick_records(ticks: DataFrame, strict: bool = False) -> DataFrame:
     """Valid timed-word lines ``epoch_ms,word,n`` as ``seq, ts_ms, word, n``."""
     parsed = parse_fields(ticks, TICK_SCHEMA, strict=strict)
     return valid_rows(parsed, "seq", "ts_ms", "word", "n")
+
+
+def reject_reason(schema: StructType, line: str = "line", sep: str = ",") -> Column:
+    """Why a line does not parse: ``too_few_fields`` or ``bad_<field>`` for the first numeric field
+    that is not a plain integer in range; NULL for a valid line."""
+    pieces = java_split(F.col(line), sep)
+    reason = F.when(F.size(pieces) < F.lit(len(schema.fields)), F.lit("too_few_fields"))
+    for i, field in enumerate(schema.fields):
+        if isinstance(field.dataType, (LongType, IntegerType)):
+            piece = F.get(pieces, i)
+            typed = F.when(piece.rlike(r"^[+-]?[0-9]+\z"), piece.try_cast(field.dataType))
+            reason = reason.when(typed.isNull(), F.lit(f"bad_{field.name}"))
+    return reason

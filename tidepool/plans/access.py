@@ -330,3 +330,9 @@ def typed_append_stream(spark, folder, out_dir: str | None = None, threshold: in
     typed = valid.where(F.col("traffic") > F.lit(threshold)).to(TYPED_ACCESS)
     run_available(typed, os.path.join(root, "checkpoint"), sink_path=os.path.join(root, "out"), output_mode="append")
     return spark.read.schema(TYPED_ACCESS).parquet(os.path.join(root, "out"))
+
+
+def access_reject_reasons(spark, folder):
+    """Access lines that do not parse, counted by the first rule they break."""
+    reasons = access_log(spark, folder).select(parse.reject_reason(parse.ACCESS_SCHEMA).alias("reason"))
+    return reasons.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))

@@ -143,3 +143,11 @@ TOP_TEN_DOMAINS_PER_DAY = f"""WITH {VALID_ACCESS}, per_day AS (
   SELECT *, row_number() OVER (PARTITION BY "time" ORDER BY traffic DESC, domain ASC) AS rank FROM per_day
 )
 SELECT "time", CAST(rank AS INTEGER) AS rank, domain, traffic FROM ranked WHERE rank <= 10"""
+
+REJECTED_LINES_BY_REASON = f"""WITH {VALID_ACCESS}, reasons AS (
+  SELECT CASE WHEN len(p) < 3 THEN 'too_few_fields'
+              WHEN "time" IS NULL THEN 'bad_time'
+              WHEN traffic IS NULL THEN 'bad_traffic' END AS reason
+  FROM parsed
+)
+SELECT reason, count(*) AS lines FROM reasons WHERE reason IS NOT NULL GROUP BY reason"""
