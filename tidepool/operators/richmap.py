@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -44,31 +45,33 @@ def rich_map(df: DataFrame, factory: Callable[[], RichMapFunction], schema: str)
 
 
 class AccessLineParser(RichMapFunction):
-    """Parse ``time,domain,traffic`` lines into typed columns, dropping lines that do not parse."""
+    """Parse ``time,domain,traffic`` lines into typed columns, dropping lines that do not parse.
+
+    Each Arrow batch is parsed with vectorised pandas string operations; setup compiles the line
+    pattern once per task.
+    """
 
     schema = "seq bigint, time bigint, domain string, traffic bigint"
 
     def open(self, context):
-        self._trailing = re.compile(r",+\Z")
-        self._integer = re.compile(r"[+-]?[0-9]+")
+        self._pattern = re.compile(r"(?s)^([+-]?[0-9]+),([^,]*),([+-]?[0-9]+)(?:,.*)?\Z")
 
-    def _int64(self, text):
-        if not isinstance(text, str) or not self._integer.fullmatch(text):
-            return None
-        value = int(text)
-        return value if INT64_MIN <= value <= INT64_MAX else None
+    @staticmethod
+    def _fits_int64(text: pd.Series) -> pd.Series:
+        digits = text.str.lstrip("+-").str.lstrip("0")
+        fits = (digits.str.len() <= 18).to_numpy(dtype=bool)
+        for i in np.flatnonzero(~fits):  # only numbers of 19 digits or more need an exact check
+            fits[i] = INT64_MIN <= int(text.iloc[i]) <= INT64_MAX
+        return pd.Series(fits, index=text.index)
 
     def map(self, batch: pd.DataFrame) -> pd.DataFrame:
-        pieces = [self._trailing.sub("", line).split(",") if line else [line] for line in batch["line"]]
-        rows = []
-        for seq, p in zip(batch["seq"], pieces):
-            if len(p) < 3:
-                continue
-            time, traffic = self._int64(p[0]), self._int64(p[2])
-            if time is not None and traffic is not None:
-                rows.append((seq, time, p[1], traffic))
-        out = pd.DataFrame(rows, columns=["seq", "time", "domain", "traffic"])
-        return out.astype({"seq": "int64", "time": "int64", "traffic": "int64", "domain": "object"})
+        parts = batch["line"].astype("string").str.extract(self._pattern)
+        matched = parts[0].notna()
+        parts, seq = parts[matched], batch["seq"][matched]
+        keep = self._fits_int64(parts[0]) & self._fits_int64(parts[2])
+        parts, seq = parts[keep], seq[keep]
+        return pd.DataFrame({"seq": seq.astype("int64"), "time": parts[0].map(int).astype("int64"),
+                             "domain": parts[1].astype(object), "traffic": parts[2].map(int).astype("int64")})
 
     def close(self):
-        self._trailing = self._integer = None
+        self._pattern = None
