@@ -176,3 +176,20 @@ def test_person_stream_sink_keeps_duplicates_and_sets_rejects_aside(spark, work)
     assert as_set(table, "offset", "id", "name") == [(0, 1, "x"), (1, 1, "x"), (2, 2, None)]
     rejected = files.read_batches(spark, os.path.join(root, "rejected"), "partition int, offset bigint, value string")
     assert [r.offset for r in rejected.collect()] == [3]
+
+
+def test_traffic_history_stream_matches_batch_across_batches(spark, work):
+    from tidepool.operators import parse, running
+    schema = "seq bigint, line string"
+    # made-up log lines, two of them unparsable
+    lines = ACCESS_SAMPLE + ["bad line", "20210902,a.com,7", "20210902,ab.com,-400", "1,x"]
+    rows = [(i * 10, x) for i, x in enumerate(lines)]
+    data = os.path.join(work, "in")
+    write_parts(spark, rows, schema, data, 2)
+    paths = jobs.traffic_history_stream(stream_of(spark, data, schema), os.path.join(work, "job"))
+    got = files.read_batches(spark, paths.history, "seq bigint, name string, age bigint")
+    recs = parse.access_records(spark.createDataFrame(rows, schema))
+    want = running.running_sum(recs, ["domain"], ["seq"], "traffic", out="age")
+    assert as_set(got, "seq", "name", "age") == as_set(want, "seq", "domain", "age")
+    rejected = files.read_batches(spark, paths.rejected, "seq bigint, line string")
+    assert sorted(r.seq for r in rejected.collect()) == [40, 70]

@@ -97,18 +97,15 @@ def traffic_history(spark, folder):
 
 
 def traffic_history_to_jdbc(spark, folder, out_dir: str | None = None):
-    """Append the traffic history to a relational table, replay-safe, with invalid lines set aside.
+    """Append every running traffic total to a relational table of ``(name, age)``, from a stream.
 
-    The table here is a folder per batch (a stand-in for the database table: ``sinks.jdbc``
-    writes the same rows over JDBC with the same batch guard).
+    Each micro-batch is appended once (one folder per batch id, a stand-in for the database table:
+    ``sinks.jdbc.append_idempotent`` writes the same rows over JDBC with the same batch guard), and
+    unparsable lines are set aside.
     """
     out_dir = out_dir or new_work_dir(spark, "traffic_history_to_jdbc")
-    hist = traffic_history(spark, folder)
-    files.write_batch(hist, os.path.join(out_dir, "table"), 0)
-    files.write_batch(hist, os.path.join(out_dir, "table"), 0)  # a replayed batch replaces, never duplicates
-    files.write_batch(parse.invalid_rows(parse.parse_fields(access_log(spark, folder), parse.ACCESS_SCHEMA),
-                                         "seq", "line"), os.path.join(out_dir, "rejected"), 0)
-    return files.read_batches(spark, os.path.join(out_dir, "table"), "seq bigint, name string, age bigint")
+    paths = streams.traffic_history_stream(stream_table(spark, folder, "access_log"), out_dir)
+    return files.read_batches(spark, paths.history, "seq bigint, name string, age bigint")
 
 
 def jdbc_append_sink(spark, folder, out_dir: str | None = None):

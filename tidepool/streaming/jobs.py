@@ -42,38 +42,71 @@ def _lines_tokens(lines: DataFrame, normalise: bool) -> DataFrame:
 HISTORY_SCHEMA = "seq bigint, pos int, word string, count bigint"
 
 
-def word_history_stream(lines: DataFrame, root: str, normalise: bool = True) -> StreamPaths:
-    """Running word count per occurrence over a stream of ``(seq, line)``; history in ``history``.
-
-    With ``normalise`` words are lower-cased and trimmed and empty ones dropped; without it every
-    token counts as written.
+def keyed_history_stream(stream: DataFrame, root: str, prepare, key: str, order: list[str],
+                         value: str | None, out: str, columns: list[str], also=None) -> StreamPaths:
+    """Running total per key, one output row per input row, across micro-batches.
+
+    ``prepare`` turns a micro-batch into the rows to total (with ``key``, ``order`` and ``value``;
+    ``value=None`` counts rows). The totals of earlier batches are carried per key and added to
+    each batch's own running totals. Output rows (``columns`` plus ``out``) land in ``history``.
+    ``also(batch, batch_id)``, when given, runs in the same micro-batch (to set rows aside).
     """
     paths = StreamPaths(root)
-    totals = BatchCarry(paths.totals, "word string, count bigint")
+    totals = BatchCarry(paths.totals, f"{key} string, _total bigint")
+    how = "count" if value is None else "sum"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        toks = _lines_tokens(batch, normalise).persist()
+        rows = prepare(batch).persist()
         try:
             prior = totals.before(spark, batch_id)
-            local = running.running_count(toks, ["word"], ["seq", "pos"], out="_local")
+            local = running.running_aggregate(rows, [key], order, [running.Agg("_local", how, value)])
+            batch_totals = rows.groupBy(key).agg((F.count(F.lit(1)) if value is None else F.sum(value)).alias("_total"))
             if prior is None:
-                hist = local.withColumnRenamed("_local", "count")
-                new_totals = toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+                hist = local.withColumn(out, F.col("_local"))
+                new_totals = batch_totals
             else:
-                hist = (local.join(prior.withColumnRenamed("count", "_before"), "word", "left")
-                        .withColumn("count", F.col("_local") + F.coalesce("_before", F.lit(0))))
-                batch_counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-                new_totals = prior.unionByName(batch_counts).groupBy("word").agg(F.sum("count").alias("count"))
-            files.write_batch(hist.select("seq", "pos", "word", "count"), paths.history, batch_id)
+                hist = (local.join(prior.withColumnRenamed("_total", "_before"), key, "left")
+                        .withColumn(out, F.col("_local") + F.coalesce("_before", F.lit(0))))
+                new_totals = prior.unionByName(batch_totals).groupBy(key).agg(F.sum("_total").alias("_total"))
+            files.write_batch(hist.select(*columns, out), paths.history, batch_id)
             totals.write(new_totals, batch_id)
+            if also is not None:
+                also(batch, batch_id)
         finally:
-            toks.unpersist()
+            rows.unpersist()
 
-    run_available(lines, paths.checkpoint, process=step)
+    run_available(stream, paths.checkpoint, process=step)
     return paths
 
 
+def word_history_stream(lines: DataFrame, root: str, normalise: bool = True) -> StreamPaths:
+    """Running word count per occurrence over a stream of ``(seq, line)``; history in ``history``.
+
+    With ``normalise`` words are lower-cased and trimmed and empty ones dropped; without it every
+    token counts as written.
+    """
+    return keyed_history_stream(lines, root, lambda b: _lines_tokens(b, normalise), "word", ["seq", "pos"],
+                                None, "count", ["seq", "pos", "word"])
+
+
+def traffic_history_stream(log: DataFrame, root: str) -> StreamPaths:
+    """Every running traffic total per domain, one row ``(seq, name, age)`` per valid line, with
+    unparsable lines in ``rejected``."""
+    paths = StreamPaths(root)
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        parsed = parse.parse_fields(batch, parse.ACCESS_SCHEMA)
+        return parse.valid_rows(parsed, "seq", F.col("domain").alias("name"), "traffic")
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        files.write_batch(parse.invalid_rows(parse.parse_fields(batch, parse.ACCESS_SCHEMA), "seq", "line"),
+                          paths.rejected, batch_id)
+
+    return keyed_history_stream(log, root, prepare, "name", ["seq"], "traffic", "age", ["seq", "name"],
+                                also=set_aside)
+
+
 def keyed_totals_stream(updates: DataFrame, root: str, keys: list[str], value_schema: str,
                         mode: str = "update") -> BatchCarry:
     """Keep the current result of a streaming aggregate in a table, rewritten after each batch.
