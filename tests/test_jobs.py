@@ -131,3 +131,14 @@ def test_rich_map_sets_up_once_per_task(spark, work):
     assert out.count() == 10000
     names = sorted(os.listdir(work))
     assert names == [f"close-{i}" for i in range(4)] + [f"open-{i}" for i in range(4)]
+
+
+def test_ingest_splits_typed_rows_from_the_quarantine(spark, work):
+    from tests.conftest import data_dir
+    from tidepool.plans import access
+    folder = data_dir("sf0.001")
+    typed = access.access_log_ingest(spark, folder, out_dir=work)
+    held = access.quarantine(spark, work)
+    total = spark.read.parquet(f"{folder}/access_log.parquet").count()
+    assert typed.count() + held.count() == total
+    assert typed.join(held, "seq").count() == 0

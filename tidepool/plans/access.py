@@ -45,16 +45,25 @@ def parse_access(spark, folder):
 
 
 def access_log_ingest(spark, folder, out_dir: str | None = None):
-    """Typed table plus quarantine of unparsable lines; returns the typed table as written."""
+    """Typed table plus quarantine of unparsable lines, written by one scan and one write.
+
+    Rows go to ``part=typed`` (seq, time, domain, traffic) or ``part=quarantine`` (seq, line) of
+    one partitioned output, so the log is neither read twice nor cached. Returns the typed table.
+    """
     out_dir = out_dir or new_work_dir(spark, "access_log_ingest")
-    parsed = parse.parse_fields(access_log(spark, folder), parse.ACCESS_SCHEMA).persist()
-    try:
-        parse.valid_rows(parsed, "seq", "time", "domain", "traffic").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "typed"))
-        parse.invalid_rows(parsed, "seq", "line").write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(os.path.join(out_dir, "typed"))
+    parsed = parse.parse_fields(access_log(spark, folder), parse.ACCESS_SCHEMA)
+    ok = F.col(parse.VALID)
+    staged = parsed.select("seq", *[F.when(ok, F.col(c)).alias(c) for c in ("time", "domain", "traffic")],
+                           F.when(~ok, F.col("line")).alias("line"),
+                           F.when(ok, F.lit("typed")).otherwise(F.lit("quarantine")).alias("part"))
+    path = os.path.join(out_dir, "ingest")
+    staged.write.mode("overwrite").partitionBy("part").parquet(path)
+    return spark.read.parquet(os.path.join(path, "part=typed")).select("seq", "time", "domain", "traffic")
+
+
+def quarantine(spark: SparkSession, ingest_dir: str) -> DataFrame:
+    """The lines ``access_log_ingest`` set aside, as ``(seq, line)``."""
+    return spark.read.parquet(os.path.join(ingest_dir, "ingest", "part=quarantine")).select("seq", "line")
 
 
 def group_sum(spark, folder):
@@ -204,18 +213,19 @@ def traffic_totals(csv_rows: DataFrame) -> DataFrame:
 
 
 def traffic_report(spark, folder, out_dir: str | None = None):
-    """Traffic per domain from the CSV view: CSV report, retract changelog and rejects written."""
+    """Traffic per domain from the CSV view: CSV report, retract changelog and rejects written.
+
+    The three outputs are separate jobs over the same pruned scan rather than one cached table.
+    """
     out_dir = out_dir or new_work_dir(spark, "traffic_report")
-    rows = csv_records(spark, folder).persist()
-    try:
-        ok = rows.where("csv_status = 'ok'")
-        files.write_csv(traffic_totals(ok), os.path.join(out_dir, "report"))
-        changes = changelog.retract_changelog(ok.select("seq", "domain", "traffic_exact"), value="traffic_exact")
-        changes.write.mode("overwrite").parquet(os.path.join(out_dir, "changelog"))
-        rows.where("csv_status = 'rejected'").select("seq", "line").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "rejected"))
-    finally:
-        rows.unpersist()
+    rows = csv_records(spark, folder)
+    ok = rows.where("csv_status = 'ok'")
+    files.write_csv(traffic_totals(ok), os.path.join(out_dir, "report"))
+    changes = changelog.retract_changelog(ok.select("seq", "domain", "traffic_exact"), value="traffic_exact",
+                                          width=seq_buckets(spark, folder))
+    changes.write.mode("overwrite").parquet(os.path.join(out_dir, "changelog"))
+    rows.where("csv_status = 'rejected'").select("seq", "line").write.mode("overwrite").parquet(
+        os.path.join(out_dir, "rejected"))
     return files.read_csv(spark, os.path.join(out_dir, "report"), "domain string, traffics double")
 
 
