@@ -142,3 +142,15 @@ def test_ingest_splits_typed_rows_from_the_quarantine(spark, work):
     total = spark.read.parquet(f"{folder}/access_log.parquet").count()
     assert typed.count() + held.count() == total
     assert typed.join(held, "seq").count() == 0
+
+
+def test_csv_batches_replace_on_replay(spark, work):
+    schema = "domain string, traffics double"
+    first = spark.createDataFrame([("a.com", 1.0), (None, 2.0)], schema)
+    second = spark.createDataFrame([("b.com", 3.5)], schema)
+    files.write_batch(first, work, 0, "csv")
+    files.write_batch(second, work, 1, "csv")
+    files.write_batch(second, work, 1, "csv")  # batch 1 delivered again
+    back = files.read_batches(spark, work, schema, "csv")
+    assert sorted(back.collect(), key=str) == sorted(first.union(second).collect(), key=str)
+    assert files.read_batches(spark, f"{work}/none", schema).count() == 0
