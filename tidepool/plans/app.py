@@ -1,6 +1,6 @@
 """Jobs over app events and the products attached to them.
 
-``app_events`` and ``products`` are database tables in production; ``sinks.jdbc.read_partitioned``
+``app_events`` and ``products`` are database tables in production; ``sources.jdbc.read_partitioned``
 reads them in parallel. The jobs take any DataFrame with their columns.
 """
 

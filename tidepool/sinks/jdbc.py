@@ -1,35 +1,15 @@
-"""Relational sinks and sources over JDBC.
+"""Relational sink over JDBC.
 
 ``append_idempotent`` writes a batch to a staging table and then moves it into the target in one
-database transaction, guarded by the batch id, so a replayed batch appends nothing new. Reads are
-partitioned so every task fetches a disjoint range and each row is read once.
+database transaction, guarded by the batch id, so a replayed batch appends nothing new.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def read_partitioned(spark: SparkSession, url: str, table: str, properties: dict,
-                     column: str | None = None, lower: int | None = None, upper: int | None = None,
-                     num_partitions: int = 8, predicates: list[str] | None = None) -> DataFrame:
-    """A table read by ``num_partitions`` tasks, split on a numeric column or by predicates."""
-    if predicates:
-        return spark.read.jdbc(url, table, predicates=predicates, properties=properties)
-    if column is None:
-        return spark.read.jdbc(url, table, properties=properties)
-    return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
-                           numPartitions=num_partitions, properties=properties)
-
-
-def hash_predicates(column: str, num_partitions: int, hash_sql: str = "MOD(ABS({h}), {n})",
-                    hash_expr: str = "CRC32({c})") -> list[str]:
-    """Disjoint predicates that split a table on a text key; the hash function is the database's."""
-    h = hash_expr.format(c=column)
-    return [f"{hash_sql.format(h=h, n=num_partitions)} = {i}" for i in range(num_partitions)]
-
-
 def append_idempotent(df: DataFrame, url: str, table: str, properties: dict, batch_id: int,
                       batch_column: str = "batch_id") -> None:
     """Append ``df`` to ``table`` once per ``batch_id``, however often the batch is delivered."""
