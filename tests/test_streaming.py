@@ -193,3 +193,17 @@ def test_traffic_history_stream_matches_batch_across_batches(spark, work):
     assert as_set(got, "seq", "name", "age") == as_set(want, "seq", "domain", "age")
     rejected = files.read_batches(spark, paths.rejected, "seq bigint, line string")
     assert sorted(r.seq for r in rejected.collect()) == [40, 70]
+
+
+def test_changelog_stream_matches_batch_across_batches(spark, work):
+    from tidepool.operators import changelog, parse
+    schema = "seq bigint, line string"
+    lines = ACCESS_SAMPLE + ["20210902,ab.com,0", "20210902,a.com,-2000", "bad", "20210902,b.com,5"]
+    rows = [(i, x) for i, x in enumerate(lines)]
+    data = os.path.join(work, "in")
+    write_parts(spark, rows, schema, data, 3)
+    paths = jobs.changelog_stream(stream_of(spark, data, schema), os.path.join(work, "job"))
+    got = files.read_batches(spark, paths.changelog, jobs.CHANGELOG_SCHEMA)
+    want = changelog.retract_changelog(parse.access_records(spark.createDataFrame(rows, schema)))
+    cols = ("seq", "pos", "is_add", "domain", "traffics")
+    assert as_set(got, *cols) == as_set(want, *cols)

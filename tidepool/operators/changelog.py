@@ -13,22 +13,30 @@ from pyspark.sql import functions as F
 from tidepool.operators.running import Agg, running_aggregate
 
 
-def retract_changelog(records: DataFrame, key: str = "domain", value: str = "traffic",
-                      order: str = "seq", out: str = "traffics", **kw) -> DataFrame:
-    """``seq, pos, is_add, key, out`` rows of the per-key running sum, totals as double."""
-    running = running_aggregate(records, [key], [order], [Agg("_total", "sum", value), Agg("_rn", "count")], **kw)
-    new = F.col("_total").cast("double")
-    old = (F.col("_total") - F.col(value)).cast("double")
+def changelog_entries(running: DataFrame, key: str, value: str, order: str, out: str,
+                      total: str = "_total", rows: str = "_rn") -> DataFrame:
+    """Turn rows carrying the running ``total`` and the running row count ``rows`` of their key
+    into changelog rows: an addition for a key's first row, a retraction and an addition when the
+    total changes, nothing when it does not."""
+    new = F.col(total).cast("double")
+    old = (F.col(total) - F.col(value)).cast("double")
 
     def entry(pos, add, v):
         return F.struct(F.lit(pos).alias("pos"), F.lit(add).alias("is_add"), v.alias(out))
 
-    entries = (F.when(F.col("_rn") == F.lit(1), F.array(entry(0, True, new)))
+    entries = (F.when(F.col(rows) == F.lit(1), F.array(entry(0, True, new)))
                .when(F.col(value) != F.lit(0), F.array(entry(0, False, old), entry(1, True, new)))
                .otherwise(F.array().cast(f"array<struct<pos:int,is_add:boolean,{out}:double>>")))
     return running.select(order, key, F.inline(entries)).select(order, "pos", "is_add", key, out)
 
 
+def retract_changelog(records: DataFrame, key: str = "domain", value: str = "traffic",
+                      order: str = "seq", out: str = "traffics", **kw) -> DataFrame:
+    """``seq, pos, is_add, key, out`` rows of the per-key running sum, totals as double."""
+    running = running_aggregate(records, [key], [order], [Agg("_total", "sum", value), Agg("_rn", "count")], **kw)
+    return changelog_entries(running, key, value, order, out)
+
+
 def materialize_changelog(changelog: DataFrame, key: str = "domain", value: str = "traffics",
                           order: tuple[str, ...] = ("seq", "pos")) -> DataFrame:
     """Apply additions and retractions in order to an empty keyed table; return what remains.

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators import event_time, parse, running, tokens
+from tidepool.operators import changelog, event_time, parse, running, tokens
 from tidepool.sinks import files
 from tidepool.streaming.runner import BatchCarry, run_available
 
@@ -107,6 +107,45 @@ def traffic_history_stream(log: DataFrame, root: str) -> StreamPaths:
                                 also=set_aside)
 
 
+CHANGELOG_SCHEMA = "seq bigint, pos int, is_add boolean, domain string, traffics double"
+
+
+def changelog_stream(log: DataFrame, root: str) -> StreamPaths:
+    """The retract changelog of the per-domain traffic total, across micro-batches.
+
+    The state is each domain's total and row count after the previous batch; a batch's running
+    totals start from it, so an addition for a new total and the retraction of the old one come
+    out the same for any batching. Rows land in ``changelog``.
+    """
+    paths = StreamPaths(root)
+    state = BatchCarry(paths.totals, "domain string, _prior_total bigint, _prior_rows bigint")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        recs = parse.access_records(batch).select("seq", "domain", "traffic").persist()
+        try:
+            prior = state.before(spark, batch_id)
+            local = running.running_aggregate(recs, ["domain"], ["seq"], [running.Agg("_total", "sum", "traffic"),
+                                                                         running.Agg("_rn", "count")])
+            if prior is not None:
+                local = (local.join(prior, "domain", "left")
+                         .withColumn("_total", F.col("_total") + F.coalesce("_prior_total", F.lit(0)))
+                         .withColumn("_rn", F.col("_rn") + F.coalesce("_prior_rows", F.lit(0))))
+            files.write_batch(changelog.changelog_entries(local, "domain", "traffic", "seq", "traffics"),
+                              paths.changelog, batch_id)
+            batch_state = recs.groupBy("domain").agg(F.sum("traffic").alias("_prior_total"),
+                                                     F.count(F.lit(1)).alias("_prior_rows"))
+            if prior is not None:
+                batch_state = prior.unionByName(batch_state).groupBy("domain").agg(
+                    F.sum("_prior_total").alias("_prior_total"), F.sum("_prior_rows").alias("_prior_rows"))
+            state.write(batch_state, batch_id)
+        finally:
+            recs.unpersist()
+
+    run_available(log, paths.checkpoint, process=step)
+    return paths
+
+
 def keyed_totals_stream(updates: DataFrame, root: str, keys: list[str], value_schema: str,
                         mode: str = "update") -> BatchCarry:
     """Keep the current result of a streaming aggregate in a table, rewritten after each batch.
