@@ -7,6 +7,13 @@ its earlier attempt. Batches must arrive in ``seq`` order, as a log or topic del
 
 Jobs whose state Spark keeps by itself (running totals per key in update or complete mode) use
 the built-in state store instead, checkpointed with the query.
+
+Per-key state operators (``applyInPandasWithState``, ``transformWithStateInPandas``) would serve
+the history and count-window forms too. They are not used because they hand all of one key's rows
+in a batch to one Python task, which a key holding a third of the rows turns into the bottleneck.
+Carried state lets each batch run the two-level batch operators instead. For event time, the
+state operators' own timeouts also drop old rows before the function sees them, even rows whose
+window is still open.
 """
 
 from __future__ import annotations
