@@ -154,3 +154,13 @@ def test_csv_batches_replace_on_replay(spark, work):
     back = files.read_batches(spark, work, schema, "csv")
     assert sorted(back.collect(), key=str) == sorted(first.union(second).collect(), key=str)
     assert files.read_batches(spark, f"{work}/none", schema).count() == 0
+
+
+def test_insert_statement_needs_a_declared_sink(spark, work):
+    import pytest
+    from tidepool.streaming.sql import SinkSpec, run_insert
+    sinks = [SinkSpec(name="persons", format="parquet", path=os.path.join(work, "out"))]
+    with pytest.raises(ValueError):
+        run_insert(spark, "SELECT id FROM messages", [], sinks, os.path.join(work, "ck"))
+    with pytest.raises(ValueError):
+        run_insert(spark, "INSERT INTO people SELECT id FROM messages", [], sinks, os.path.join(work, "ck"))
