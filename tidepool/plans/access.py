@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from tidepool.operators import changelog, parse, running, windows
 from tidepool.operators.richmap import AccessLineParser, rich_map
 from tidepool.operators.routing import route_by_values, route_partitions
+from tidepool.plans.buckets import table_buckets
 from tidepool.session import new_work_dir
 from tidepool.sinks import files
 from tidepool.sources.csv import ACCESS_CSV_SCHEMA, strict_csv_fields
@@ -35,8 +36,8 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seq_buckets(spark: SparkSession, folder: str) -> tuple[int, int]:
-    """Bucket width for running aggregates, from the ``seq`` column of the raw log alone."""
-    return running.bucket_width(access_log(spark, folder).select("seq"), "seq")
+    """Bucket width for running aggregates, from the ``seq`` column of the raw table alone."""
+    return table_buckets(spark, folder, "access_log")
 
 
 def parse_access(spark, folder):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import java_trim, null_text
 from tidepool.operators import joins, running, tokens
+from tidepool.plans.buckets import table_buckets
 from tidepool.session import new_work_dir
 from tidepool.sinks import kv
 from tidepool.sources.tables import read_table
@@ -49,7 +50,7 @@ def running_count_composite(spark, folder):
     """History of the per-(os, nu) count: one row per joined startup row."""
     starts = joins.startup_rows(events(spark, folder))
     pairs = starts.join(products(spark, folder).select("access_id"), starts["id"] == F.col("access_id"), "inner")
-    width = running.bucket_width(events(spark, folder).select("id"), "id")
+    width = table_buckets(spark, folder, "app_events", "id")
     hist = running.running_count(pairs.select("id", "os", "nu"), ["os", "nu"], ["id"], out="count", width=width)
     return hist.select("os", "nu", "count")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import running, tokens, twoinput
 from tidepool.operators.parse import tick_records
+from tidepool.plans.buckets import table_buckets
 from tidepool.session import new_work_dir
 from tidepool.sinks import files
 from tidepool.sources.tables import read_table, stream_table
@@ -70,9 +71,8 @@ def normalised_tokens(lines: DataFrame) -> DataFrame:
 def seq_buckets(spark: SparkSession, folder: str) -> tuple[int, int]:
     """Bucket width for running counts, from the ``seq`` column of the raw line table alone.
 
-    Lines hold many tokens, so buckets are made smaller than for one-row-per-seq tables.
-    """
-    return running.bucket_width(word_lines(spark, folder).select("seq"), "seq", target_rows=1 << 16)
+    Lines hold many tokens, so buckets are made smaller than for one-row-per-seq tables."""
+    return table_buckets(spark, folder, "word_lines", target_rows=1 << 16)
 
 
 def word_history(toks: DataFrame, **kw) -> DataFrame:
