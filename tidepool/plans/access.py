@@ -114,7 +114,8 @@ def traffic_history_to_jdbc(spark, folder, out_dir: str | None = None):
     unparsable lines are set aside.
     """
     out_dir = out_dir or new_work_dir(spark, "traffic_history_to_jdbc")
-    paths = streams.traffic_history_stream(stream_table(spark, folder, "access_log"), out_dir)
+    paths = streams.traffic_history_stream(stream_table(spark, folder, "access_log"), out_dir,
+                                           width=seq_buckets(spark, folder))
     return files.read_batches(spark, paths.history, "seq bigint, name string, age bigint")
 
 
@@ -255,7 +256,7 @@ def typed_append(spark, folder):
 def count_window_avg_stream(spark, folder, out_dir: str | None = None):
     """Every-third-line traffic means from a stream; unfinished groups wait in state."""
     root = out_dir or new_work_dir(spark, "count_window_avg_stream")
-    paths = streams.count_window_stream(stream_table(spark, folder, "access_log"), root)
+    paths = streams.count_window_stream(stream_table(spark, folder, "access_log"), root, width=seq_buckets(spark, folder))
     groups = files.read_batches(spark, paths.groups, "domain string, group_no bigint, values array<bigint>, sum bigint")
     return groups.select("domain", "group_no", (F.col("sum") / F.lit(3.0)).alias("avg"))
 

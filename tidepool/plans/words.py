@@ -121,14 +121,16 @@ def co_flat_map(spark, folder):
 def word_count_stream(spark, folder, out_dir: str | None = None):
     """The normalised running word count, run as a stream over the line table."""
     root = out_dir or new_work_dir(spark, "word_count_stream")
-    paths = streams.word_history_stream(stream_table(spark, folder, "word_lines"), root, normalise=True)
+    paths = streams.word_history_stream(stream_table(spark, folder, "word_lines"), root, normalise=True,
+                                        width=seq_buckets(spark, folder))
     return files.read_batches(spark, paths.history, streams.HISTORY_SCHEMA)
 
 
 def word_count_reduce_stream(spark, folder, out_dir: str | None = None):
     """The running count of tokens as written, run as a stream over the line table."""
     root = out_dir or new_work_dir(spark, "word_count_reduce")
-    paths = streams.word_history_stream(stream_table(spark, folder, "word_lines"), root, normalise=False)
+    paths = streams.word_history_stream(stream_table(spark, folder, "word_lines"), root, normalise=False,
+                                        width=seq_buckets(spark, folder))
     return files.read_batches(spark, paths.history, streams.HISTORY_SCHEMA)
 
 

@@ -50,13 +50,15 @@ HISTORY_SCHEMA = "seq bigint, pos int, word string, count bigint"
 
 
 def keyed_history_stream(stream: DataFrame, root: str, prepare, key: str, order: list[str],
-                         value: str | None, out: str, columns: list[str], also=None) -> StreamPaths:
+                         value: str | None, out: str, columns: list[str], also=None,
+                         width: tuple[int, int] | None = None) -> StreamPaths:
     """Running total per key, one output row per input row, across micro-batches.
 
     ``prepare`` turns a micro-batch into the rows to total (with ``key``, ``order`` and ``value``;
     ``value=None`` counts rows). The totals of earlier batches are carried per key and added to
     each batch's own running totals. Output rows (``columns`` plus ``out``) land in ``history``.
     ``also(batch, batch_id)``, when given, runs in the same micro-batch (to set rows aside).
+    ``width`` fixes the bucket width (it affects balance only); by default each batch measures it.
     """
     paths = StreamPaths(root)
     totals = BatchCarry(paths.totals, f"{key} string, _total bigint")
@@ -67,7 +69,7 @@ def keyed_history_stream(stream: DataFrame, root: str, prepare, key: str, order:
         rows = prepare(batch).persist()
         try:
             prior = totals.before(spark, batch_id)
-            local = running.running_aggregate(rows, [key], order, [running.Agg("_local", how, value)])
+            local = running.running_aggregate(rows, [key], order, [running.Agg("_local", how, value)], width=width)
             batch_totals = rows.groupBy(key).agg((F.count(F.lit(1)) if value is None else F.sum(value)).alias("_total"))
             if prior is None:
                 hist = local.withColumn(out, F.col("_local"))
@@ -87,17 +89,18 @@ def keyed_history_stream(stream: DataFrame, root: str, prepare, key: str, order:
     return paths
 
 
-def word_history_stream(lines: DataFrame, root: str, normalise: bool = True) -> StreamPaths:
+def word_history_stream(lines: DataFrame, root: str, normalise: bool = True,
+                        width: tuple[int, int] | None = None) -> StreamPaths:
     """Running word count per occurrence over a stream of ``(seq, line)``; history in ``history``.
 
     With ``normalise`` words are lower-cased and trimmed and empty ones dropped; without it every
     token counts as written.
     """
     return keyed_history_stream(lines, root, lambda b: _lines_tokens(b, normalise), "word", ["seq", "pos"],
-                                None, "count", ["seq", "pos", "word"])
+                                None, "count", ["seq", "pos", "word"], width=width)
 
 
-def traffic_history_stream(log: DataFrame, root: str) -> StreamPaths:
+def traffic_history_stream(log: DataFrame, root: str, width: tuple[int, int] | None = None) -> StreamPaths:
     """Every running traffic total per domain, one row ``(seq, name, age)`` per valid line, with
     unparsable lines in ``rejected``."""
     paths = StreamPaths(root)
@@ -111,7 +114,7 @@ def traffic_history_stream(log: DataFrame, root: str) -> StreamPaths:
                           paths.rejected, batch_id)
 
     return keyed_history_stream(log, root, prepare, "name", ["seq"], "traffic", "age", ["seq", "name"],
-                                also=set_aside)
+                                also=set_aside, width=width)
 
 
 CHANGELOG_SCHEMA = "seq bigint, pos int, is_add boolean, domain string, traffics double"
@@ -203,7 +206,8 @@ TAGGED_SCHEMA = ("seq bigint, ts_ms bigint, word string, n int, watermark bigint
                  "window_start_ms bigint, window_end_ms bigint, is_late boolean")
 
 
-def event_time_stream(ticks: DataFrame, root: str, size_ms: int = 5000, delay_ms: int = 0) -> StreamPaths:
+def event_time_stream(ticks: DataFrame, root: str, size_ms: int = 5000, delay_ms: int = 0,
+                      width: tuple[int, int] | None = None) -> StreamPaths:
     """Tag every valid reading on time or late by the batch rule, across micro-batches.
 
     The highest event time of earlier batches seeds each batch's watermark. On-time and late rows
@@ -221,7 +225,7 @@ def event_time_stream(ticks: DataFrame, root: str, size_ms: int = 5000, delay_ms
             prior = high.before(spark, batch_id)
             seed = prior.first()["high"] if prior is not None else None
             marked = running.running_aggregate(readings, [], ["seq"], [running.Agg("_high", "max", "ts_ms")],
-                                               exclusive=True)
+                                               exclusive=True, width=width)
             if seed is not None:
                 marked = marked.withColumn("_high", F.greatest("_high", F.lit(seed)))
             marked = marked.withColumn("watermark", F.col("_high") - F.lit(delay_ms)).drop("_high")
@@ -257,7 +261,7 @@ def native_event_windows(ticks: DataFrame, root: str, size: str = "5 seconds", d
 
 
 def count_window_stream(records: DataFrame, root: str, key: str = "domain", value: str = "traffic",
-                        size: int = 3) -> StreamPaths:
+                        size: int = 3, width: tuple[int, int] | None = None) -> StreamPaths:
     """Every-``size``-records groups per key over a stream; unfinished groups wait in state.
 
     State is the number of rows seen per key and the rows of each key's unfinished group.
@@ -273,7 +277,7 @@ def count_window_stream(records: DataFrame, root: str, key: str = "domain", valu
         try:
             prior_seen = seen.before(spark, batch_id)
             prior_pending = pending.before(spark, batch_id)
-            numbered = running.running_count(recs, [key], ["seq"], out="_local")
+            numbered = running.running_count(recs, [key], ["seq"], out="_local", width=width)
             if prior_seen is not None:
                 numbered = (numbered.join(prior_seen, key, "left")
                             .withColumn("rn", F.col("_local") + F.coalesce("seen", F.lit(0))))
