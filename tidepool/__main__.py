@@ -14,6 +14,7 @@ import importlib
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write or print its result."""
     parser = argparse.ArgumentParser(prog="tidepool", description="Run one tidepool job over a folder of tables.")
     parser.add_argument("job", help="<module>.<function> under tidepool.plans, e.g. access.group_sum")
     parser.add_argument("folder", help="folder holding <table>.parquet files")

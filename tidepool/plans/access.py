@@ -27,6 +27,7 @@ TYPED_ACCESS = StructType().add("seq", LongType()).add("time", LongType()).add("
 
 
 def access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw access log: ``seq, arrived_at, line``."""
     return read_table(spark, folder, "access_log")
 
 
@@ -180,6 +181,7 @@ def route(spark, folder, num_partitions: int = 3):
 
 
 def route_partitions_job(spark, folder):
+    """Valid access rows ``(seq, domain, partition)`` placed in three partitions by the domain rule."""
     return route(spark, folder)
 
 
@@ -256,7 +258,8 @@ def typed_append(spark, folder):
 def count_window_avg_stream(spark, folder, out_dir: str | None = None):
     """Every-third-line traffic means from a stream; unfinished groups wait in state."""
     root = out_dir or new_work_dir(spark, "count_window_avg_stream")
-    paths = streams.count_window_stream(stream_table(spark, folder, "access_log"), root, width=seq_buckets(spark, folder))
+    paths = streams.count_window_stream(stream_table(spark, folder, "access_log"), root,
+                                        width=seq_buckets(spark, folder))
     groups = files.read_batches(spark, paths.groups, "domain string, group_no bigint, values array<bigint>, sum bigint")
     return groups.select("domain", "group_no", (F.col("sum") / F.lit(3.0)).alias("avg"))
 
@@ -307,9 +310,11 @@ def access_sql_job(spark, folder, out_dir: str | None = None, domain: str = HOT_
         try:
             rows = batch.where("_valid").select("seq", "time", "domain", "traffic").to(TYPED_ACCESS)
             files.write_batch(rows, os.path.join(root, "typed"), batch_id)
-            files.write_batch(rows.select(F.to_json(F.struct("*")).alias("value")), os.path.join(root, "rows"), batch_id, "text")
+            files.write_batch(rows.select(F.to_json(F.struct("*")).alias("value")), os.path.join(root, "rows"),
+                              batch_id, "text")
             files.write_batch(rows.select(F.lit(True).alias("is_add"), "*"), os.path.join(root, "changelog"), batch_id)
-            files.write_batch(batch.where(~F.col("_valid")).select("seq", "line"), os.path.join(root, "rejected"), batch_id)
+            files.write_batch(batch.where(~F.col("_valid")).select("seq", "line"), os.path.join(root, "rejected"),
+                              batch_id)
         finally:
             batch.unpersist()
 

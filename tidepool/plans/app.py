@@ -21,10 +21,12 @@ EVENT_COLUMNS = ["id", "device", "deviceType", "os", "event", "net", "channel",
 
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
+    """The app-event table."""
     return read_table(spark, folder, "app_events")
 
 
 def products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product table (no key; rows may repeat)."""
     return read_table(spark, folder, "products")
 
 
@@ -81,6 +83,7 @@ def project_columns(spark, folder):
 
 
 def nest_product(spark, folder):
+    """Events joined to products with each product nested as ``struct<category, name>``."""
     return joins.nest_product(events(spark, folder), products(spark, folder))
 
 
@@ -90,11 +93,13 @@ def filter_equal(spark, folder):
 
 
 def access_product_join(spark, folder):
+    """Every matching (event, product) pair with the event's id, event, os, nu and the product's fields."""
     pairs = joins.access_product_join(events(spark, folder), products(spark, folder))
     return pairs.select("id", "event", "os", "nu", "category", "name")
 
 
 def unmatched_events(spark, folder):
+    """Events that no product belongs to."""
     return joins.unmatched_events(events(spark, folder), products(spark, folder)).select("id", "event", "os")
 
 
@@ -117,6 +122,7 @@ def load_app_events(table: DataFrame) -> DataFrame:
 
 
 def app_events_load(spark, folder):
+    """All app events with the reader's null handling (NULL ``nu`` and ``time`` read as 0)."""
     return load_app_events(events(spark, folder))
 
 
@@ -126,6 +132,7 @@ def load_students(table: DataFrame) -> DataFrame:
 
 
 def students_load(spark, folder):
+    """All student rows, every field as text."""
     return load_students(read_table(spark, folder, "students"))
 
 

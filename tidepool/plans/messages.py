@@ -25,6 +25,7 @@ CHANGES = "change_events"
 
 
 def person_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The person-message topic as exported records."""
     return read_table(spark, folder, "person_messages")
 
 
@@ -135,6 +136,7 @@ def insert_select(spark, folder, out_dir: str | None = None,
 
 
 def change_records(spark, folder) -> DataFrame:
+    """The change-log topic as exported records."""
     return read_table(spark, folder, CHANGES)
 
 

@@ -23,6 +23,7 @@ from tidepool.streaming import jobs as streams
 
 
 def word_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw word lines: ``seq, line``."""
     return read_table(spark, folder, "word_lines")
 
 
@@ -52,6 +53,7 @@ def word_count_lines(lines: DataFrame) -> DataFrame:
 
 
 def word_count_batch(spark, folder):
+    """Batch word count of the line table: case kept, no trimming, empty tokens dropped."""
     return word_count_lines(word_lines(spark, folder))
 
 
@@ -103,6 +105,7 @@ def line_counts(lines: DataFrame, reject: str = "no") -> DataFrame:
 
 
 def resumable_line_count_batch(spark, folder):
+    """Upper-cased line counts over the whole table at once, the line ``no`` left out."""
     return line_counts(word_lines(spark, folder))
 
 

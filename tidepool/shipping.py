@@ -13,4 +13,5 @@ from pyspark import cloudpickle
 
 
 def ship_by_value(module: ModuleType) -> None:
+    """Serialise functions of ``module`` (and its submodules) by value when shipped to tasks."""
     cloudpickle.register_pickle_by_value(module)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 
 def delta_available() -> bool:
+    """Whether the Delta Lake Python package is installed."""
     import importlib.util
     return importlib.util.find_spec("delta") is not None
 

@@ -18,10 +18,12 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Headerless CSV files read with a fixed schema; empty fields read as NULL."""
     return spark.read.csv(path, schema=schema, header=False)
 
 
 def batch_folder(root: str, batch_id: int) -> str:
+    """The folder of one micro-batch under ``root``."""
     return os.path.join(root, f"batch_id={batch_id}")
 
 

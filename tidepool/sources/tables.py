@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of the Parquet file holding ``name`` in ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
 
 

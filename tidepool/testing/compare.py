@@ -38,10 +38,12 @@ def _norm(v):
 
 
 def spark_rows(df: DataFrame) -> Counter:
+    """The rows of a Spark result as a multiset of normalised tuples."""
     return Counter(tuple(_norm(x) for x in row) for row in df.collect())
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[Counter, list[str]]:
+    """The rows of a DuckDB query over the folder's tables, as a multiset, with column names."""
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
