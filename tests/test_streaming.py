@@ -207,3 +207,17 @@ def test_changelog_stream_matches_batch_across_batches(spark, work):
     want = changelog.retract_changelog(parse.access_records(spark.createDataFrame(rows, schema)))
     cols = ("seq", "pos", "is_add", "domain", "traffics")
     assert as_set(got, *cols) == as_set(want, *cols)
+
+
+def test_count_window_with_per_key_state_matches_batch(spark, work):
+    from tidepool.operators import parse, windows
+    schema = "seq bigint, line string"
+    lines = ACCESS_SAMPLE + ["20210901,ab.com,1", "20210901,a.com,5", "20210901,ab.com,7", "20210901,a.com,6",
+                             "20210901,a.com,9", "20210901,ab.com,3", "20210901,ab.com,4"]
+    rows = [(i, x) for i, x in enumerate(lines)]
+    data = os.path.join(work, "in")
+    write_parts(spark, rows, schema, data, 2)
+    path = jobs.count_window_state_stream(stream_of(spark, data, schema), os.path.join(work, "job"))
+    got = spark.read.parquet(path)
+    want = windows.count_window_groups(parse.access_records(spark.createDataFrame(rows, schema)), ["domain"], "traffic")
+    assert as_set(got, "domain", "group_no", "values", "sum") == as_set(want, "domain", "group_no", "values", "sum")

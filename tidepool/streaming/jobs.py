@@ -305,3 +305,42 @@ def count_window_stream(records: DataFrame, root: str, key: str = "domain", valu
 
     run_available(records, paths.checkpoint, process=step)
     return paths
+
+
+def count_window_state_stream(records: DataFrame, root: str, key: str = "domain", value: str = "traffic",
+                              size: int = 3) -> str:
+    """Every-``size``-records groups per key with Spark's per-key state (``applyInPandasWithState``).
+
+    The state of a key is how many of its rows have been seen and the values of its unfinished
+    group. Each micro-batch hands a key's new rows to one Python call, which sorts them by
+    ``seq``, emits the groups they complete and keeps the rest. This suits streams without heavy
+    key skew: a key holding a third of a batch is handled by one task, which is why
+    ``count_window_stream`` is the default. Full groups ``(key, group_no, values, sum)`` land in
+    the returned folder.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    recs = parse.access_records(records).select(key, "seq", F.col(value).cast("bigint").alias("v"))
+    out_schema = f"{key} string, group_no bigint, values array<bigint>, sum bigint"
+    state_schema = "seen bigint, pending array<bigint>"
+
+    def fold(key_value, batches, state):
+        rows = pd.concat(list(batches)).sort_values("seq")
+        seen, pending = (state.get if state.exists else (0, []))
+        seen, pending = int(seen), list(pending)
+        groups = []
+        for v in rows["v"].tolist():
+            pending.append(int(v))
+            seen += 1
+            if len(pending) == size:
+                groups.append((key_value[0], seen // size - 1, pending, sum(pending)))
+                pending = []
+        state.update((seen, pending))
+        yield pd.DataFrame(groups, columns=[key, "group_no", "values", "sum"])
+
+    grouped = recs.groupBy(key).applyInPandasWithState(fold, out_schema, state_schema, "append",
+                                                       GroupStateTimeout.NoTimeout)
+    path = os.path.join(root, "groups")
+    run_available(grouped, os.path.join(root, "checkpoint"), sink_path=path)
+    return path
