@@ -144,3 +144,10 @@ def test_generator_is_seeded_and_in_range(spark):
     stats = a.agg(F.min("time"), F.max("time"), F.min("traffic"), F.max("traffic")).first()
     assert 100000 <= stats[0] and stats[1] < 999999 and 100 <= stats[2] and stats[3] < 10000
     assert {r.domain for r in a.select("domain").distinct().collect()} == {"a.com", "b.com", "c.com"}
+
+
+def test_self_union_repeats_every_row_from_one_scan(spark):
+    df = lines_df(spark, ["a", "a", ""])
+    doubled = twoinput.repeat_rows(df, 2)
+    assert rows(doubled, "seq", "line") == sorted([(0, "a"), (1, "a"), (2, "")] * 2)
+    assert rows(twoinput.union_all(df, df), "seq", "line") == rows(doubled, "seq", "line")

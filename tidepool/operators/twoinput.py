@@ -13,6 +13,16 @@ def union_all(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.unionByName(right)
 
 
+def repeat_rows(df: DataFrame, times: int = 2) -> DataFrame:
+    """The bag union of ``df`` with itself ``times`` times, from a single scan.
+
+    ``df.unionByName(df)`` reads the input once per branch; emitting every row ``times`` times
+    gives the same bag with one read.
+    """
+    copies = F.explode(F.array_repeat(F.lit(0), times))
+    return df.select("*", copies.alias("_copy")).drop("_copy")
+
+
 def co_map(texts: DataFrame, numbers: DataFrame, text: str = "line", number: str = "n",
            out: str = "value") -> DataFrame:
     """Upper-case one side's text and render the other side's numbers times ten, in one output."""

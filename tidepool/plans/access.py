@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from tidepool.operators import changelog, parse, running, windows
 from tidepool.operators.richmap import AccessLineParser, rich_map
 from tidepool.operators.routing import route_by_values, route_partitions
+from tidepool.operators.twoinput import repeat_rows
 from tidepool.plans.buckets import table_buckets
 from tidepool.session import new_work_dir
 from tidepool.sinks import files
@@ -186,9 +187,8 @@ def route_partitions_job(spark, folder):
 
 
 def union_all(spark, folder):
-    """The log unioned with itself: every row twice."""
-    log = access_log(spark, folder).select("seq", "line")
-    return log.unionByName(log)
+    """The log unioned with itself: every row twice, from one scan of the log."""
+    return repeat_rows(access_log(spark, folder).select("seq", "line"), 2)
 
 
 def with_exact_traffic(rows: DataFrame) -> DataFrame:
