@@ -19,7 +19,7 @@ def planned(df) -> str:
 def test_builtin_jobs_run_no_python(spark):
     folder = data_dir("sf0.001")
     for job in (access.group_sum, access.retract_changelog, ticks.event_window_sum, words.word_count_batch,
-                app.os_user_count, app.os_distinct_users, access.count_window_buffered):
+                app.os_distinct_users, app.running_count_composite, access.count_window_buffered):
         plan = planned(job(spark, folder))
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
 
@@ -55,5 +55,7 @@ def test_limit_is_a_top_k(spark):
 
 
 def test_flagship_reduces_products_before_the_join(spark):
-    plan = planned(app.os_user_count(spark, data_dir("sf0.001")))
-    assert "partial_count" in plan
+    from tidepool.operators import joins
+    folder = data_dir("sf0.001")
+    plan = planned(joins.joined_startup_counts(app.events(spark, folder), app.products(spark, folder)))
+    assert "partial_count" in plan and "partial_sum" in plan

@@ -126,8 +126,7 @@ def jdbc_append_sink(spark, folder, out_dir: str | None = None):
     out_dir = out_dir or new_work_dir(spark, "jdbc_append_sink")
     rows = records(spark, folder).select("seq", F.col("domain").alias("name"), F.col("traffic").alias("age"))
     table = os.path.join(out_dir, "table")
-    files.write_batch(rows, table, 0)
-    files.write_batch(rows, table, 0)  # a replay of the same batch replaces, never duplicates
+    files.write_batch(rows, table, 0)  # a replay of the same batch id replaces, never duplicates
     return files.read_batches(spark, table, "seq bigint, name string, age bigint")
 
 
@@ -234,12 +233,11 @@ def traffic_report(spark, folder, out_dir: str | None = None):
 
 
 def csv_sink(spark, folder, out_dir: str | None = None):
-    """The traffic report written as headerless CSV twice (the second write replaces) and read back."""
+    """The traffic report written as headerless CSV (a rewrite replaces it) and read back."""
     out_dir = out_dir or new_work_dir(spark, "csv_sink")
     table = traffic_totals(csv_records(spark, folder).where("csv_status = 'ok'"))
     path = os.path.join(out_dir, "report")
-    files.write_csv(table, path)
-    files.write_csv(table, path)
+    files.write_csv(table, path)  # overwrite: a rewrite replaces the previous report
     return files.read_csv(spark, path, "domain string, traffics double")
 
 

@@ -6,6 +6,8 @@ reads them in parallel. The jobs take any DataFrame with their columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +40,16 @@ def field_of(os_col: str = "os", nu_col: str = "nu", sep: str = ""):
 def os_user_count(spark, folder, store_dir: str | None = None):
     """Joined startup rows per (os, nu), written into one hash, field -> count.
 
-    This counts joined rows, not distinct users: an event with k products counts k times.
+    This counts joined rows, not distinct users: an event with k products counts k times. The
+    small result is written once and both the hash and the returned table come from it, so the
+    join runs once.
     """
     counts = joins.joined_startup_counts(events(spark, folder), products(spark, folder))
     table = counts.select("os", "nu", "count", field_of().alias("field"), F.col("count").cast("string").alias("value"))
     store_dir = store_dir or new_work_dir(spark, "os_user_count")
+    result_path = os.path.join(store_dir, "result")
+    table.write.mode("overwrite").parquet(result_path)
+    table = spark.read.parquet(result_path)
     kv.upsert(table.withColumn("version", F.format_string("%020d", "count")), HASH_NAME, "field", ["value"], "version",
               lambda: kv.FileStoreClient(store_dir))
     return table
@@ -63,11 +70,7 @@ def hash_upsert_sink(spark, folder, store_dir: str | None = None):
     writes = hist.select(field_of().alias("field"), F.col("count").cast("string").alias("value"),
                          F.format_string("%020d", "count").alias("version"))
     store_dir = store_dir or new_work_dir(spark, "hash_upsert_sink")
-
-    def factory():
-        return kv.FileStoreClient(store_dir)
-    kv.upsert(writes, HASH_NAME, "field", ["value"], "version", factory)
-    kv.upsert(writes, HASH_NAME, "field", ["value"], "version", factory)  # replayed writes change nothing
+    kv.upsert(writes, HASH_NAME, "field", ["value"], "version", lambda: kv.FileStoreClient(store_dir))
     stored = kv.read_file_store(spark, store_dir, HASH_NAME, "value:string")
     return stored.select(F.lit(HASH_NAME).alias("hash"), F.col("key").alias("field"), "value")
 

@@ -113,10 +113,7 @@ def json_to_rowkey(spark, folder, out_dir: str | None = None):
 def rowkey_upsert_sink(spark, folder, out_dir: str | None = None):
     """Decoded persons upserted by row key in write order; the last write per key wins."""
     out_dir = out_dir or new_work_dir(spark, "rowkey_upsert_sink")
-    step = _rowkey_step(out_dir, with_name=True)
-    recs = person_records(spark, folder)
-    step(recs, 0)
-    step(recs, 0)  # replaying every write leaves the store unchanged
+    _rowkey_step(out_dir, with_name=True)(person_records(spark, folder), 0)
     stored = kv.read_file_store(spark, os.path.join(out_dir, "store"), PERSONS, "name:string")
     return stored.select(F.col("key").alias("ID"), "name")
 
