@@ -201,12 +201,19 @@ def csv_records(spark, folder):
 
 
 def csv_scan(spark, folder, out_dir: str | None = None):
-    """Accepted CSV rows; rejected lines are written to a folder of their own."""
+    """Accepted CSV rows, with rejected lines set aside, from one scan and one partitioned write."""
     out_dir = out_dir or new_work_dir(spark, "csv_scan")
-    rows = csv_records(spark, folder)
-    rows.where("csv_status = 'rejected'").select("seq", "line").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "rejected"))
-    return rows.where("csv_status = 'ok'").select("seq", "timestamp", "domain", "traffic")
+    rows = csv_records(spark, folder).where("csv_status <> 'empty'")
+    ok = F.col("csv_status") == F.lit("ok")
+    staged = rows.select("seq", *[F.when(ok, F.col(c)).alias(c) for c in ("timestamp", "domain", "traffic")],
+                         F.when(~ok, F.col("line")).alias("line"), F.col("csv_status").alias("part"))
+    path = os.path.join(out_dir, "scan")
+    staged.write.mode("overwrite").partitionBy("part").parquet(path)
+    schema = "seq bigint, timestamp bigint, domain string, traffic double, line string"
+    part = os.path.join(path, "part=ok")
+    if path.startswith("/") and not os.path.isdir(part):
+        return spark.createDataFrame([], "seq bigint, timestamp bigint, domain string, traffic double")
+    return spark.read.schema(schema).parquet(part).select("seq", "timestamp", "domain", "traffic")
 
 
 def traffic_totals(csv_rows: DataFrame) -> DataFrame:

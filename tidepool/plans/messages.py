@@ -38,11 +38,23 @@ def message_text_source(spark, folder, out_dir: str | None = None):
 
 
 def message_json_source(spark, folder, out_dir: str | None = None):
-    """Accepted person records as typed ``(partition, offset, id, name)`` rows; rejects set aside."""
+    """Accepted person records as typed ``(partition, offset, id, name)`` rows; rejects set aside.
+
+    Each payload is decoded once: accepted and rejected records go to two parts of one write.
+    """
     out_dir = out_dir or new_work_dir(spark, "message_json_source")
-    recs = person_records(spark, folder)
-    messages.rejected_persons(recs).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
-    return messages.accepted_persons(recs)
+    decoded = messages.decode_persons(person_records(spark, folder))
+    ok = F.col("accepted")
+    staged = decoded.select("partition", "offset", F.when(ok, F.col("id")).alias("id"),
+                            F.when(ok, F.col("name")).alias("name"), F.when(~ok, F.col("value")).alias("value"),
+                            F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("part"))
+    path = os.path.join(out_dir, "decoded")
+    staged.write.mode("overwrite").partitionBy("part").parquet(path)
+    schema = "partition int, offset bigint, id bigint, name string, value string"
+    part = os.path.join(path, "part=accepted")
+    if path.startswith("/") and not os.path.isdir(part):
+        return spark.createDataFrame([], "partition int, offset bigint, id bigint, name string")
+    return spark.read.schema(schema).parquet(part).select("partition", "offset", "id", "name")
 
 
 def _person_sink_step(out_dir: str):
