@@ -31,8 +31,8 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 GENERATORS = {
-    "email": r"(?<![A-Za-z0-9.])[A-Za-z0-9.]{2,40}+\x20?(?:@|\[at\]|\(at\)|\x20at\x20)\x20?[A-Za-z0-9-]{2,40}+"
-             r"(?:\x20?(?:\.|\[dot\]|\x20dot\x20)\x20?[a-z]{2,10}+)?",
+    "email": r"(?<![A-Za-z0-9.])[A-Za-z0-9.]{2,40}+(?:\x20?(?:@|\[at\]|\(at\))\x20?[A-Za-z0-9-]{2,40}+"
+             r"(?:\x20?(?:\.|\[dot\])\x20?[a-z]{2,10}+)?|\x20at\x20[A-Za-z0-9-]{2,40}+\x20dot\x20[a-z]{2,10}+)",
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|(?i:password|passwd|token|secret|api[_-]?key|key)\x20?[=:]\x20?[\x22']?[A-Za-z0-9+/_-]{6,200}+[\x22']?)",
     "number": r"(?<![0-9A-Za-z.])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,18}+(?![0-9A-Za-z])",
 }
@@ -138,7 +138,7 @@ def proposed_spans(text: Column, spark: SparkSession) -> Column:
         count = len(features(*[F.lit("")] * 4))
         chosen = F.filter(F.transform(located(text, pattern), describe), lambda c: forest.expression(
             [c[f"f{i}"] for i in range(count)]) >= limits[name])
-        gate = {"email": text.rlike(r"@|\[at\]|\(at\)|\sat\s"), "number": text.rlike("[0-9]")}.get(name, text.rlike("[=:]|AKIA"))
+        gate = {"email": text.rlike(r"@|[\[(]at[\])]|\x20dot\x20"), "number": text.rlike("[0-9]")}.get(name, text.rlike("[=:]|AKIA"))
         found.append(F.when(gate, F.transform(chosen, lambda c: label(c["s"]))).otherwise(none))
     return F.concat(*found)
 
@@ -156,7 +156,7 @@ def find(df: DataFrame, text: str = "text", fixed: str = "fixed", spans: str = "
     body = F.coalesce(F.col(text), F.lit(""))
     first = df.withColumn(fixed, F.when(body.rlike("[0-9@]"), F.array_sort(fixed_spans(body), by_place)).otherwise(F.array().cast(SPAN)))
     more = F.filter(proposed_spans(body, df.sparkSession), lambda s: ~F.exists(F.col(fixed), lambda f: overlaps(s, f)))
-    return first.withColumn(spans, F.when(body.rlike(r"[0-9@=:]|AKIA|\[at\]|\(at\)|\sat\s"), F.array_sort(
+    return first.withColumn(spans, F.when(body.rlike(r"[0-9@=:]|AKIA|[\[(]at[\])]|\x20dot\x20"), F.array_sort(
         F.concat(F.col(fixed), more), by_place)).otherwise(F.array().cast(SPAN)))
 
 
