@@ -132,7 +132,9 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The accepted documents, without their failed lines; all columns of ``docs`` stay."""
     columns = docs.columns
     judged = judge(docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col("text")))
-    return judged.where("judged.kept").select(*[
+    # a filter would be pushed below the verdict and judge every text again; generating rows is not
+    accepted = judged.select("row", F.explode(F.filter(F.array("judged"), lambda j: j["kept"])).alias("judged"))
+    return accepted.select(*[
         F.col("judged.clean_text").alias(c) if c == "text"
         else F.length("judged.clean_text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars"
         else F.col("row")[c].alias(c) for c in columns])
