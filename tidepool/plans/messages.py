@@ -17,7 +17,7 @@ from tidepool.session import new_work_dir
 from tidepool.sinks import files, kv
 from tidepool.sources import cdc as cdc_source
 from tidepool.sources import messages
-from tidepool.sources.tables import read_table, stream_table
+from tidepool.sources.tables import read_table, stream_source, stream_table
 from tidepool.streaming.runner import BatchCarry, run_available
 
 PERSONS = "persons"
@@ -135,9 +135,10 @@ def insert_select(spark, folder, out_dir: str | None = None,
     """Run ``INSERT INTO <sink> SELECT ...`` continuously: source and sink declared by options."""
     from tidepool.streaming.sql import SinkSpec, SourceSpec, run_insert
     out_dir = out_dir or new_work_dir(spark, "insert_select")
-    source = SourceSpec(name="messages", format="parquet", path=folder,
+    path, options = stream_source(spark, folder, "person_messages")
+    source = SourceSpec(name="messages", format="parquet", path=path,
                         schema=person_records(spark, folder).schema,
-                        options={"pathGlobFilter": "person_messages.parquet"},
+                        options=options,
                         decode=messages.accepted_persons)
     sink = SinkSpec(name="persons", format="parquet", path=os.path.join(out_dir, "persons"))
     run_insert(spark, statement, [source], [sink], os.path.join(out_dir, "checkpoint"))

@@ -13,8 +13,11 @@ from pyspark.sql.types import StructType
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headerless CSV files; NULL is written as an empty field, so it reads back as NULL."""
-    df.write.mode(mode).csv(path, header=False)
+    """Headerless CSV files; NULL is written as an empty field, so it reads back as NULL.
+
+    Blanks at the ends of a text belong to it and are written as they are.
+    """
+    df.write.mode(mode).csv(path, header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
