@@ -1,14 +1,15 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
 A byte goes if a string of ``size`` bytes that covers it also starts anywhere else, in the same
-text or another. Suffixes are compared by prefix polynomial hashes, so comparing two of them to the
-full depth costs the same as comparing one byte:
+text or another. Suffixes are sorted by mergesort. Two of them are compared by the hashes of their
+prefixes: a binary search finds how far they agree, so a comparison takes eight steps for 200 bytes.
 
 1. Every window of ``size`` bytes names its smallest 64-byte hash. Equal windows name the same
    hash, so only runs of windows whose name occurs twice in the corpus can repeat.
-2. Those runs travel with their bytes to the task of their name, where the suffixes are ordered by
-   their hashes; neighbours that agree, and agree again under a second hash, are repeated.
-3. Names shared by more runs than ``most`` would fill a task. Their windows are counted by hash
+2. Those runs travel with their bytes to the task of their name. Copies of a run are repeated as a
+   whole. Suffixes of the others are sorted among those that have the name at the same distance, and
+   neighbours that agree to the full depth, by hash and then by their bytes, are repeated.
+3. Names shared by more runs than ``most`` would fill a task. Their windows are counted by two hashes
    instead, with partial sums before the shuffle.
 
 Texts are handled by digest: copies of a whole text are compared once.
@@ -33,15 +34,20 @@ BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
+def powers(length: int, base: int = BASES[0]) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` and of its inverse, for at least ``length`` + 1 places."""
+    if base not in _powers or len(_powers[base][0]) <= length:
+        up, down = np.full(length + 1, base, np.uint64), np.full(length + 1, pow(base, -1, 2**64), np.uint64)
+        up[0] = down[0] = 1
+        _powers[base] = np.multiply.accumulate(up), np.multiply.accumulate(down)
+    return _powers[base]
+
+
 def window_hashes(data: np.ndarray, width: int, base: int = BASES[0]) -> np.ndarray:
     """Hash of every ``width`` bytes of ``data``, from sums of byte times power."""
     if len(data) < width:
         return np.zeros(0, np.uint64)
-    if base not in _powers or len(_powers[base][0]) < len(data):
-        up, down = np.full(len(data) + 1, base, np.uint64), np.full(len(data) + 1, pow(base, -1, 2**64), np.uint64)
-        up[0] = down[0] = 1
-        _powers[base] = np.multiply.accumulate(up), np.multiply.accumulate(down)
-    up, down = _powers[base]
+    up, down = powers(len(data), base)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
     out = (sums[width:] - sums[:-width]) * down[:len(data) + 1 - width]
@@ -79,13 +85,86 @@ def name_runs(data: np.ndarray, size: int = SIZE) -> list[np.ndarray]:
             1 + loops.astype(np.int32)]
 
 
-def repeated(hashes: np.ndarray) -> np.ndarray:
-    """True where a value occurs more than once."""
-    order = np.argsort(hashes, kind="stable")
-    same = np.r_[False, hashes[order][1:] == hashes[order][:-1]]
-    out = np.empty(len(hashes), bool)
-    out[order] = same | np.r_[same[1:], False]
-    return out
+class Suffixes:
+    """Suffixes of ``data``, compared to ``depth`` bytes by the hashes of their prefixes."""
+
+    def __init__(self, data: np.ndarray, depth: int):
+        self.data, self.depth = data, depth
+        up, self.down = powers(len(data))
+        self.sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)])]
+
+    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Length of the common prefix of each pair of suffixes, by binary search."""
+        length = np.zeros(len(a), np.int64)
+        step = 1 << (self.depth.bit_length() - 1)
+        while step:
+            i, j = a + length, b + length
+            end = np.minimum(i + step, len(self.data)), np.minimum(j + step, len(self.data))
+            same = (self.sums[end[0]] - self.sums[i]) * self.down[i] == (self.sums[end[1]] - self.sums[j]) * self.down[j]
+            length += step * (same & (length + step <= self.depth))
+            step >>= 1
+        return length
+
+    def compare(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Below 0 where a sorts first, 0 where both agree to the full depth."""
+        length = self.common(a, b)
+        last = len(self.data) - 1
+        differ = self.data[np.minimum(a + length, last)].astype(np.int16) - self.data[np.minimum(b + length, last)]
+        return np.where(length < self.depth, differ, 0)
+
+    def sort(self, at: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Mergesort of the suffixes ``at`` within groups; ``start`` and ``end`` bound the group of each place.
+
+        All groups merge at once. Each suffix finds its rank in the neighbouring block by binary search.
+        """
+        width = 1
+        while (live := np.flatnonzero(end - start > width)).size:
+            mine, base = at[live], start[live]
+            block, inner = np.divmod(live - base, width)
+            origin = np.minimum(base + (block ^ 1) * width, end[live])
+            low, high = origin.copy(), np.minimum(origin + width, end[live])
+            todo = np.flatnonzero(low < high)
+            while todo.size:
+                middle = (low[todo] + high[todo]) // 2
+                order = self.compare(at[middle], mine[todo])
+                before = (order < 0) | ((order == 0) & (block[todo] % 2 == 1))
+                low[todo] = np.where(before, middle + 1, low[todo])
+                high[todo] = np.where(before, high[todo], middle)
+                todo = todo[low[todo] < high[todo]]
+            at = at.copy()
+            at[base + block // 2 * 2 * width + inner + low - origin] = mine
+            width *= 2
+        return at
+
+
+def repeated_suffixes(data: np.ndarray, at: np.ndarray, group: np.ndarray, depth: int) -> np.ndarray:
+    """True for each position of ``at`` whose ``depth`` bytes also start at another position of its group.
+
+    Neighbours in suffix order that agree by hash are compared by their bytes. Should two differ, a
+    collision has spoilt the order of that group, and its strings are compared directly.
+    """
+    order = np.argsort(group, kind="stable")
+    at_sorted, group = at[order], group[order]
+    first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+    count = np.diff(np.r_[first, len(group)])
+    suffixes = Suffixes(data, depth)
+    ranked = suffixes.sort(at_sorted, np.repeat(first, count), np.repeat(first + count, count))
+    pair = np.flatnonzero(group[1:] == group[:-1])
+    pair = pair[suffixes.common(ranked[pair], ranked[pair + 1]) == depth]
+    strings = np.lib.stride_tricks.sliding_window_view(data, depth)
+    equal = np.concatenate([np.zeros(0, bool), *(
+        (strings[ranked[p]] == strings[ranked[p + 1]]).all(axis=1) for p in np.array_split(pair, len(pair) // 20_000 + 1))])
+    found = [ranked[pair], ranked[pair + 1]]
+    if not equal.all():
+        spoilt = np.isin(group, group[pair[~equal]])
+        found = [part[~np.isin(group[pair], group[spoilt])] for part in found]
+        seen: dict[tuple[int, bytes], list[int]] = {}
+        for g, place in zip(group[spoilt].tolist(), ranked[spoilt].tolist()):
+            seen.setdefault((g, data[place:place + depth].tobytes()), []).append(place)
+        found += [np.array(places) for places in seen.values() if len(places) > 1]
+    flags = np.zeros(len(data), bool)
+    flags[np.concatenate(found)] = True
+    return flags[at]
 
 
 def spans_of(flags: np.ndarray, size: int) -> list[tuple[int, int]]:
@@ -145,27 +224,38 @@ def _compare_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
 
 
 def _repeated_ranges(parts: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
+    """Repeated ranges of runs that hold every occurrence of their names, sorted by name."""
     table = pa.Table.from_batches(parts).combine_chunks()
-    body = table["body"].combine_chunks() if table.num_rows else pa.array([], pa.binary())
-    body = body.chunk(0) if isinstance(body, pa.ChunkedArray) else body
-    starts = np.frombuffer(body.buffers()[1], np.int32)[body.offset:body.offset + len(body) + 1].astype(np.int64)
-    data = np.frombuffer(body.buffers()[2], np.uint8)[starts[0]:starts[-1]] if len(body) else np.zeros(0, np.uint8)
+    bodies = pa.concat_arrays([part.column(3) for part in parts])
+    starts = np.frombuffer(bodies.buffers()[1], np.int32)[bodies.offset:bodies.offset + len(bodies) + 1].astype(np.int64)
+    data = np.frombuffer(bodies.buffers()[2] or b"", np.uint8)[starts[0]:starts[-1]]
     starts = starts - starts[0]
-    hashes = window_hashes(data, size)
-    inside = np.zeros(len(hashes) + 1, np.int8)  # windows that lie in one run
-    np.add.at(inside, starts[:-1], 1)
-    np.add.at(inside, np.minimum(starts[1:] - size + 1, len(hashes)), -1)
-    whole = np.flatnonzero(np.cumsum(inside[:-1]) > 0)
-    whole = whole[repeated(hashes[whole])]
-    second = window_hashes(data, size, BASES[1])[whole]
-    whole = whole[repeated(hashes[whole] ^ (second << np.uint64(1)))]
-    run = np.searchsorted(starts, whole, "right") - 1
-    edge = np.flatnonzero(np.r_[True, (np.diff(whole) > 1) | (np.diff(run) > 0)]) if len(whole) else np.zeros(0, int)
-    last = np.r_[edge[1:], len(whole)] - 1 if len(whole) else edge
+    windows = np.diff(starts) - size + 1
+    body = bodies.dictionary_encode().indices.to_numpy()
+    times = np.bincount(body)[body]
+    names = table["name"].to_numpy()
+    name = np.cumsum(np.r_[False, names[1:] != names[:-1]])
+    # copies of a body repeat as a whole; one of each meets the other bodies of its name
+    single = np.zeros(len(body), bool)
+    single[np.unique(body, return_index=True)[1]] = True
+    single &= np.bincount(name, times == 1)[name] > 0
+    run = np.repeat(np.arange(len(body)), windows)
+    at = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows) + starts[run]
+    flagged = times[run] > 1
+    chosen = np.flatnonzero(single[run])
+    if chosen.size:
+        grams = window_hashes(data, NAME)
+        owner = np.minimum(np.searchsorted(starts, np.arange(len(grams)), "right") - 1, len(body) - 1)
+        named = np.where(grams.view(np.int64) == names[owner], np.arange(len(grams)), len(data))
+        ahead = np.minimum.accumulate(named[::-1])[::-1][at[chosen]] - at[chosen]
+        flagged[chosen] |= repeated_suffixes(data, at[chosen], name[run[chosen]] * size + ahead, size)
+    at, run = at[flagged], run[flagged]
+    edge = np.flatnonzero(np.r_[True, (np.diff(at) > 1) | (np.diff(run) > 0)]) if len(at) else np.zeros(0, int)
+    last = np.r_[edge[1:], len(at)] - 1 if len(at) else edge
     origin = table["first"].to_numpy()[run[edge]] - starts[run[edge]]
     return pa.RecordBatch.from_arrays(
-        [table["digest"].combine_chunks().take(pa.array(run[edge])), pa.array((whole[edge] + origin).astype(np.int32)),
-         pa.array((whole[last] + origin + size).astype(np.int32))], ["digest", "from", "to"])
+        [table["digest"].combine_chunks().take(pa.array(run[edge])), pa.array((at[edge] + origin).astype(np.int32)),
+         pa.array((at[last] + origin + size).astype(np.int32))], ["digest", "from", "to"])
 
 
 def _hash_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
