@@ -73,7 +73,7 @@ def brute_repeats(rows, width):
     return out
 
 
-@pytest.mark.parametrize("most", [20_000, 2])
+@pytest.mark.parametrize("most", [1000, 2])
 def test_repeats_equal_brute_force(spark, monkeypatch, most):
     shared, other = "".join(random.Random(3).choices("abcdef é", k=260)), texts(4, 6, 300)
     rows = ODD + other + [other[0] + shared + other[1], shared[7:] + other[2], shared, "ab" * 101, "abcdefghij" * 21, "q" * 210, other[5], other[5]]

@@ -33,7 +33,7 @@ def test_mergesort_orders_suffixes_within_groups(letters):
 @pytest.mark.parametrize("collide", [False, True])
 def test_repeated_suffixes_survive_hash_collisions(letters, monkeypatch, collide):
     if collide:  # a hash under which all suffixes look alike
-        monkeypatch.setattr(repeats.Suffixes, "common", lambda self, a, b: np.full(len(a), self.depth))
+        monkeypatch.setattr(repeats, "window_hashes", lambda data, width: np.zeros(len(data) - width + 1, np.uint64))
     at, group = groups_of(letters)
     found = repeats.repeated_suffixes(letters, at, group, DEPTH)
     keys = [(g, letters[i:i + DEPTH].tobytes()) for i, g in zip(at.tolist(), group.tolist())]

@@ -9,8 +9,9 @@ prefixes: a binary search finds how far they agree, so a comparison takes eight
 2. Those runs travel with their bytes to the task of their name. Copies of a run are repeated as a
    whole. Suffixes of the others are sorted among those that have the name at the same distance, and
    neighbours that agree to the full depth, by hash and then by their bytes, are repeated.
-3. Names shared by more runs than ``most`` would fill a task. Their windows are counted by two hashes
-   instead, with partial sums before the shuffle.
+3. Names shared by more runs than ``most`` would fill a task. There, copies of a run are found by
+   digest, and the windows of one run of each kind are counted by two hashes, both with partial sums
+   before the shuffle.
 
 Texts are handled by digest: copies of a whole text are compared once.
 """
@@ -92,6 +93,7 @@ class Suffixes:
         self.data, self.depth = data, depth
         up, self.down = powers(len(data))
         self.sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)])]
+        self.whole = window_hashes(data, depth)
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common prefix of each pair of suffixes, by binary search."""
@@ -107,10 +109,12 @@ class Suffixes:
 
     def compare(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Below 0 where a sorts first, 0 where both agree to the full depth."""
-        length = self.common(a, b)
-        last = len(self.data) - 1
-        differ = self.data[np.minimum(a + length, last)].astype(np.int16) - self.data[np.minimum(b + length, last)]
-        return np.where(length < self.depth, differ, 0)
+        order = np.zeros(len(a), np.int16)
+        unlike = np.flatnonzero(self.whole[a] != self.whole[b])
+        a, b = a[unlike], b[unlike]
+        length = np.minimum(self.common(a, b), self.depth - 1)
+        order[unlike] = self.data[a + length].astype(np.int16) - self.data[b + length]
+        return order
 
     def sort(self, at: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Mergesort of the suffixes ``at`` within groups; ``start`` and ``end`` bound the group of each place.
@@ -150,10 +154,9 @@ def repeated_suffixes(data: np.ndarray, at: np.ndarray, group: np.ndarray, depth
     suffixes = Suffixes(data, depth)
     ranked = suffixes.sort(at_sorted, np.repeat(first, count), np.repeat(first + count, count))
     pair = np.flatnonzero(group[1:] == group[:-1])
-    pair = pair[suffixes.common(ranked[pair], ranked[pair + 1]) == depth]
-    strings = np.lib.stride_tricks.sliding_window_view(data, depth)
-    equal = np.concatenate([np.zeros(0, bool), *(
-        (strings[ranked[p]] == strings[ranked[p + 1]]).all(axis=1) for p in np.array_split(pair, len(pair) // 20_000 + 1))])
+    pair = pair[suffixes.whole[ranked[pair]] == suffixes.whole[ranked[pair + 1]]]
+    strings = np.ndarray(len(data) - depth + 1, f"V{depth}", np.ascontiguousarray(data), strides=(1,))
+    equal = np.concatenate([strings[ranked[p]] == strings[ranked[p + 1]] for p in np.array_split(pair, len(pair) // 20_000 + 1)])
     found = [ranked[pair], ranked[pair + 1]]
     if not equal.all():
         spoilt = np.isin(group, group[pair[~equal]])
@@ -245,8 +248,7 @@ def _repeated_ranges(parts: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
     chosen = np.flatnonzero(single[run])
     if chosen.size:
         grams = window_hashes(data, NAME)
-        owner = np.minimum(np.searchsorted(starts, np.arange(len(grams)), "right") - 1, len(body) - 1)
-        named = np.where(grams.view(np.int64) == names[owner], np.arange(len(grams)), len(data))
+        named = np.where(grams.view(np.int64) == np.repeat(names, np.diff(starts))[:len(grams)], np.arange(len(grams)), len(data))
         ahead = np.minimum.accumulate(named[::-1])[::-1][at[chosen]] - at[chosen]
         flagged[chosen] |= repeated_suffixes(data, at[chosen], name[run[chosen]] * size + ahead, size)
     at, run = at[flagged], run[flagged]
@@ -270,7 +272,7 @@ def _hash_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
                 ["digest", "from", "h1", "h2"])
 
 
-def repeated_ranges(df: DataFrame, text: str = "text", size: int = SIZE, most: int = 20_000) -> DataFrame:
+def repeated_ranges(df: DataFrame, text: str = "text", size: int = SIZE, most: int = 1000) -> DataFrame:
     """Repeated byte ranges of each distinct text: digest (MD5, binary), copies, ranges.
 
     ``ranges`` is an unsorted list of (from, to), overlapping where the windows do. A text that
@@ -298,10 +300,17 @@ def repeated_ranges(df: DataFrame, text: str = "text", size: int = SIZE, most: i
     found = (cut("few").repartition("name").sortWithinPartitions("name")
              .mapInArrow(lambda b: _compare_runs(b, size), "digest binary, from int, to int"))
     if listed.where(F.size("many") > 0).limit(1).count():
-        windows = materialise(cut("many").mapInArrow(
+        crowd = materialise(cut("many").withColumn("kind", F.unhex(F.md5("body"))), "crowd")
+        place = F.struct("digest", "first")
+        kinds = materialise(crowd.groupBy("kind").agg(F.count("*").alias("n"), F.min(place).alias("one")), "kinds")
+        copies = crowd.join(kinds.where("n > 1").select("kind"), "kind").select(
+            "digest", F.col("first").alias("from"), (F.col("first") + F.length("body")).alias("to"))
+        one_each = crowd.join(kinds, "kind").where(place == F.col("one")).select("name", "digest", "first", "body")
+        windows = materialise(one_each.mapInArrow(
             lambda b: _hash_runs(b, size), "digest binary, from int, h1 bigint, h2 bigint"), "windows")
-        twice = windows.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n > 1")
-        found = found.unionByName(windows.join(twice, ["h1", "h2"]).select("digest", "from", (F.col("from") + size).alias("to")))
+        twice = windows.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n > 1").select("h1", "h2")
+        found = found.unionByName(copies).unionByName(
+            windows.join(twice, ["h1", "h2"]).select("digest", "from", (F.col("from") + size).alias("to")))
     ranges = found.groupBy("digest").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
     return distinct.select("digest", "copies").join(ranges, "digest", "left").where("copies > 1 or ranges is not null")
 
