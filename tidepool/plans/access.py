@@ -22,7 +22,8 @@ from tidepool.streaming.runner import run_available
 from tidepool.streaming.sql import register_stream
 
 HOT_DOMAIN = "portal.example"
-EXACT = "decimal(38,10)"
+EXACT = "decimal(28,10)"
+INGESTED = "seq bigint, time bigint, domain string, traffic bigint, line string"
 TYPED_ACCESS = StructType().add("seq", LongType()).add("time", LongType()).add("domain", StringType()).add(
     "traffic", LongType())
 
@@ -61,12 +62,12 @@ def access_log_ingest(spark, folder, out_dir: str | None = None):
                            F.when(ok, F.lit("typed")).otherwise(F.lit("quarantine")).alias("part"))
     path = os.path.join(out_dir, "ingest")
     staged.write.mode("overwrite").partitionBy("part").parquet(path)
-    return spark.read.parquet(os.path.join(path, "part=typed")).select("seq", "time", "domain", "traffic")
+    return files.read_part(spark, path, "typed", INGESTED).select("seq", "time", "domain", "traffic")
 
 
 def quarantine(spark: SparkSession, ingest_dir: str) -> DataFrame:
     """The lines ``access_log_ingest`` set aside, as ``(seq, line)``."""
-    return spark.read.parquet(os.path.join(ingest_dir, "ingest", "part=quarantine")).select("seq", "line")
+    return files.read_part(spark, os.path.join(ingest_dir, "ingest"), "quarantine", INGESTED).select("seq", "line")
 
 
 def group_sum(spark, folder):
@@ -121,12 +122,15 @@ def traffic_history_to_jdbc(spark, folder, out_dir: str | None = None):
     return files.read_batches(spark, paths.history, "seq bigint, name string, age bigint")
 
 
-def jdbc_append_sink(spark, folder, out_dir: str | None = None):
-    """Append ``(seq, name, age)`` rows in batches; delivering a batch twice appends it once."""
+def jdbc_append_sink(spark, folder, out_dir: str | None = None, batch_id: int = 0):
+    """Append ``(seq, name, age)`` rows as batch ``batch_id``; delivering a batch twice appends it once.
+
+    Different rows for the same ``out_dir`` need a batch id of their own.
+    """
     out_dir = out_dir or new_work_dir(spark, "jdbc_append_sink")
     rows = records(spark, folder).select("seq", F.col("domain").alias("name"), F.col("traffic").alias("age"))
     table = os.path.join(out_dir, "table")
-    files.write_batch(rows, table, 0)  # a replay of the same batch id replaces, never duplicates
+    files.write_batch(rows, table, batch_id)  # a replay of the same batch id replaces, never duplicates
     return files.read_batches(spark, table, "seq bigint, name string, age bigint")
 
 
@@ -210,16 +214,16 @@ def csv_scan(spark, folder, out_dir: str | None = None):
     path = os.path.join(out_dir, "scan")
     staged.write.mode("overwrite").partitionBy("part").parquet(path)
     schema = "seq bigint, timestamp bigint, domain string, traffic double, line string"
-    part = os.path.join(path, "part=ok")
-    if path.startswith("/") and not os.path.isdir(part):
-        return spark.createDataFrame([], "seq bigint, timestamp bigint, domain string, traffic double")
-    return spark.read.schema(schema).parquet(part).select("seq", "timestamp", "domain", "traffic")
+    return files.read_part(spark, path, "ok", schema).select("seq", "timestamp", "domain", "traffic")
 
 
 def traffic_totals(csv_rows: DataFrame) -> DataFrame:
-    """Traffic per domain. The sum is exact (decimal) and rounded to double once, so it does not
-    depend on how rows are split into partitions or batches."""
-    return csv_rows.groupBy("domain").agg(F.sum("traffic_exact").cast("double").alias("traffics"))
+    """Traffic per domain. Values that a decimal holds are summed exactly and rounded to double once,
+    so their sum does not depend on how rows are split into partitions or batches. Values too large or
+    too fine for it are summed as doubles and added."""
+    exact = F.coalesce(F.col("traffic_exact").cast("double") == F.col("traffic"), F.lit(False))
+    held, rest = F.sum(F.when(exact, F.col("traffic_exact"))).cast("double"), F.sum(F.when(~exact, F.col("traffic")))
+    return csv_rows.groupBy("domain").agg(F.coalesce(held + rest, held, rest).alias("traffics"))
 
 
 def traffic_report(spark, folder, out_dir: str | None = None):

@@ -51,10 +51,7 @@ def message_json_source(spark, folder, out_dir: str | None = None):
     path = os.path.join(out_dir, "decoded")
     staged.write.mode("overwrite").partitionBy("part").parquet(path)
     schema = "partition int, offset bigint, id bigint, name string, value string"
-    part = os.path.join(path, "part=accepted")
-    if path.startswith("/") and not os.path.isdir(part):
-        return spark.createDataFrame([], "partition int, offset bigint, id bigint, name string")
-    return spark.read.schema(schema).parquet(part).select("partition", "offset", "id", "name")
+    return files.read_part(spark, path, "accepted", schema).select("partition", "offset", "id", "name")
 
 
 def _person_sink_step(out_dir: str):

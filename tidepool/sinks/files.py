@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -25,6 +26,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.csv(path, schema=schema, header=False)
 
 
+def read_part(spark: SparkSession, path: str, part: str, schema: str) -> DataFrame:
+    """Rows of one ``part`` of a table partitioned by that column; empty if no row went there."""
+    return spark.read.schema(f"{schema}, part string").parquet(path).where(F.col("part") == part)
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     """The folder of one micro-batch under ``root``."""
     return os.path.join(root, f"batch_id={batch_id}")

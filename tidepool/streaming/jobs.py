@@ -211,8 +211,8 @@ def event_time_stream(ticks: DataFrame, root: str, size_ms: int = 5000, delay_ms
     """Tag every valid reading on time or late by the batch rule, across micro-batches.
 
     The highest event time of earlier batches seeds each batch's watermark. On-time and late rows
-    both land in ``tagged``; late rows also go to the ``late`` side table and unparsable lines to
-    ``rejected``.
+    both land in ``tagged``; late rows also go to the ``late`` side table. Unparsable lines and those
+    whose time is too far off for a window go to ``rejected``.
     """
     paths = StreamPaths(root)
     high = BatchCarry(paths.high, "high bigint")
@@ -228,11 +228,14 @@ def event_time_stream(ticks: DataFrame, root: str, size_ms: int = 5000, delay_ms
                                                exclusive=True, width=width)
             if seed is not None:
                 marked = marked.withColumn("_high", F.greatest("_high", F.lit(seed)))
-            marked = marked.withColumn("watermark", F.col("_high") - F.lit(delay_ms)).drop("_high")
+            marked = marked.withColumn("watermark", F.try_subtract(F.col("_high"), F.lit(delay_ms))).drop("_high")
             tagged = event_time.tag_late(marked, size_ms=size_ms).persist()
             files.write_batch(tagged, paths.tagged, batch_id)
             files.write_batch(tagged.where("is_late").select("seq", "word", "n"), paths.late, batch_id)
-            files.write_batch(parse.invalid_rows(parsed, "seq", "line"), paths.rejected, batch_id)
+            start, end = event_time.window_bounds("ts_ms", size_ms)
+            placed = parsed.withColumn("window_start_ms", start).withColumn("window_end_ms", end)
+            files.write_batch(placed.where(~F.col(parse.VALID) | ~event_time.has_window()).select("seq", "line"),
+                              paths.rejected, batch_id)
             top = tagged.agg(F.max("ts_ms").alias("m")).first()["m"]
             newest = max([v for v in (seed, top) if v is not None], default=None)
             high.write(spark.createDataFrame([(newest,)], "high bigint"), batch_id)

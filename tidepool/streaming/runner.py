@@ -6,9 +6,9 @@ windows). Those jobs run inside ``foreachBatch``: each micro-batch is an ordinar
 the batch operators apply unchanged, seeded by the state the previous batch left.
 
 ``BatchCarry`` keeps that state as one table version per batch id (``batch_id=N`` holds the state
-after batch N, complete once its ``_SUCCESS`` marker exists). A replayed batch reads the version
-before it and overwrites its own, so replays change nothing and a resumed query continues from
-the last committed batch.
+after batch N, complete once its marker file exists, which is written last). A replayed batch reads
+the version before it and overwrites its own, so replays change nothing and a resumed query continues
+from the last committed batch. Of the versions that a run writes, it keeps the last two.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+COMMITTED = "_COMMITTED"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -35,7 +37,7 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
     ids = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED)):
             ids.append(int(name[len("batch_id="):]))
     return sorted(ids)
 
@@ -46,6 +48,7 @@ class BatchCarry:
     def __init__(self, root: str, schema: str):
         self.root = root
         self.schema = schema
+        self.written: list[int] = []
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """State left by the latest committed batch before ``batch_id`` (None at the start)."""
@@ -61,12 +64,18 @@ class BatchCarry:
         return spark.read.schema(self.schema).parquet(os.path.join(self.root, f"batch_id={ids[-1]}"))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.root, f"batch_id={batch_id}"))
+        folder = os.path.join(self.root, f"batch_id={batch_id}")
+        df.write.mode("overwrite").parquet(folder)
+        marker, fs = _fs(df.sparkSession, os.path.join(folder, COMMITTED))
+        fs.create(marker, True).close()
+        self.written = [i for i in self.written if i != batch_id] + [batch_id]
+        while len(self.written) > 2:
+            old, fs = _fs(df.sparkSession, os.path.join(self.root, f"batch_id={self.written.pop(0)}"))
+            fs.delete(old, True)
 
 
 def run_available(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None] | None = None,
-                  sink_path: str | None = None, output_mode: str = "append", fmt: str = "parquet",
-                  timeout_s: float | None = None) -> StreamingQuery:
+                  sink_path: str | None = None, output_mode: str = "append", fmt: str = "parquet") -> StreamingQuery:
     """Process everything available now, then stop; resumable from ``checkpoint``.
 
     Either ``process`` runs per micro-batch (``foreachBatch``) or rows go to a file sink at
@@ -78,7 +87,7 @@ def run_available(stream: DataFrame, checkpoint: str, process: Callable[[DataFra
     else:
         writer = writer.format(fmt).option("path", sink_path).outputMode(output_mode)
     query = writer.start()
-    query.awaitTermination(timeout_s)
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
     return query
