@@ -5,10 +5,11 @@ more often the document repeats it. Improved consistent weighted sampling draws
 samples that two documents share with a probability equal to their weighted Jaccard similarity;
 bands of four samples name the candidates. Candidates are then compared by all their shingles.
 
-Copies of a text are compared once, under the smallest id. Within a band, every document is first
-compared with the smallest one. Documents that this leaves in different groups are then compared
-with each other, so no candidate pair between groups goes unchecked, while a large group of
-copies costs one comparison per member.
+Copies of a text are compared once, under the smallest id. The documents of a band name are compared
+with up to about 256 of them, and similar ones join one group, which settles every smaller band name.
+In larger ones, each document outside the largest group is then compared with all others, block by
+block. So no candidate pair between groups goes unchecked, while a large group of copies costs a
+bounded number of comparisons per member.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ COMMON = 0.002           # share of documents below which a shingle has full wei
 DRAWS = 1 << 16
 LEVELS = 64              # weights are powers of 2 ** 0.25
 SLICE_BYTES = 2 << 20
+SEEKERS = 256            # documents that all others of a band name are compared with at first
+BLOCK = 1024             # documents on each side of a block of comparisons
+FOLDED = 8192            # columns that shingles are folded into to rule pairs out
+WEIGHTS = np.exp2(np.arange(LEVELS) / 4)
 _WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
 
@@ -139,42 +144,106 @@ def band_names(owner: np.ndarray, shingle: np.ndarray, level: np.ndarray, texts:
 def document_frequencies(texts: DataFrame) -> np.ndarray:
     """Documents per counter, over all rows of ``texts`` (one binary column).
 
-    Each task sums into one array of fixed size, and the arrays are summed in 16 parts, so what is
-    shuffled and collected does not depend on the vocabulary.
+    Each task sums into one array of fixed size and sends the counters it used. They are summed in 16
+    parts, so what is shuffled and collected does not depend on the vocabulary.
     """
     parts = 16
 
+    def packed(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+        used = [np.flatnonzero(t) for t in totals.values()]
+        return pa.RecordBatch.from_arrays([
+            pa.array(list(totals), pa.int32()), pa.array([u.astype("<u4").tobytes() for u in used], pa.binary()),
+            pa.array([t[u].tobytes() for t, u in zip(totals.values(), used)], pa.binary())], ["part", "cells", "counts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for batch in batches:
             for _, part in slices(batch.column(0)):
                 total += np.bincount((shingles(part)[1] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        pieces = total.reshape(parts, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array([p.tobytes() for p in pieces])], ["part", "counts"])
+        yield packed(dict(enumerate(total.reshape(parts, -1))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                totals[part] = totals.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["part", "counts"])
+            for part, cells, counts in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+                total = totals.setdefault(part, np.zeros(CELLS // parts, np.int64))
+                total[np.frombuffer(cells.as_buffer(), "<u4")] += np.frombuffer(counts.as_buffer(), np.int64)
+        yield packed(totals)
 
-    kind = "part int, counts binary"
+    kind = "part int, cells binary, counts binary"
     rows = texts.mapInArrow(count, kind).repartition(parts, "part").mapInArrow(add, kind).collect()
     out = np.zeros((parts, CELLS // parts), np.int64)
     for row in rows:
-        out[row["part"]] += np.frombuffer(row["counts"], np.int64)
+        out[row["part"], np.frombuffer(row["cells"], "<u4")] += np.frombuffer(row["counts"], np.int64)
     return out.ravel()
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two documents given as (sorted shingles, levels)."""
-    x, y = np.exp2(a[1] / 4), np.exp2(b[1] / 4)
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(x[i], y[j]).sum()
+    if len(a[0]) > len(b[0]):
+        a, b = b, a
+    x, y = WEIGHTS[a[1]], WEIGHTS[b[1]]
+    at = np.minimum(np.searchsorted(b[0], a[0]), len(b[0]) - 1)
+    shared = (np.minimum(x, y[at]) * (b[0][at] == a[0])).sum()
     return float(shared / (x.sum() + y.sum() - shared))
 
 
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that follow each other with equal first two columns."""
+    held, last = [], None
+    for batch in batches:
+        x, y = (batch.column(i).to_numpy() for i in (0, 1))
+        cut = np.flatnonzero(np.r_[True, (x[1:] != x[:-1]) | (y[1:] != y[:-1]), True]) if len(x) else []
+        for start, end in zip(cut, cut[1:]):
+            if held and last != (x[start], y[start]):
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = x[start], y[start]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def similar_groups(rows: pa.Table, threshold: float) -> list[tuple[int, int]]:
+    """Pairs of groups that hold similar documents, enough of them to connect all such groups.
+
+    Rows that seek are compared with rows that are sought. With many rows, a matrix product first rules
+    pairs out: the product of the roots of two weights is at least the smaller one, and folding the
+    shingles into fewer columns can only add to it.
+    """
+    group, seeks, sought = (rows[c].to_numpy() for c in ("group", "seeks", "sought"))
+    if (group == group[0]).all():
+        return []
+    sets = []
+    for ids, levels in zip(rows["shingles"], rows["levels"]):
+        ids = np.frombuffer(ids.as_buffer(), "<u4")
+        fresh = np.r_[True, ids[1:] != ids[:-1]]
+        sets.append((ids[fresh], np.frombuffer(levels.as_buffer(), np.uint8)[fresh]))
+    left, right = np.flatnonzero(seeks), np.flatnonzero(sought)
+    maybe = group[left][:, None] != group[right]
+    if maybe.size > 64:
+        size = np.array([WEIGHTS[w].sum() for _, w in sets])
+        folded = np.zeros((len(sets), FOLDED), np.float32)
+        for line, (ids, w) in zip(folded, sets):
+            line += np.bincount(ids % FOLDED, np.exp2(w / 8), FOLDED)
+        maybe &= folded[left] @ folded[right].T >= threshold / (1 + threshold) * (size[left][:, None] + size[right]) * 0.9999
+    joined: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while x in joined:
+            x = joined[x]
+        return x
+
+    pairs = []
+    for i, j in zip(*(x.tolist() for x in np.nonzero(maybe))):
+        i, j = int(left[i]), int(right[j])
+        a, b = root(int(group[i])), root(int(group[j]))
+        if a != b and similarity(sets[i], sets[j]) >= threshold:
+            joined[max(a, b)] = min(a, b)
+            pairs.append((int(group[i]), int(group[j])))
+    return pairs
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """Group of each row: key, component (smallest key of the group) and kept (the row is that one).
 
@@ -210,39 +279,48 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
     worded = rows.where("bands[0] <> 0")
     texts = worded.groupBy("digest").agg(F.min("id").alias("first"), F.first("bands").alias("bands"))
     members = materialise(texts.select("first", F.explode("bands").alias("band")), "bands")
-    hubs = members.groupBy("band").agg(F.min("first").alias("hub"), F.count("*").alias("n")).where("n > 1").select("band", "hub")
-    shared = materialise(members.join(hubs, "band"), "candidates")
-    wanted = shared.select(F.col("first").alias("id")).distinct()
+    several = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    label = materialise(members.join(several, "band").select("band", "first", F.col("first").alias("group")), "candidates")
+    wanted = label.select(F.col("first").alias("id")).distinct()
     sets = materialise(source.join(wanted, "id").dropDuplicates(["id"]).mapInArrow(collect, "id bigint, shingles binary, levels binary"), "sets")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            def unpack(s, w):
-                ids = np.frombuffer(s.as_buffer(), "<u4")
-                fresh = np.r_[True, ids[1:] != ids[:-1]]
-                return ids[fresh], np.frombuffer(w.as_buffer(), np.uint8)[fresh]
-            for batch in batches:
-                good = [similarity(unpack(*x[:2]), unpack(*x[2:])) >= threshold for x in zip(*batch.columns[2:])]
-                yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-        left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("s1"), F.col("levels").alias("w1"))
-        right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("s2"), F.col("levels").alias("w2"))
-        return materialise(pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "s1", "w1", "s2", "w2")
-                           .mapInArrow(compare, "a bigint, b bigint"), "links")
-
-    links = verified(shared.where("first <> hub").select(F.col("first").alias("a"), F.col("hub").alias("b")))
-    groups = connected_components(links)
-    label = materialise(shared.join(groups, shared["first"] == groups["node"], "left").select(
-        "band", "first", "hub", F.coalesce("component", "first").alias("group")), "groups")
-    main = label.where("first = hub").select("band", F.col("group").alias("main"))
-    placed = label.join(main, "band")
-    stray = placed.where("group <> main").select("band", F.col("first").alias("a"), F.col("group").alias("g"))
-    others = placed.where("first <> hub").select("band", F.col("first").alias("b"), "group", "main")
-    rest = stray.join(others, "band").where("g <> group and (group = main or a > b)").select("a", "b")
-    links = links.union(verified(rest))
-    groups = connected_components(links)
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs(batches):
+            pairs = similar_groups(run, threshold)
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*pairs)], ["a", "b"])
+
+    def merged(rows: DataFrame) -> DataFrame:
+        """``label`` after joining the groups of all similar pairs of a seeker and a document of its band.
+
+        ``rows`` has the columns of ``label``, n (documents of the band), seekers (how many of them seek)
+        and seeks. Seekers and documents are dealt into blocks, and each two blocks meet in one cell.
+        """
+        block = F.xxhash64("first")
+        dealt = rows.join(sets, rows["first"] == sets["id"]).withColumns({
+            "across": F.ceil(F.col("n") / BLOCK), "down": F.ceil(F.col("seekers") / BLOCK)}).withColumns({
+                "column": F.pmod(block, "across"), "row": F.when(F.col("seeks"), F.pmod(block, "down"))})
+        cells = F.expr("""array_union(transform(sequence(0, down - 1), r -> r * across + column),
+            if(seeks, transform(sequence(0, across - 1), c -> row * across + c), array()))""")
+        sent = dealt.withColumn("cell", F.explode(cells)).select(
+            "band", "cell", "first", "group", F.expr("seeks and cell div across = row").alias("seeks"),
+            F.expr("cell % across = column").alias("sought"), "shingles", "levels")
+        links = sent.repartition("band", "cell").sortWithinPartitions("band", "cell").mapInArrow(meet, "a bigint, b bigint")
+        groups = connected_components(links)
+        return materialise(label.join(groups, label["group"] == groups["node"], "left").select(
+            "band", "first", F.coalesce("component", "group").alias("group")), "groups")
+
+    sizes = label.groupBy("band").agg(F.count("*").alias("n"))
+    label = merged(label.join(sizes, "band").withColumns({
+        "seekers": F.least("n", F.lit(SEEKERS)), "seeks": F.pmod(F.xxhash64("first", "band"), F.ceil(F.col("n") / SEEKERS)) == 0}))
+    mains = label.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main")).where(f"n > {SEEKERS} and n > main.n")
+    if not mains.isEmpty():
+        label = merged(label.join(mains, "band").select(
+            "band", "first", "group", "n", F.expr("n - main.n").alias("seekers"), F.expr("group <> main.group").alias("seeks")))
+    groups = label.groupBy("first").agg(F.min("group").alias("group"))
     named = worded.join(texts.select("digest", "first"), "digest").select("id", "first")
-    grouped = named.join(groups, named["first"] == groups["node"], "left").select("id", F.coalesce("component", "first").alias("component"))
+    grouped = named.join(groups, "first", "left").select("id", F.coalesce("group", "first").alias("component"))
     alone = rows.where("bands[0] = 0").select("id", F.col("id").alias("component"))
     return grouped.union(alone).groupBy("id").agg(F.min("component").alias("component")).select(
         F.col("id").alias(key), "component", (F.col("id") == F.col("component")).alias("kept"))
