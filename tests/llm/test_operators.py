@@ -94,6 +94,35 @@ def test_near_duplicates_groups(spark):
     assert found == {0: 0, 1: 0, 2: 2, 3: 0, 4: 4, 5: 5, 6: 6, 7: 7, 8: 7}
 
 
+def test_near_copies_in_large_buckets_equal_brute_force(spark, monkeypatch):
+    """Two made-up texts and many edited copies, compared in blocks far smaller than their buckets."""
+    rng = np.random.default_rng(5)
+    bodies = []
+    for base in (rng.integers(0, 500, 90), rng.integers(0, 500, 90)):
+        for _ in range(40):
+            copy = base.copy()
+            copy[rng.integers(0, 90, rng.integers(0, 5))] = rng.integers(500, 900)
+            bodies.append(" ".join(f"w{x}" for x in copy))
+    texts = [body.encode() for body in bodies]
+    owner, shingle, times = near_duplicates.shingles(texts)
+    counts = np.bincount((shingle % np.uint64(near_duplicates.CELLS)).astype(int), minlength=near_duplicates.CELLS)
+    level = near_duplicates.ShingleWeights(counts, len(texts)).levels(shingle, times)
+    bands = near_duplicates.band_names(owner, shingle, level, len(texts), near_duplicates.sampling_tables())
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            a, b = ((shingle[owner == k], level[owner == k]) for k in (i, j))
+            if (bands[i] == bands[j]).any() and near_duplicates.similarity(a, b) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    monkeypatch.setattr(near_duplicates, "SEEKERS", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["component"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert len(set(group)) > 2
+    assert found == dict(enumerate(group))
+
+
 def test_fixed_formats_equal_plain_patterns(spark):
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
