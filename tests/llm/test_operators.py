@@ -39,6 +39,12 @@ def test_encoding_equals_the_tokenizer():
     assert [x.decode() for x in bpe.decode(ids, ends)] == [known.decode(e, skip_special_tokens=False) for e in expected]
 
 
+def test_very_long_words_use_every_merge():
+    word = "".join(random.Random(10).choices("etaoinshrdlucmfw", k=40_000))
+    expected = Tokenizer.from_file(vocabulary_path()).encode(word, add_special_tokens=False).ids
+    assert byte_bpe(vocabulary_path()).encode(pa.array([word]))[0].tolist() == expected
+
+
 def test_round_trip_and_column(spark):
     df = table(spark, ODD)
     bpe = byte_bpe(vocabulary_path())

@@ -207,7 +207,7 @@ class ByteBpe:
     def _merge_long(self, word: np.ndarray) -> np.ndarray:
         """The same tree for one very long word, in plain lists: no arrays to set up per merge."""
         symbols = self.byte_id[word].tolist()
-        size, none = len(symbols), int(NONE)
+        size, none = len(symbols), 1 << 62  # above rank * width + place for any length
         width = 1 << (size - 1).bit_length()
         ranks = dict(zip(self.pairs.keys[self.pairs.ranks >= 0].tolist(),
                          self.pairs.ranks[self.pairs.ranks >= 0].tolist()))
