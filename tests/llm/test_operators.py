@@ -100,6 +100,17 @@ def test_near_duplicates_groups(spark):
     assert found == {0: 0, 1: 0, 2: 2, 3: 0, 4: 4, 5: 5, 6: 6, 7: 7, 8: 7}
 
 
+def test_near_copies_of_a_text_that_a_third_of_all_rows_share(spark):
+    """Only the first two made-up rows are alike enough: their own endings are short."""
+    def words(name, count):
+        return [f"{name}x{i}" for i in range(count)]
+
+    rows = [" ".join(words("all", 150) + words(f"own{i}", 15 if i < 2 else 60)) for i in range(200)]
+    rows += [" ".join(words(f"other{i}", 20)) for i in range(400)]
+    found = {r["doc_id"]: r["component"] for r in near_duplicates.near_duplicates(table(spark, rows)).collect()}
+    assert found == {i: 0 if i == 1 else i for i in range(600)}
+
+
 def test_near_copies_in_large_buckets_equal_brute_force(spark, monkeypatch):
     """Two made-up texts and many edited copies, compared in blocks far smaller than their buckets."""
     rng = np.random.default_rng(5)

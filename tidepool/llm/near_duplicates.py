@@ -3,7 +3,9 @@
 A shingle is five consecutive words. It weighs more the rarer it is among all documents and the
 more often the document repeats it. Improved consistent weighted sampling draws from each document
 samples that two documents share with a probability equal to their weighted Jaccard similarity;
-bands of four samples name the candidates. Candidates are then compared by all their shingles.
+bands of four samples name the candidates. Candidates are then compared by all their shingles. The
+weighted or the plain similarity has to reach the threshold: where very many documents share a text,
+its shingles weigh so little that the weighted one alone would refuse near copies.
 
 Copies of a text are compared once, under the smallest id. The documents of a band name are compared
 with up to about 256 of them, and similar ones join one group, which settles every smaller band name.
@@ -179,13 +181,14 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two documents given as (sorted shingles, levels)."""
+    """Weighted or plain Jaccard similarity, the larger one, of two documents given as (sorted shingles, levels)."""
     if len(a[0]) > len(b[0]):
         a, b = b, a
     x, y = WEIGHTS[a[1]], WEIGHTS[b[1]]
     at = np.minimum(np.searchsorted(b[0], a[0]), len(b[0]) - 1)
-    shared = (np.minimum(x, y[at]) * (b[0][at] == a[0])).sum()
-    return float(shared / (x.sum() + y.sum() - shared))
+    same = b[0][at] == a[0]
+    shared, count = (np.minimum(x, y[at]) * same).sum(), same.sum()
+    return float(max(shared / (x.sum() + y.sum() - shared), count / (len(x) + len(y) - count)))
 
 
 def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -207,9 +210,9 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def similar_groups(rows: pa.Table, threshold: float) -> list[tuple[int, int]]:
     """Pairs of groups that hold similar documents, enough of them to connect all such groups.
 
-    Rows that seek are compared with rows that are sought. With many rows, a matrix product first rules
-    pairs out: the product of the roots of two weights is at least the smaller one, and folding the
-    shingles into fewer columns can only add to it.
+    Rows that seek are compared with rows that are sought. With many rows, matrix products first rule
+    pairs out, one for each similarity: the product of the roots of two weights is at least the smaller
+    one, and folding the shingles into fewer columns can only add to it.
     """
     group, seeks, sought = (rows[c].to_numpy() for c in ("group", "seeks", "sought"))
     if (group == group[0]).all():
@@ -222,11 +225,14 @@ def similar_groups(rows: pa.Table, threshold: float) -> list[tuple[int, int]]:
     left, right = np.flatnonzero(seeks), np.flatnonzero(sought)
     maybe = group[left][:, None] != group[right]
     if maybe.size > 64:
-        size = np.array([WEIGHTS[w].sum() for _, w in sets])
-        folded = np.zeros((len(sets), FOLDED), np.float32)
-        for line, (ids, w) in zip(folded, sets):
-            line += np.bincount(ids % FOLDED, np.exp2(w / 8), FOLDED)
-        maybe &= folded[left] @ folded[right].T >= threshold / (1 + threshold) * (size[left][:, None] + size[right]) * 0.9999
+        close = np.zeros_like(maybe)
+        for weights in (WEIGHTS, np.ones(LEVELS)):
+            size, roots = np.array([weights[w].sum() for _, w in sets]), np.sqrt(weights)
+            folded = np.zeros((len(sets), FOLDED), np.float32)
+            for line, (ids, w) in zip(folded, sets):
+                line += np.bincount(ids % FOLDED, roots[w], FOLDED)
+            close |= folded[left] @ folded[right].T >= threshold / (1 + threshold) * (size[left][:, None] + size[right]) * 0.9999
+        maybe &= close
     joined: dict[int, int] = {}
 
     def root(x: int) -> int:
