@@ -179,6 +179,14 @@ def test_counts_and_verdict(spark):
     assert found[len(rows) - 3]["kept"] and found[len(rows) - 2]["clean_text"] == prose and not found[len(rows) - 1]["kept"]
 
 
+def test_punctuation_of_sentences_is_no_noise(spark):
+    good = ["Die in auf der Bank. Und er. Zu.", '"Oh, no," she said. "It\'s he!" (Or so.)', "Yes. No. Well, go on... Now?"]
+    noise = ["BUY!! THIS!! NOW!! TODAY!!", "home | about this | Mit.", "some### words*** with&&& marks", ". , . , ; : ! ? . , . , ."]
+    prose = " ".join(f"word{i} and" for i in range(80))
+    row = quality_rules.judge(table(spark, ["\n".join([prose, *good, *noise])])).first()["judged"]
+    assert row["clean_text"].split("\n") == [prose, *good]
+
+
 def test_hilbert_curve_is_continuous():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     index = sharding.hilbert_index(grid, 3)

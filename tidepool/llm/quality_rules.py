@@ -23,6 +23,10 @@ from tidepool.sources.tables import read_table
 BLANK = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 MARKS = r"\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E"  # printable ASCII but letters, digits and the space
+# Punctuation as sentences have it: single marks at the end of a word, quotes and brackets around words,
+# and apostrophes, hyphens, points and @ inside them. Repeated marks such as !! are none.
+PUNCTUATION = (rf"(?<=[^{MARKS}{BLANK}])[\x22')]{{0,2}}(?:\.{{3}}|[.,;:!?])?[\x22')]{{0,2}}(?![^{BLANK}])"
+               rf"|(?<![^{BLANK}])[\x22'(]{{1,2}}(?=[^{MARKS}{BLANK}])|(?<=[^{MARKS}{BLANK}])['.@-](?=[^{MARKS}{BLANK}])")
 # Stock phrases of page furniture; a line that contains one is not prose.
 BOILERPLATE = ("enable javascript", "javascript is disabled", "use cookies", "cookie policy", "accept all cookies",
                "lorem ipsum", "click here to", "share on facebook", "sign up for our newsletter", "skip to content",
@@ -75,11 +79,13 @@ def repeated_window_words(words: Column) -> Column:
 def line_fails(line: Column, marks: Column, stutters: Column, stocked: Column) -> Column:
     """True for symbol noise, navigation bars, stuttering and stock phrases.
 
-    ``marks`` is the number of marks in the line. ``stutters`` and ``stocked`` say whether the
+    ``marks`` is the number of marks in the line. Punctuation of sentences counts as noise only up to the
+    number of other marks, so short sentences and dialogue pass. ``stutters`` and ``stocked`` say whether the
     document can have a line of that kind at all.
     """
     size = F.length(line)
-    noisy = (size >= MIN_JUDGED) & (marks > size * MAX_MARKS)
+    odd = F.length(F.regexp_replace(line, f"[^{MARKS}]+|{PUNCTUATION}", ""))
+    noisy = (size >= MIN_JUDGED) & (marks > size * MAX_MARKS) & bind(odd, lambda n: n + F.least(n, marks - n) > size * MAX_MARKS)
     bars = reduce(or_, [F.contains(line, F.lit(bar)) for bar in BARS])
     navigation = bars & line.rlike(f"[{BARS}][^{BARS}]{{1,30}}[{BARS}][^{BARS}]{{1,30}}[{BARS}]")
     stutter = stutters & line.rlike(r"(?:^|\s)(\S{1,40}+)(?:\s+\1(?=\s|$)){3}")
