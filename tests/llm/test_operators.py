@@ -164,6 +164,14 @@ def test_redaction_keeps_columns_and_clean_text(spark):
     assert rows[1]["text"] == "mail <email>, card <card>." and rows[1]["spans"] == "x" and rows[2]["text"] == "plain words"
 
 
+def test_long_credentials_and_addresses_are_redacted_whole(spark):
+    """The key and the names are made up for the test."""
+    key, name = "".join(random.Random(11).choices("0123456789abcdef", k=700)), "long.name" * 6
+    rows = [f"use api_key: {key} here", f"write to {name} [at] example [dot] com now", "a" * 200_000 + " [at] b", "token=" * 30_000]
+    found = {r["doc_id"]: r["text"] for r in private_data.redacted(table(spark, rows)).collect()}
+    assert found[0] == "use <secret> here" and found[1] == "write to <email> now"
+
+
 def test_counts_and_verdict(spark):
     prose = " ".join(f"word{i} and" for i in range(40)) + "."
     rows = ODD + texts(7, 60, 300, "ab \n#|\t") + [prose, prose + "\nHome | News | About | Contact", "spam " * 100]

@@ -31,9 +31,9 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 GENERATORS = {
-    "email": r"(?<![A-Za-z0-9.])[A-Za-z0-9.]{2,40}+(?:\x20?(?:@|\[at\]|\(at\))\x20?[A-Za-z0-9-]{2,40}+"
-             r"(?:\x20?(?:\.|\[dot\])\x20?[a-z]{2,10}+)?|\x20at\x20[A-Za-z0-9-]{2,40}+\x20dot\x20[a-z]{2,10}+)",
-    "secret": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|(?i:password|passwd|token|secret|api[_-]?key|key)\x20?[=:]\x20?[\x22']?[A-Za-z0-9+/_-]{6,200}+[\x22']?)",
+    "email": r"(?<![A-Za-z0-9.])[A-Za-z0-9.]{2,}+(?:\x20?(?:@|\[at\]|\(at\))\x20?[A-Za-z0-9-]{2,}+"
+             r"(?:\x20?(?:\.|\[dot\])\x20?[a-z]{2,}+)?|\x20at\x20[A-Za-z0-9-]{2,}+\x20dot\x20[a-z]{2,}+)",
+    "secret": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|(?i:password|passwd|token|secret|api[_-]?key|key)\x20?[=:]\x20?[\x22']?[A-Za-z0-9+/_-]{6,}+[\x22']?)",
     "number": r"(?<![0-9A-Za-z.])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,18}+(?![0-9A-Za-z])",
 }
 CUES = (r"tel|phone|call|fax|mobile|\+", "card|visa|pay|credit", "mail|contact|write|reach", "password|token|secret|key|login",
