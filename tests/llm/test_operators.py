@@ -100,6 +100,12 @@ def test_near_duplicates_groups(spark):
     assert found == {0: 0, 1: 0, 2: 2, 3: 0, 4: 4, 5: 5, 6: 6, 7: 7, 8: 7}
 
 
+def test_rows_without_an_id_stay(spark):
+    docs = spark.createDataFrame([(1, "one two"), (2, "one two"), (None, "one two"), (None, "three")], TEXT)
+    found = [tuple(r) for r in near_duplicates.one_of_each_group(docs).collect()]
+    assert sorted(found, key=str) == [(1, "one two"), (None, "one two"), (None, "three")]
+
+
 def test_near_copies_of_a_text_that_a_third_of_all_rows_share(spark):
     """Only the first two made-up rows are alike enough: their own endings are short."""
     def words(name, count):

@@ -338,6 +338,9 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without near-duplicates: the smallest id of each group stays, with all its columns."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    """``docs`` without near-duplicates: the smallest id of each group stays, with all its columns.
+
+    Rows without an id belong to no group and all stay.
+    """
+    gone = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_gone"))
+    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
