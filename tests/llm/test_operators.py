@@ -254,6 +254,11 @@ def test_links_equal_brute_force(spark, monkeypatch, block):
     assert found == {i: (int(near[i].sum()), int(group[i])) for i in range(len(rows))}
 
 
+def test_opposite_centres_keep_their_leaves():
+    tree = embedding_links.CoverTree(np.array([[1.0, 0.0], [-1.0, 0.0], [0.0, 1.0]]), 3)
+    assert {(0, 0), (1, 1), (2, 2)} <= set(tree.near_leaves(np.full(3, 0.1), 0.3))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], TEXT)
     for result in (near_duplicates.near_duplicates(empty), repeats.removal_report(empty), packing.pack_texts(empty),

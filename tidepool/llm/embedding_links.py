@@ -42,8 +42,8 @@ class CoverTree:
             gaps.append(float(far.max()))
             far = np.minimum(far, np.linalg.norm(sample - sample[order[-1]], axis=1))
         self.centres = sample[order]
-        level = np.maximum(np.ceil(1 - np.log2(np.minimum(gaps, 2.0))), 0).astype(int)
-        level[0] = 0
+        level = np.maximum(np.ceil(1 - np.log2(np.minimum(gaps, 2.0))), 1).astype(int)
+        level[0] = 0  # the only root, even if another centre is exactly opposite
         self.sizes = [int((level <= n).sum()) for n in range(level.max() + 1)]  # centres of each level
 
     def near_leaves(self, radii: np.ndarray, reach: float) -> list[tuple[int, int]]:
