@@ -215,6 +215,12 @@ def test_shards_differ_by_one_row(spark):
     assert all(sorted(g) == list(range(len(g))) for _, g in found.groupby("shard").slot)
 
 
+def test_texts_with_a_common_beginning_part_the_shards(spark):
+    rows = spark.range(64).selectExpr("id", "concat('https://site', id % 4) source")
+    found = sharding.hilbert_shards(rows, ["source"], 4, ["id"]).toPandas()
+    assert (found.groupby("shard").source.nunique() == 1).all() and found.source.nunique() == 4
+
+
 def test_archives_read_back(spark, work):
     pages = spark.createDataFrame([(3, "http://a b", "same"), (1, None, "same"), (2, "u", None), (5, "v", "é" * 9)], "page_id long, url string, html string")
     index = warc.write_archives(pages, work)

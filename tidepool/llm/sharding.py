@@ -8,12 +8,14 @@ files. Ranks come from a range-partitioned copy: one count per partition, no glo
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidepool.llm.store import materialise
 from tidepool.sources.tables import read_table
@@ -48,28 +50,46 @@ def hilbert_index(codes: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def text_order(value: Column) -> Column:
-    """A number that orders texts by their first six bytes."""
-    head = F.rpad(F.substring(F.hex(F.encode(value, "UTF-8")), 1, 12), 12, "0")
-    return F.conv(head, 16, 10).cast("double")
+def text_edges(rows: DataFrame, column: str) -> list[bytes]:
+    """The texts that part ``column`` into 2**BITS equal shares, compared as a whole; null counts as empty.
+
+    Distinct texts are counted and sorted by Spark; only those at an edge reach the driver.
+    """
+    counts = rows.groupBy(F.coalesce(F.col(column), F.lit("")).alias("text")).agg(F.count("*").alias("n"))
+    ranged = materialise(counts.repartitionByRange("text").withColumn("_part", F.spark_partition_id()), "texts")
+    sizes = ranged.groupBy("_part").agg(F.sum("n").alias("size"))
+    before = sizes.select("_part", (F.sum("size").over(Window.orderBy("_part")) - F.col("size")).alias("_before"))
+    total = sizes.agg(F.sum("size")).first()[0] or 1
+    upto = F.col("_before") + F.sum("n").over(Window.partitionBy("_part").orderBy("text"))
+    passed = ranged.join(F.broadcast(before), "_part").withColumn("upto", upto).select("text", F.expr(
+        f"(upto * {1 << BITS}L) div {total}L - ((upto - n) * {1 << BITS}L) div {total}L").alias("edges"))
+    found = sorted((r["text"].encode(), r["edges"]) for r in passed.where("edges > 0").collect())
+    return [text for text, edges in found for _ in range(edges)][:(1 << BITS) - 1]
 
 
 def hilbert_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, order: Sequence[str]) -> DataFrame:
     """``rows`` plus shard and slot: runs of the curve whose lengths differ by one at most.
 
-    ``dimensions`` are numeric columns (null counts as the smallest value); ``order`` breaks ties on
+    ``dimensions`` are numeric or text columns (null counts as the smallest value); ``order`` breaks ties on
     the curve. ``rows`` is read several times and must be stable, as a written table is.
     """
     quantiles = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    cuts = rows.agg(*[F.percentile_approx(F.coalesce(F.col(d), F.lit(-1.0)), quantiles, 10_000).alias(f"_{i}")
-                      for i, d in enumerate(dimensions)]).first()
-    edges = [np.array(c if c is not None else [], float) for c in cuts]
+    texts = {d: text_edges(rows, d) for d in dimensions if rows.schema[d].dataType == StringType()}
+    cuts = rows.agg(F.count("*"), *[F.percentile_approx(F.coalesce(F.col(d), F.lit(-1.0)), quantiles, 10_000).alias(d)
+                                    for d in dimensions if d not in texts]).first()
+    edges = {d: np.array(cuts[d] if cuts[d] is not None else [], float) for d in dimensions if d not in texts}
     columns = rows.columns
 
+    def codes_of(d: str, values: pa.Array) -> np.ndarray:
+        if d not in texts:
+            return np.searchsorted(edges[d], values.cast(pa.float64()).fill_null(-1.0).to_numpy())
+        coded = values.fill_null("").dictionary_encode()
+        codes = np.array([bisect_left(texts[d], text.encode()) for text in coded.dictionary.to_pylist()], np.int64)
+        return codes[coded.indices.to_numpy()]
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [np.searchsorted(edge, batch.column(columns.index(d)).cast(pa.float64()).fill_null(-1.0).to_numpy())
-                     for d, edge in zip(dimensions, edges)]
+            codes = [codes_of(d, batch.column(columns.index(d))) for d in dimensions]
             curve = hilbert_index(np.stack(codes, axis=1), BITS)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(curve)], [*columns, "_curve"])
 
@@ -93,7 +113,7 @@ def sharded_documents(spark: SparkSession, folder: str, shards: int = 16) -> Dat
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = materialise(read_table(spark, folder, "documents").select(
         "doc_id", (F.octet_length(body) + 1).cast("bigint").alias("size"), F.crc32(body).alias("text_crc32"),
-        text_order(F.col("lang")).alias("lang_order"), text_order(F.col("source")).alias("source_order")), "sizes")
-    placed = hilbert_shards(rows, ["lang_order", "source_order", "size"], shards, ["text_crc32", "doc_id"])
+        "lang", "source"), "sizes")
+    placed = hilbert_shards(rows, ["lang", "source", "size"], shards, ["text_crc32", "doc_id"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
