@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from tidepool.operators import changelog, parse, running, windows
+from tidepool.operators import changelog, fold, parse, running, windows
 from tidepool.operators.richmap import AccessLineParser, rich_map
 from tidepool.operators.routing import route_by_values, route_partitions
 from tidepool.operators.twoinput import repeat_rows
@@ -83,7 +83,8 @@ def daily_domain_traffic(spark, folder):
 
 def table_group_sum(spark, folder):
     """Sum of traffic per domain as double: the table a changelog describes."""
-    return records(spark, folder).groupBy("domain").agg(F.sum("traffic").cast("double").alias("traffics"))
+    return records(spark, folder).groupBy("domain").agg(
+        F.sum(F.col("traffic").cast(changelog.WHOLE)).cast("double").alias("traffics"))
 
 
 def running_sum_record(spark, folder):
@@ -140,6 +141,13 @@ def retract_changelog(spark, folder):
     return changelog.retract_changelog(recs, width=seq_buckets(spark, folder))
 
 
+def retract_changelog_stream(spark, folder, out_dir: str | None = None):
+    """The same changelog from the log read as a stream, with totals carried from batch to batch."""
+    root = out_dir or new_work_dir(spark, "retract_changelog_stream")
+    paths = streams.changelog_stream(stream_table(spark, folder, "access_log"), root, width=seq_buckets(spark, folder))
+    return files.read_batches(spark, paths.changelog, streams.CHANGELOG_SCHEMA)
+
+
 def changelog_materialize(spark, folder):
     """The retract changelog folded back into the per-domain table."""
     return changelog.materialize_changelog(retract_changelog(spark, folder))
@@ -235,14 +243,18 @@ def traffic_report(spark, folder, out_dir: str | None = None):
     rows = csv_records(spark, folder)
     ok = rows.where("csv_status = 'ok'")
     files.write_csv(traffic_totals(ok), os.path.join(out_dir, "report"))
-    changes = changelog.retract_changelog(ok.select("seq", "domain", "traffic_exact"), value="traffic_exact",
-                                          width=seq_buckets(spark, folder))
-    changes.write.mode("overwrite").parquet(os.path.join(out_dir, "changelog"))
+    traffic_report_changelog(spark, folder).write.mode("overwrite").parquet(os.path.join(out_dir, "changelog"))
     rows.where("csv_status = 'rejected'").select("seq", "line").write.mode("overwrite").parquet(
         os.path.join(out_dir, "rejected"))
     return files.read_csv(spark, os.path.join(out_dir, "report"), "domain string, traffics double")
 
 
+def traffic_report_changelog(spark, folder):
+    """Additions and retractions of each domain's total in the traffic report; a missing domain is a key too."""
+    ok = csv_records(spark, folder).where("csv_status = 'ok'").select("seq", "domain", "traffic", "traffic_exact")
+    return changelog.retract_changelog(ok, exact="traffic_exact", width=seq_buckets(spark, folder))
+
+
 def csv_sink(spark, folder, out_dir: str | None = None):
     """The traffic report written as headerless CSV (a rewrite replaces it) and read back."""
     out_dir = out_dir or new_work_dir(spark, "csv_sink")
@@ -355,6 +367,52 @@ def typed_append_stream(spark, folder, out_dir: str | None = None, threshold: in
     return spark.read.schema(TYPED_ACCESS).parquet(os.path.join(root, "out"))
 
 
+def domain_billing(spark, folder, interval_s: int = 300, free_percent: int = 5):
+    """Traffic per UTC month and domain, its busiest interval, and the busiest one left without the top ones.
+
+    All intervals of a month count, with 0 where a domain has no line. Those are never made into rows: values
+    are ranked as they are, and the missing zeros are placed between the values from 0 up and the negative ones.
+    A domain has at most as many values as a month has intervals.
+    """
+    exact = F.col("traffic").cast(changelog.WHOLE)
+    interval = F.floor(F.unix_seconds("arrived_at") / F.lit(interval_s)).cast("bigint")
+    per_interval = records(spark, folder).groupBy("domain", interval.alias("interval")).agg(F.sum(exact).alias("value"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("interval") * interval_s / 86_400).cast("int"))
+    values = per_interval.groupBy(F.trunc(day, "month").alias("month"), "domain").agg(
+        F.sum("value").alias("total"), F.sort_array(F.collect_list("value"), asc=False).alias("values"))
+    known = values.select("*", F.size("values").alias("found"), F.size(F.filter("values", lambda v: v >= 0)).alias("whole"),
+                          (F.day(F.last_day("month")) * F.lit(86_400 // interval_s)).alias("slots"))
+
+    def largest(rank: Column) -> Column:
+        missing = F.col("slots") - F.col("found")
+        return (F.when(rank <= F.col("whole"), F.get("values", rank - 1)).when(rank <= F.col("whole") + missing, 0)
+                .otherwise(F.get("values", rank - 1 - missing))).cast("bigint")
+
+    removed = F.floor(F.col("slots") * free_percent / 100).cast("int")
+    return known.select("month", "domain", F.col("total").cast("bigint").alias("total"), largest(F.lit(1)).alias("peak"),
+                        largest(removed + 1).alias("billed"))
+
+
+def blend(earlier: tuple, later: tuple) -> tuple:
+    """Usual traffic over two neighbouring stretches of lines.
+
+    A stretch is (share, usual, first): its first traffic, the usual traffic after it if that was also the usual
+    traffic before it, and the share of any other earlier value that is left.
+    """
+    share, usual, first = later
+    return earlier[0] * share, usual + share * (earlier[1] - first), earlier[2]
+
+
+def traffic_spikes(spark, folder, factor: int = 10, weight: int = 8):
+    """Lines with more than ``factor`` times their domain's usual traffic, a running average moved by every line."""
+    traffic = F.col("traffic").cast("double")
+    alone = F.struct(F.lit(1 - 1 / weight).alias("share"), traffic.alias("usual"), traffic.alias("first"))
+    lines = records(spark, folder).select("seq", "domain", "traffic", alone.alias("state"))
+    known = fold.running_fold(lines, ["domain"], "seq", "state", blend, width=seq_buckets(spark, folder))
+    usual = F.col("before.usual")
+    return known.where((usual > 0) & (F.col("traffic") > factor * usual)).select("seq", "domain", "traffic", usual.alias("usual"))
+
+
 def access_reject_reasons(spark, folder):
     """Access lines that do not parse, counted by the first rule they break."""
     reasons = access_log(spark, folder).select(parse.reject_reason(parse.ACCESS_SCHEMA).alias("reason"))

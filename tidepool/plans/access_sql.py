@@ -151,3 +151,41 @@ REJECTED_LINES_BY_REASON = f"""WITH {VALID_ACCESS}, reasons AS (
   FROM parsed
 )
 SELECT reason, count(*) AS lines FROM reasons WHERE reason IS NOT NULL GROUP BY reason"""
+
+CSV_TRAFFIC_CHANGELOG = f"""WITH {CSV_ACCESS}, run AS (
+  SELECT seq, domain, traffic_exact AS traffic,
+         sum(traffic_exact) OVER (PARTITION BY domain ORDER BY seq ROWS UNBOUNDED PRECEDING) AS total,
+         row_number() OVER (PARTITION BY domain ORDER BY seq) AS rn
+  FROM csv
+)
+SELECT seq, 0 AS pos, true AS is_add, domain, CAST(total AS DOUBLE) AS traffics FROM run WHERE rn = 1
+UNION ALL
+SELECT seq, 0, false, domain, CAST(total - traffic AS DOUBLE) FROM run WHERE rn > 1 AND traffic <> 0
+UNION ALL
+SELECT seq, 1, true, domain, CAST(total AS DOUBLE) FROM run WHERE rn > 1 AND traffic <> 0"""
+
+# Makes a row for every 5-minute interval of a month, also where a domain has no line.
+TRAFFIC_BILLED_PER_MONTH = f"""WITH {VALID_ACCESS}, found AS (
+  SELECT date_trunc('month', arrived_at)::DATE AS month, domain, epoch_us(arrived_at) // 300000000 AS slot, sum(traffic) AS value
+  FROM access GROUP BY ALL
+), months AS (
+  SELECT month, domain, sum(value) AS total, epoch_us(month::TIMESTAMP) // 300000000 AS first,
+         288 * day(last_day(month)) AS slots FROM found GROUP BY month, domain
+), filled AS (
+  SELECT m.*, coalesce(f.value, 0) AS value,
+         row_number() OVER (PARTITION BY m.month, m.domain ORDER BY coalesce(f.value, 0) DESC) AS rank
+  FROM (SELECT *, unnest(range(first, first + slots)) AS slot FROM months) m LEFT JOIN found f USING (month, domain, slot)
+)
+SELECT month, domain, any_value(total)::BIGINT AS total, max(value)::BIGINT AS peak,
+       max(value) FILTER (rank > slots * 5 // 100)::BIGINT AS billed
+FROM filled GROUP BY month, domain"""
+
+LINES_FAR_ABOVE_USUAL = f"""WITH RECURSIVE {VALID_ACCESS}, numbered AS MATERIALIZED (
+  SELECT *, row_number() OVER (PARTITION BY domain ORDER BY seq) AS rn FROM access
+), moved AS (
+  SELECT seq, domain, traffic, rn, NULL::DOUBLE AS usual, traffic::DOUBLE AS after FROM numbered WHERE rn = 1
+  UNION ALL
+  SELECT n.seq, n.domain, n.traffic, n.rn, m.after, m.after + (n.traffic - m.after) / 8
+  FROM moved m JOIN numbered n ON n.domain = m.domain AND n.rn = m.rn + 1
+)
+SELECT seq, domain, traffic, usual FROM moved WHERE usual > 0 AND traffic > 10 * usual"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import java_trim, null_text
-from tidepool.operators import joins, running, tokens
+from tidepool.operators import activity, joins, running, tokens
 from tidepool.plans.buckets import table_buckets
 from tidepool.session import new_work_dir
 from tidepool.sinks import kv
@@ -151,3 +151,33 @@ def normalised_startups(spark, folder):
     starts = ev.where(clean_event == F.lit("startup")).select(
         java_trim(F.lower("os")).alias("os"), F.coalesce("nu", F.lit(0)).alias("nu"), "uid")
     return starts.groupBy("os", "nu").agg(F.count(F.lit(1)).alias("events"), F.count_distinct("uid").alias("users"))
+
+
+FUNNEL = ["startup", "browse", "click", "pay"]
+
+
+def app_sessions(spark, folder):
+    """Each user's events cut into sessions where more than 30 minutes pass without one."""
+    used = events(spark, folder).select("uid", "time").where(F.col("uid").isNotNull() & activity.has_time())
+    return activity.gap_sessions(used)
+
+
+def user_retention(spark, folder):
+    """Of the users who first started the app on one day, how many started it again on each later day."""
+    starts = events(spark, folder).where("event = 'startup' AND uid IS NOT NULL").where(activity.has_time())
+    return activity.retention(starts)
+
+
+def channel_funnel(spark, folder):
+    """Users per install channel who started the app, then browsed, then clicked, then paid.
+
+    A user belongs to the channel of their earliest startup that names one. Every channel has a row per step.
+    """
+    used = events(spark, folder).select("id", "uid", "time", "event", "channel").where("uid IS NOT NULL AND time >= 1")
+    channel = F.when((F.col("event") == FUNNEL[0]) & F.col("channel").isNotNull(), F.struct("time", "id", "channel"))
+    users = activity.steps_reached(used, FUNNEL, keep=channel).where("reached > 0")
+    counts = users.groupBy(F.col("kept.channel").alias("channel")).agg(
+        *[F.count_if(F.col("reached") >= step).alias(f"_{step}") for step in range(1, len(FUNNEL) + 1)])
+    return counts.select("channel", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("step"), F.lit(name).alias("event"), F.col(f"_{i}").alias("users"))
+        for i, name in enumerate(FUNNEL, 1)])))

@@ -57,3 +57,36 @@ SELECT regexp_replace(lower(os), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS os,
 FROM app_events
 WHERE regexp_replace(lower(event), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = 'startup'
 GROUP BY 1, 2"""
+
+SESSIONS_PER_USER = """
+WITH used AS (SELECT uid, time FROM app_events WHERE uid IS NOT NULL AND time BETWEEN 1 AND 253402300799999),
+marked AS (SELECT *, CASE WHEN time - lag(time) OVER w <= 1800000 THEN 0 ELSE 1 END AS starts FROM used WINDOW w AS (PARTITION BY uid ORDER BY time)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY uid ORDER BY time ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT uid, make_timestamp(min(time) * 1000) AS session_start, make_timestamp(max(time) * 1000) AS session_end, count(*) AS events
+FROM numbered GROUP BY uid, session
+"""
+
+USERS_RETURNING_PER_DAY = """
+WITH active AS (SELECT DISTINCT uid, time // 86400000 AS day FROM app_events
+                WHERE event = 'startup' AND uid IS NOT NULL AND time BETWEEN 1 AND 253402300799999),
+first AS (SELECT uid, min(day) AS cohort FROM active GROUP BY uid),
+size AS (SELECT cohort, count(*) AS n FROM first GROUP BY cohort)
+SELECT DATE '1970-01-01' + cohort::int AS cohort_day, (day - cohort)::int AS day_no, count(*) AS users, count(*) / any_value(n)::double AS share
+FROM active JOIN first USING (uid) JOIN size USING (cohort) GROUP BY cohort, day
+"""
+
+USERS_PER_FUNNEL_STEP = """
+WITH used AS (SELECT * FROM app_events WHERE uid IS NOT NULL AND time >= 1),
+s1 AS (SELECT uid, min(time) AS t FROM used WHERE event = 'startup' GROUP BY uid),
+s2 AS (SELECT uid, min(time) AS t FROM used JOIN s1 USING (uid) WHERE event = 'browse' AND time > s1.t GROUP BY uid),
+s3 AS (SELECT uid, min(time) AS t FROM used JOIN s2 USING (uid) WHERE event = 'click' AND time > s2.t GROUP BY uid),
+s4 AS (SELECT uid, min(time) AS t FROM used JOIN s3 USING (uid) WHERE event = 'pay' AND time > s3.t GROUP BY uid),
+homes AS (SELECT uid, arg_min(channel, {'time': time, 'id': id}) AS channel FROM used WHERE event = 'startup' AND channel IS NOT NULL GROUP BY uid),
+reached AS (SELECT uid, 1 AS step FROM s1 UNION ALL SELECT uid, 2 FROM s2 UNION ALL SELECT uid, 3 FROM s3 UNION ALL SELECT uid, 4 FROM s4),
+placed AS (SELECT step, channel FROM reached LEFT JOIN homes USING (uid)),
+steps AS (SELECT * FROM (VALUES (1, 'startup'), (2, 'browse'), (3, 'click'), (4, 'pay')) AS v(step, event)),
+channels AS (SELECT DISTINCT channel FROM placed)
+SELECT c.channel, s.step, s.event, count(p.step) AS users
+FROM channels c CROSS JOIN steps s LEFT JOIN placed p ON p.step = s.step AND p.channel IS NOT DISTINCT FROM c.channel
+GROUP BY c.channel, s.step, s.event
+"""

@@ -120,7 +120,7 @@ def traffic_history_stream(log: DataFrame, root: str, width: tuple[int, int] | N
 CHANGELOG_SCHEMA = "seq bigint, pos int, is_add boolean, domain string, traffics double"
 
 
-def changelog_stream(log: DataFrame, root: str) -> StreamPaths:
+def changelog_stream(log: DataFrame, root: str, width: tuple[int, int] | None = None) -> StreamPaths:
     """The retract changelog of the per-domain traffic total, across micro-batches.
 
     The state is each domain's total and row count after the previous batch; a batch's running
@@ -128,27 +128,24 @@ def changelog_stream(log: DataFrame, root: str) -> StreamPaths:
     out the same for any batching. Rows land in ``changelog``.
     """
     paths = StreamPaths(root)
-    state = BatchCarry(paths.totals, "domain string, _prior_total bigint, _prior_rows bigint")
+    state = BatchCarry(paths.totals, "domain string, _prior_total decimal(38,0), _prior_rows bigint")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        recs = parse.access_records(batch).select("seq", "domain", "traffic").persist()
+        recs = parse.access_records(batch).select("seq", "domain", F.col("traffic").cast(changelog.WHOLE).alias("traffic")).persist()
         try:
             prior = state.before(spark, batch_id)
-            local = running.running_aggregate(recs, ["domain"], ["seq"], [running.Agg("_total", "sum", "traffic"),
-                                                                         running.Agg("_rn", "count")])
-            if prior is not None:
-                local = (local.join(prior, "domain", "left")
-                         .withColumn("_total", F.col("_total") + F.coalesce("_prior_total", F.lit(0)))
-                         .withColumn("_rn", F.col("_rn") + F.coalesce("_prior_rows", F.lit(0))))
-            files.write_batch(changelog.changelog_entries(local, "domain", "traffic", "seq", "traffics"),
-                              paths.changelog, batch_id)
-            batch_state = recs.groupBy("domain").agg(F.sum("traffic").alias("_prior_total"),
-                                                     F.count(F.lit(1)).alias("_prior_rows"))
-            if prior is not None:
-                batch_state = prior.unionByName(batch_state).groupBy("domain").agg(
-                    F.sum("_prior_total").alias("_prior_total"), F.sum("_prior_rows").alias("_prior_rows"))
-            state.write(batch_state, batch_id)
+            if prior is None:
+                prior = spark.createDataFrame([], state.schema)
+            before = running.running_aggregate(recs, ["domain"], ["seq"], [running.Agg("_total", "sum", "traffic"),
+                                                                          running.Agg("_rows", "count")], exclusive=True, width=width)
+            old = F.coalesce("_total", F.lit(0)) + F.coalesce("_prior_total", F.lit(0))
+            files.write_batch(changelog.changelog_entries(
+                before.join(prior, "domain", "left"), "domain", "seq", "traffics", F.col("_rows") + F.coalesce("_prior_rows", F.lit(0)),
+                old, old + F.col("traffic"), F.col("traffic") != F.lit(0)), paths.changelog, batch_id)
+            added = recs.groupBy("domain").agg(F.sum("traffic").alias("_prior_total"), F.count(F.lit(1)).alias("_prior_rows"))
+            state.write(prior.unionByName(added).groupBy("domain").agg(
+                F.sum("_prior_total").cast("decimal(38,0)").alias("_prior_total"), F.sum("_prior_rows").alias("_prior_rows")), batch_id)
         finally:
             recs.unpersist()
 
