@@ -30,9 +30,8 @@ def test_flagship_counts_joined_rows_into_one_hash(spark, work):
     counts = joins.joined_startup_counts(events, products)
     table = counts.select(app.field_of().alias("field"), F.col("count").cast("string").alias("value"),
                           F.format_string("%020d", "count").alias("version"))
-    kv.upsert(table, app.HASH_NAME, "field", ["value"],
-              "version", lambda: kv.FileStoreClient(work))
-    stored = kv.read_file_store(spark, work, app.HASH_NAME, "value:string")
+    kv.upsert(table, work, app.HASH_NAME, "field", ["value"], "version")
+    stored = kv.read_store(spark, work, app.HASH_NAME, ["value"])
     assert sorted((r.key, r.value) for r in stored.collect()) == [("Android0", "1"), ("Android1", "2"), ("iOS0", "1")]
     assert sorted(r.id for r in joins.unmatched_events(events, products).collect()) == [3]
 
@@ -40,9 +39,10 @@ def test_flagship_counts_joined_rows_into_one_hash(spark, work):
 def test_store_upsert_is_replay_safe_and_last_write_wins(spark, work):
     writes = spark.createDataFrame([("f", "1", "01"), ("f", "3", "03"), ("f", "2", "02"), ("g", "9", "01")],
                                    "field string, value string, version string")
-    for _ in range(2):
-        kv.upsert(writes, "h", "field", ["value"], "version", lambda: kv.FileStoreClient(work))
-    stored = kv.read_file_store(spark, work, "h", "value:string")
+    for batch_id in (0, 0, 1):
+        kv.upsert(writes, f"file:{work}", "h", "field", ["value"], "version", batch_id)
+    kv.upsert(writes.where("version = '01'"), work, "h", "field", ["value"], "version", 2)
+    stored = kv.read_store(spark, work, "h", ["value"])
     assert sorted((r.key, r.value) for r in stored.collect()) == [("f", "3"), ("g", "9")]
 
 

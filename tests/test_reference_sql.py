@@ -19,6 +19,10 @@ PAIRS = [
     (access.traffic_history_to_jdbc, access_sql.TRAFFIC_HISTORY_ROWS),
     (access.jdbc_append_sink, access_sql.APPEND_ROWS),
     (access.retract_changelog, access_sql.TRAFFIC_CHANGELOG),
+    (access.retract_changelog_stream, access_sql.TRAFFIC_CHANGELOG),
+    (access.traffic_report_changelog, access_sql.CSV_TRAFFIC_CHANGELOG),
+    (access.domain_billing, access_sql.TRAFFIC_BILLED_PER_MONTH),
+    (access.traffic_spikes, access_sql.LINES_FAR_ABOVE_USUAL),
     (access.changelog_materialize, access_sql.FOLDED_CHANGELOG),
     (access.count_window_avg, access_sql.AVERAGE_OF_EVERY_THIRD),
     (access.count_window_avg_stream, access_sql.AVERAGE_OF_EVERY_THIRD),
@@ -55,12 +59,14 @@ PAIRS = [
     (ticks.running_sum, ticks_sql.RUNNING_READING_SUM),
     (ticks.assign_watermark, ticks_sql.WATERMARKED_TICKS),
     (ticks.event_window_sum, ticks_sql.ON_TIME_WINDOW_SUMS),
+    (ticks.event_window_emissions, ticks_sql.WINDOWS_WITH_CLOSING_READING),
     (ticks.event_window_stream, ticks_sql.ON_TIME_WINDOW_SUMS),
     (ticks.late_side_output, ticks_sql.LATE_READINGS),
     (ticks.window_report, ticks_sql.LABELLED_WINDOW_SUMS),
     (ticks.event_time_job, ticks_sql.LABELLED_WINDOW_SUMS),
     (ticks.window_process, ticks_sql.ON_TIME_WINDOW_CONTENTS),
     (app.os_user_count, app_sql.STARTUP_COUNTS_PER_OS_AND_FLAG),
+    (app.os_user_count_stream, app_sql.STARTUP_COUNTS_PER_OS_AND_FLAG),
     (app.running_count_composite, app_sql.RUNNING_STARTUP_COUNTS),
     (app.hash_upsert_sink, app_sql.COUNT_HASH_CONTENT),
     (app.limit_rows, app_sql.FIRST_FIFTY_EVENTS),
@@ -69,6 +75,9 @@ PAIRS = [
     (app.filter_equal, app_sql.STARTUP_EVENTS),
     (app.access_product_join, app_sql.EVENT_PRODUCT_PAIRS),
     (app.unmatched_events, app_sql.EVENTS_WITHOUT_PRODUCT),
+    (app.app_sessions, app_sql.SESSIONS_PER_USER),
+    (app.user_retention, app_sql.USERS_RETURNING_PER_DAY),
+    (app.channel_funnel, app_sql.USERS_PER_FUNNEL_STEP),
     (app.os_distinct_users, app_sql.DISTINCT_STARTUP_USERS),
     (app.app_events_load, app_sql.EVENTS_WITH_ZERO_DEFAULTS),
     (app.students_load, app_sql.STUDENT_ROWS),
@@ -77,6 +86,7 @@ PAIRS = [
     (messages.json_to_jdbc, messages_sql.ACCEPTED_PERSON_ROWS),
     (messages.insert_select, messages_sql.PERSON_ID_NAME_ROWS),
     (messages.json_to_rowkey, messages_sql.DISTINCT_PERSON_IDS),
+    (messages.cdc_row_history, messages_sql.USER_ROW_VERSIONS),
     (messages.rowkey_upsert_sink, messages_sql.LATEST_NAME_PER_ID),
     (messages.cdc_decode, messages_sql.USER_TABLE_CHANGES),
     (messages.cdc_current_state, messages_sql.LIVE_USERS),

@@ -2,9 +2,9 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidepool.operators import event_time
 from tidepool.plans import words
 from tidepool.sinks import files
 from tidepool.streaming import jobs
@@ -69,17 +69,24 @@ def test_resume_counts_each_line_once(spark, work):
     assert as_set(table.latest(spark), "line", "count") == [("A", 3), ("NO", 1)]
 
 
-def test_event_time_stream_one_row_per_batch_keeps_the_batch_rule(spark, work):
+@pytest.mark.parametrize("per_file", [2, 100])
+def test_windows_are_emitted_once_for_any_batching(spark, work, per_file):
     schema = "seq bigint, line string"
     rows = [(s, f"{ts},{w},{n}") for s, ts, w, n in EVENT_ROWS]
-    data = os.path.join(work, "in")
-    write_parts(spark, rows, schema, data, 1)
-    paths = jobs.event_time_stream(stream_of(spark, data, schema), os.path.join(work, "job"))
-    tagged = files.read_batches(spark, paths.tagged, jobs.TAGGED_SCHEMA)
-    sums = event_time.event_window_sum(tagged).select(F.unix_millis("window_start").alias("s"), "word", "total")
-    assert as_set(sums, "s", "word", "total") == [(0, "a", 3), (5000, "a", 68), (5000, "b", 16), (10000, "b", 128)]
-    late = spark.read.parquet(paths.late)
+    data, root = os.path.join(work, "in"), os.path.join(work, "job")
+    write_parts(spark, rows[:5], schema, data, per_file)
+    jobs.window_emission_stream(stream_of(spark, data, schema), root)
+    write_parts(spark, rows[5:], schema, data, per_file)
+    paths = jobs.window_emission_stream(stream_of(spark, data, schema), root)  # resumes from the checkpoint
+    late = files.read_batches(spark, paths.late, "seq bigint, word string, n int")
     assert as_set(late, "word", "n") == [("a", 8), ("a", 32)]
+    expected = {0: ("a", 3), 5000: ("a", 68), 10000: ("b", 128)}
+    closed_by = {end: min((s for s, ts, _, _ in EVENT_ROWS if ts >= end - 1), default=None) for end in (5000, 10000, 15000)}
+    sums = jobs.window_emissions(spark, paths).withColumn("s", F.unix_millis("window_start"))
+    assert sorted(as_set(sums, "s", "word", "total")) == sorted([(5000, "b", 16), *((s, *x) for s, x in expected.items())])
+    assert {r["s"]: r["closed_by"] for r in sums.collect()} == {end - 5000: seq for end, seq in closed_by.items()}
+    emitted = files.read_batches(spark, paths.emitted, jobs.EMITTED_SCHEMA)
+    assert emitted.count() == sums.where("closed_by IS NOT NULL").count() == emitted.select("window_start", "word").distinct().count()
 
 
 def test_count_window_stream_carries_unfinished_groups(spark, work):
@@ -131,7 +138,6 @@ def test_native_watermark_judges_lateness_per_batch(spark, work):
 
 
 def test_strict_line_count_fails_on_the_bad_line(spark, work):
-    import pytest
     schema = "seq bigint, line string"
     data = os.path.join(work, "in")
     write_parts(spark, [(0, "a"), (1, "no")], schema, data, 2)
@@ -221,3 +227,25 @@ def test_count_window_with_per_key_state_matches_batch(spark, work):
     got = spark.read.parquet(path)
     want = windows.count_window_groups(parse.access_records(spark.createDataFrame(rows, schema)), ["domain"], "traffic")
     assert as_set(got, "domain", "group_no", "values", "sum") == as_set(want, "domain", "group_no", "values", "sum")
+
+
+def test_joined_streams_count_every_pair_once(spark, work):
+    from tidepool.operators import joins
+    from tidepool.plans import app
+    from tests.test_jobs import EVENT_SCHEMA, event
+    product_schema = "access_id bigint, category string, name string"
+    events = [event(1, "iOS", "startup", 1), event(2, None, "startup", None), event(3, "iOS", "browse", 1), event(4, "iOS", "startup", 1)]
+    products = [(2, "c", "p"), (4, "c", "p"), (4, "c", "p"), (None, "c", "p"), (1, "c", "p"), (3, "c", "p"), (9, "c", "p")]
+    left, right, root = (os.path.join(work, x) for x in ("events", "products", "job"))
+
+    def counted():
+        starts = joins.startup_rows(stream_of(spark, left, EVENT_SCHEMA)).select("id", "os", "nu")
+        pairs = starts.join(stream_of(spark, right, product_schema), F.col("id") == F.col("access_id"))
+        return app.count_pairs(spark, pairs, root)
+
+    write_parts(spark, events[:1], EVENT_SCHEMA, left, 1)
+    write_parts(spark, products[:4], product_schema, right, 3)
+    assert counted().count() == 0
+    write_parts(spark, events[1:], EVENT_SCHEMA, left, 2)
+    write_parts(spark, products[4:], product_schema, right, 4)
+    assert sorted(tuple(r)[2:] for r in counted().collect()) == [(1, "null0", "1"), (3, "iOS1", "3")]

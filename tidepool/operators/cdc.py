@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 ORDER = ("file", "pos", "partition", "offset")
 
 
-def _keyed(changes: DataFrame) -> DataFrame:
+def with_row_id(changes: DataFrame) -> DataFrame:
+    """Changes with ``id``, the key of the row that they are about."""
     return changes.withColumn("id", F.coalesce(F.when(F.col("op") == "d", F.col("before_id")), F.col("after_id"),
                                                F.col("before_id")))
 
 
 def latest_events(changes: DataFrame, keys: tuple[str, ...] = ("db", "table", "id")) -> DataFrame:
     """The last event of every key: its name, log position and whether it deleted the row."""
-    keyed = _keyed(changes)
+    keyed = with_row_id(changes)
     last = keyed.groupBy(*keys).agg(F.max_by(
         F.struct(F.struct(*ORDER).alias("at"), (F.col("op") == "d").alias("deleted"),
                  F.col("after_name").alias("name")),
@@ -39,8 +40,12 @@ def merge_changes(target: DataFrame | None, batch: DataFrame,
     incoming = latest_events(batch, keys)
     if target is None:
         return incoming
-    both = target.select(*incoming.columns).unionByName(incoming)
-    merged = both.groupBy(*keys).agg(F.max_by(F.struct("name", "at", "deleted"), "at").alias("_e"))
+    return latest_states(target.select(*incoming.columns).unionByName(incoming), keys)
+
+
+def latest_states(states: DataFrame, keys: tuple[str, ...] = ("db", "table", "id")) -> DataFrame:
+    """The latest of several ``latest_events`` rows per key."""
+    merged = states.groupBy(*keys).agg(F.max_by(F.struct("name", "at", "deleted"), "at").alias("_e"))
     return merged.select(*keys, "_e.name", "_e.at", "_e.deleted")
 
 

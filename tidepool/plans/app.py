@@ -16,7 +16,9 @@ from tidepool.operators import activity, joins, running, tokens
 from tidepool.plans.buckets import table_buckets
 from tidepool.session import new_work_dir
 from tidepool.sinks import kv
-from tidepool.sources.tables import read_table
+from tidepool.sinks.buckets import BucketTable
+from tidepool.sources.tables import read_table, stream_table
+from tidepool.streaming.runner import run_available
 
 HASH_NAME = "os:un:cunt"  # the hash the counts are kept in, named as the deployed store expects
 EVENT_COLUMNS = ["id", "device", "deviceType", "os", "event", "net", "channel", "uid", "nu", "ip", "time", "version"]
@@ -50,11 +52,34 @@ def os_user_count(spark, folder, store_dir: str | None = None):
     result_path = os.path.join(store_dir, "result")
     table.write.mode("overwrite").parquet(result_path)
     table = spark.read.parquet(result_path)
-    kv.upsert(table.withColumn("version", F.format_string("%020d", "count")), HASH_NAME, "field", ["value"], "version",
-              lambda: kv.FileStoreClient(store_dir))
+    kv.upsert(table.withColumn("version", F.format_string("%020d", "count")), store_dir, HASH_NAME, "field", ["value"], "version")
     return table
 
 
+def os_user_count_stream(spark, folder, out_dir: str | None = None):
+    """The same counts from events and products read as streams, the hash kept current after every batch.
+
+    A product may come long before or after its event, so the join keeps both sides: for a startup event its id,
+    OS and flag, for a product the id it belongs to. Each batch adds its new pairs to the counts.
+    """
+    root = out_dir or new_work_dir(spark, "os_user_count_stream")
+    starts = joins.startup_rows(stream_table(spark, folder, "app_events")).select("id", "os", "nu")
+    owners = stream_table(spark, folder, "products").select("access_id").where("access_id IS NOT NULL")
+    return count_pairs(spark, starts.join(owners, starts["id"] == owners["access_id"]), root)
+
+
+def count_pairs(spark, pairs: DataFrame, root: str) -> DataFrame:
+    """Count a stream of rows per (os, nu) into the hash under ``root``; returns its content with both columns."""
+    counts = BucketTable(os.path.join(root, "counts"), "os string, nu int, count bigint", ["os", "nu"], buckets=1)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy("os", "nu").agg(F.count(F.lit(1)).alias("count"))
+        counts.merge(added, lambda rows: rows.groupBy("os", "nu").agg(F.sum("count").alias("count")), batch_id)
+
+    run_available(pairs, os.path.join(root, "checkpoint"), process=step)
+    return counts.latest(spark).select("os", "nu", "count", field_of().alias("field"), F.col("count").cast("string").alias("value"))
+
+
 def running_count_composite(spark, folder):
     """History of the per-(os, nu) count: one row per joined startup row."""
     starts = joins.startup_rows(events(spark, folder))
@@ -70,8 +95,8 @@ def hash_upsert_sink(spark, folder, store_dir: str | None = None):
     writes = hist.select(field_of().alias("field"), F.col("count").cast("string").alias("value"),
                          F.format_string("%020d", "count").alias("version"))
     store_dir = store_dir or new_work_dir(spark, "hash_upsert_sink")
-    kv.upsert(writes, HASH_NAME, "field", ["value"], "version", lambda: kv.FileStoreClient(store_dir))
-    stored = kv.read_file_store(spark, store_dir, HASH_NAME, "value:string")
+    kv.upsert(writes, store_dir, HASH_NAME, "field", ["value"], "version")
+    stored = kv.read_store(spark, store_dir, HASH_NAME, ["value"])
     return stored.select(F.lit(HASH_NAME).alias("hash"), F.col("key").alias("field"), "value")
 
 

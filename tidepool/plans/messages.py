@@ -12,13 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import cdc
+from tidepool.operators import cdc, row_history
+from tidepool.operators.select import keep_rows
 from tidepool.session import new_work_dir
 from tidepool.sinks import files, kv
+from tidepool.sinks.buckets import BucketTable
 from tidepool.sources import cdc as cdc_source
 from tidepool.sources import messages
 from tidepool.sources.tables import read_table, stream_source, stream_table
-from tidepool.streaming.runner import BatchCarry, run_available
+from tidepool.streaming.runner import run_available
 
 PERSONS = "persons"
 CHANGES = "change_events"
@@ -101,8 +103,7 @@ def _rowkey_step(out_dir: str, with_name: bool):
         try:
             rows = write_order(decoded.where(usable)).withColumn("ID", F.col("id").cast("string"))
             store = os.path.join(out_dir, "store")
-            kv.upsert(rows, PERSONS, "ID", ["name"] if with_name else ["ID"], "version",
-                      lambda: kv.FileStoreClient(store))
+            kv.upsert(rows, store, PERSONS, "ID", ["name"] if with_name else ["ID"], "version", batch_id)
             files.write_batch(decoded.where(rejected).select("partition", "offset", "value"),
                               os.path.join(out_dir, "rejected"), batch_id)
         finally:
@@ -115,7 +116,7 @@ def json_to_rowkey(spark, folder, out_dir: str | None = None):
     out_dir = out_dir or new_work_dir(spark, "json_to_rowkey")
     stream = stream_table(spark, folder, "person_messages")
     run_available(stream, os.path.join(out_dir, "checkpoint"), process=_rowkey_step(out_dir, with_name=False))
-    stored = kv.read_file_store(spark, os.path.join(out_dir, "store"), PERSONS, "ID:string")
+    stored = kv.read_store(spark, os.path.join(out_dir, "store"), PERSONS, ["ID"])
     return stored.select(F.col("key").alias("ID"))
 
 
@@ -123,7 +124,7 @@ def rowkey_upsert_sink(spark, folder, out_dir: str | None = None):
     """Decoded persons upserted by row key in write order; the last write per key wins."""
     out_dir = out_dir or new_work_dir(spark, "rowkey_upsert_sink")
     _rowkey_step(out_dir, with_name=True)(person_records(spark, folder), 0)
-    stored = kv.read_file_store(spark, os.path.join(out_dir, "store"), PERSONS, "name:string")
+    stored = kv.read_store(spark, os.path.join(out_dir, "store"), PERSONS, ["name"])
     return stored.select(F.col("key").alias("ID"), "name")
 
 
@@ -162,40 +163,37 @@ STATE_SCHEMA = ("db string, `table` string, id bigint, name string, "
 
 
 def merge_stream(spark, stream: DataFrame, out_dir: str, db_pattern: str | None = None,
-                 table_pattern: str | None = None) -> BatchCarry:
-    """Merge every micro-batch of changes into a versioned target table.
+                 table_pattern: str | None = None) -> BucketTable:
+    """Merge every micro-batch of changes into a target table; a batch rewrites only the buckets of its keys.
 
-    Each batch writes a new version of the whole target (replay-safe, no extra library). Where
-    Delta Lake is installed, ``sinks.delta.merge_latest`` merges the same rows in place and
-    rewrites only the touched files.
+    Where Delta Lake is installed, ``sinks.delta.merge_latest`` merges the same rows.
     """
-    carry = BatchCarry(os.path.join(out_dir, "target"), STATE_SCHEMA)
+    target = BucketTable(os.path.join(out_dir, "target"), STATE_SCHEMA, ["db", "table", "id"])
 
     def step(batch: DataFrame, batch_id: int) -> None:
         changes = cdc_source.decode_changes(batch)
         if db_pattern is not None:
             changes = cdc_source.select_tables(changes, db_pattern, table_pattern)
-        carry.write(cdc.merge_changes(carry.before(batch.sparkSession, batch_id), changes), batch_id)
+        target.merge(cdc.latest_events(changes), cdc.latest_states, batch_id)
 
     run_available(stream, os.path.join(out_dir, "checkpoint"), process=step)
-    return carry
+    return target
 
 
 def cdc_current_state(spark, folder, out_dir: str | None = None):
     """Current rows of ``app.user``, maintained from the change stream."""
     out_dir = out_dir or new_work_dir(spark, "cdc_current_state")
-    carry = merge_stream(spark, stream_table(spark, folder, CHANGES), out_dir, "app", r"app\.user")
-    state = carry.latest(spark)
-    if state is None:
-        return spark.createDataFrame([], "id bigint, name string")
-    return cdc.live_rows(state).select("id", "name")
+    target = merge_stream(spark, stream_table(spark, folder, CHANGES), out_dir, "app", r"app\.user")
+    return cdc.live_rows(target.latest(spark)).select("id", "name")
 
 
 def cdc_merge_upsert(spark, folder, out_dir: str | None = None):
     """All captured tables merged into one target keyed by ``(db, table, id)``."""
     out_dir = out_dir or new_work_dir(spark, "cdc_merge_upsert")
-    carry = merge_stream(spark, stream_table(spark, folder, CHANGES), out_dir)
-    state = carry.latest(spark)
-    if state is None:
-        return spark.createDataFrame([], "db string, `table` string, id bigint, name string")
-    return cdc.live_rows(state)
+    return cdc.live_rows(merge_stream(spark, stream_table(spark, folder, CHANGES), out_dir).latest(spark))
+
+
+def cdc_row_history(spark, folder):
+    """Every version of each row of ``app.user``, with the times between which it was current."""
+    changes = cdc_source.decode_changes(change_records(spark, folder), timed=True)
+    return row_history.row_versions(keep_rows(changes, (F.col("db") == "app") & (F.col("table") == "user")))

@@ -67,3 +67,18 @@ SELECT id, e.name AS name FROM last WHERE db = 'app' AND "table" = 'user' AND e.
 
 LIVE_ROWS_OF_ALL_TABLES = f"""WITH {CHANGES}
 SELECT db, "table", id, e.name AS name FROM last WHERE e.op <> 'd'"""
+
+USER_ROW_VERSIONS = f"""WITH {CHANGES}, events AS (
+  SELECT k.*, k.op <> 'd' AS alive, CASE WHEN k.op <> 'd' THEN k.after_name END AS name,
+         TRY_CAST(json_extract_string(e.value, '$.source.ts_ms') AS BIGINT) AS ts
+  FROM keyed k JOIN env e ON e."partition" = k."partition" AND e."offset" = k."offset"
+  WHERE k.db = 'app' AND k."table" = 'user'
+), marked AS (
+  SELECT *, coalesce(lag(alive) OVER w, false) AS was_alive, lag(name) OVER w AS was_named
+  FROM events WINDOW w AS (PARTITION BY id ORDER BY file, pos, "partition", "offset")
+), starts AS (
+  SELECT *, lead(ts) OVER w AS until, count(*) FILTER (alive) OVER w AS version FROM marked
+  WHERE alive <> was_alive OR name IS DISTINCT FROM was_named
+  WINDOW w AS (PARTITION BY id ORDER BY file, pos, "partition", "offset")
+)
+SELECT id, version, name, ts AS valid_from, until AS valid_to FROM starts WHERE alive"""

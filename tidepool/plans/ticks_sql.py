@@ -61,3 +61,11 @@ LATE_SHARE_PER_WORD = f"""WITH {TAGGED_TICKS}
 SELECT word, count(*) AS readings, count(*) FILTER (WHERE is_late) AS late,
        CAST(count(*) FILTER (WHERE is_late) AS DOUBLE) / count(*) AS late_share
 FROM tagged GROUP BY word"""
+
+WINDOWS_WITH_CLOSING_READING = f"""WITH {TAGGED_TICKS}, sums AS (
+  SELECT ws, word, CAST(sum(n) AS BIGINT) AS total FROM tagged WHERE NOT is_late GROUP BY ws, word
+), closed AS (
+  SELECT w.ws, min(t.seq) AS closed_by FROM (SELECT DISTINCT ws FROM sums) w JOIN ticks t ON t.ts_ms >= w.ws + 4999 GROUP BY w.ws
+)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end, word, total, closed_by
+FROM sums LEFT JOIN closed USING (ws)"""

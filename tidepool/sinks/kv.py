@@ -1,27 +1,49 @@
-"""Key-value sinks: a hash of fields (``HSET``) and a row-key store (puts by row key).
+"""Key-value sinks: a hash of fields and a row-key store, where the last write of a key wins.
 
-Rows are first reduced to the last write per key (``max_by`` on a version column, a partial
-aggregate), then each partition opens one client and sends its rows in batches. Because each key
-receives its final value and the value carries its version, replaying a batch changes nothing.
-
-The store is reached through a small client interface. ``FileStoreClient`` keeps puts as JSON
-files in a folder and serves as a stand-in where no store is reachable; ``redis_hash_client``
-uses the ``redis`` package when it is installed.
+Writes are first reduced to the last one per key (``max_by`` on a version, a partial aggregate). ``upsert`` keeps a
+store as a table in shared storage. ``send`` delivers the same rows to a running store through a client, one per
+partition; each key receives its final value, so repeating a batch changes nothing.
 """
 
 from __future__ import annotations
 
-import json
 import os
-import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.sinks.buckets import BucketTable
+
+
+def last_writes(df: DataFrame, key: str, value_cols: list[str], version: str) -> DataFrame:
+    """One row per key: ``key``, ``version`` and the values written with the highest version."""
+    last = df.groupBy(F.col(key).alias("key")).agg(
+        F.max_by(F.struct(*value_cols), version).alias("_v"), F.max(version).alias("version"))
+    return last.select("key", "version", *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+
+
+def store(root: str, namespace: str, value_cols: list[str]) -> BucketTable:
+    """The table of one namespace under ``root``; keys, versions and values are text."""
+    columns = ", ".join(f"`{c}` string" for c in ["key", "version", *value_cols])
+    return BucketTable(os.path.join(root, f"namespace={namespace.replace(':', '-')}"), columns, ["key"])
+
+
+def upsert(df: DataFrame, root: str, namespace: str, key: str, value_cols: list[str], version: str, batch_id: int = 0) -> None:
+    """Write the last value of every key into the table of ``namespace``; older versions never replace newer ones."""
+    writes = last_writes(df, key, value_cols, version)
+    store(root, namespace, value_cols).merge(
+        writes.select(*[F.col(c).cast("string") for c in writes.columns]),
+        lambda rows: last_writes(rows, "key", value_cols, "version"), batch_id)
+
+
+def read_store(spark: SparkSession, root: str, namespace: str, value_cols: list[str]) -> DataFrame:
+    """Content of a namespace: ``key`` and its values."""
+    return store(root, namespace, value_cols).latest(spark).select("key", *value_cols)
+
 
 class StoreClient:
-    """Writes ``(key, values, version)`` puts into one namespace (a hash or a table)."""
+    """Writes ``(key, values, version)`` puts into one namespace (a hash or a table) of a running store."""
 
     def put_many(self, namespace: str, rows: list[tuple[str, dict, int]]) -> None:
         raise NotImplementedError
@@ -30,22 +52,6 @@ class StoreClient:
         pass
 
 
-class FileStoreClient(StoreClient):
-    """Each ``put_many`` call becomes one JSON-lines file; readers keep the highest version per key."""
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def put_many(self, namespace, rows):
-        folder = os.path.join(self.root, f"namespace={namespace}")
-        os.makedirs(folder, exist_ok=True)
-        tmp = os.path.join(folder, f".{uuid.uuid4().hex}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for key, values, version in rows:
-                fh.write(json.dumps({"key": key, "version": version, "values": values}, ensure_ascii=False) + "\n")
-        os.replace(tmp, os.path.join(folder, f"put-{uuid.uuid4().hex}.json"))
-
-
 def redis_hash_client(host: str, port: int = 6379, **kw) -> Callable[[], StoreClient]:
     """A client factory for Redis hashes: ``HSET namespace key value`` per row, pipelined."""
     def make():
@@ -67,7 +73,9 @@ def redis_hash_client(host: str, port: int = 6379, **kw) -> Callable[[], StoreCl
     return make
 
 
-def _send(factory: Callable[[], StoreClient], namespace: str, value_cols: list[str], batch_size: int):
+def send(df: DataFrame, namespace: str, key: str, value_cols: list[str], version: str,
+         factory: Callable[[], StoreClient], batch_size: int = 500) -> None:
+    """Deliver the last value of every key to a running store, one client per partition."""
     def run(rows: Iterable):
         client = factory()
         try:
@@ -81,24 +89,5 @@ def _send(factory: Callable[[], StoreClient], namespace: str, value_cols: list[s
                 client.put_many(namespace, chunk)
         finally:
             client.close()
-    return run
-
 
-def upsert(df: DataFrame, namespace: str, key: str, value_cols: list[str], version: str,
-           factory: Callable[[], StoreClient], batch_size: int = 500) -> None:
-    """Write the last value (highest ``version``) of every key, one client per partition."""
-    last = df.groupBy(F.col(key).alias("key")).agg(
-        F.max_by(F.struct(*value_cols), version).alias("_v"), F.max(version).alias("version"))
-    rows = last.select("key", "version", *[F.col(f"_v.{c}").alias(c) for c in value_cols])
-    rows.foreachPartition(_send(factory, namespace, value_cols, batch_size))
-
-
-def read_file_store(spark: SparkSession, root: str, namespace: str, value_schema: str) -> DataFrame:
-    """Content of a ``FileStoreClient`` namespace: the highest-version values of every key."""
-    schema = f"key string, version string, values struct<{value_schema}>"
-    folder = os.path.join(root, f"namespace={namespace}")
-    if not os.path.isdir(folder):
-        return spark.createDataFrame([], f"key string, {value_schema.replace(':', ' ')}")
-    puts = spark.read.schema(schema).json(folder)
-    latest = puts.groupBy("key").agg(F.max_by("values", "version").alias("v"))
-    return latest.select("key", "v.*")
+    last_writes(df, key, value_cols, version).foreachPartition(run)

@@ -19,8 +19,11 @@ ENVELOPE_SCHEMA = (
 )
 
 
-def decode_changes(records: DataFrame) -> DataFrame:
-    """One row per non-tombstone record: partition, offset, op, before/after fields and source."""
+def decode_changes(records: DataFrame, timed: bool = False) -> DataFrame:
+    """One row per non-tombstone record: partition, offset, op, before/after fields and source.
+
+    With ``timed`` also ``ts_ms``, when the database made the change.
+    """
     env = records.where(F.col("value").isNotNull()).select(
         "partition", "offset", F.from_json("value", ENVELOPE_SCHEMA).alias("e"))
     return env.select(
@@ -28,7 +31,8 @@ def decode_changes(records: DataFrame) -> DataFrame:
         F.col("e.before.id").alias("before_id"), F.col("e.before.name").alias("before_name"),
         F.col("e.after.id").alias("after_id"), F.col("e.after.name").alias("after_name"),
         F.col("e.source.db").alias("db"), F.col("e.source.table").alias("table"),
-        F.col("e.source.file").alias("file"), F.col("e.source.pos").alias("pos"))
+        F.col("e.source.file").alias("file"), F.col("e.source.pos").alias("pos"),
+        *([F.col("e.source.ts_ms").alias("ts_ms")] if timed else []))
 
 
 def select_tables(changes: DataFrame, db_pattern: str, table_pattern: str) -> DataFrame:

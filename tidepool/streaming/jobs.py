@@ -21,7 +21,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import changelog, event_time, parse, running, tokens
@@ -199,20 +199,37 @@ def line_count_stream(lines: DataFrame, root: str, reject: str = "no", strict: b
     return keyed_totals_stream(counts, root, ["line"], "line string, count bigint")
 
 
-TAGGED_SCHEMA = ("seq bigint, ts_ms bigint, word string, n int, watermark bigint, "
-                 "window_start_ms bigint, window_end_ms bigint, is_late boolean")
+EMITTED_SCHEMA = "window_start timestamp, window_end timestamp, word string, total bigint, closed_by bigint"
+OPEN_SCHEMA = "window_start_ms bigint, window_end_ms bigint, word string, total bigint"
 
 
-def event_time_stream(ticks: DataFrame, root: str, size_ms: int = 5000, delay_ms: int = 0,
-                      width: tuple[int, int] | None = None) -> StreamPaths:
-    """Tag every valid reading on time or late by the batch rule, across micro-batches.
+def closing_readings(readings: DataFrame, ends: DataFrame, size_ms: int, delay_ms: int) -> DataFrame:
+    """``ends`` (window_end_ms) with ``closed_by``, the first of ``readings`` that moves the watermark past each.
 
-    The highest event time of earlier batches seeds each batch's watermark. On-time and late rows
-    both land in ``tagged``; late rows also go to the ``late`` side table. Unparsable lines and those
-    whose time is too far off for a window go to ``rejected``.
+    A reading closes every window up to a last one. Readings fold to the first one for each last window; going
+    down from the latest, the smallest ``seq`` so far is the one that closed a window. The running minimum runs in
+    two levels, so many windows spread over tasks.
+    """
+    seen = F.greatest(F.least("ts_ms", F.lit(event_time.MAX_MS)), F.lit(-event_time.MAX_MS)) - F.lit(delay_ms - 1)
+    first = readings.groupBy((seen - F.pmod(seen, F.lit(size_ms))).alias("window_end_ms")).agg(F.min("seq").alias("seq"))
+    both = first.withColumn("asked", F.lit(0)).unionByName(
+        ends.select("window_end_ms", F.lit(None).cast("bigint").alias("seq"), F.lit(1).alias("asked")))
+    swept = running.running_aggregate(both.withColumn("_down", -F.col("window_end_ms")), [], ["_down", "asked"],
+                                      [running.Agg("closed_by", "min", "seq")], width=(0, size_ms << 20))
+    return swept.where("asked = 1").select("window_end_ms", "closed_by")
+
+
+def window_emission_stream(ticks: DataFrame, root: str, size_ms: int = 5000, delay_ms: int = 0,
+                           width: tuple[int, int] | None = None) -> StreamPaths:
+    """Sums per word and event-time window, each emitted once, when a reading closes the window.
+
+    Between batches the job keeps the highest event time and the sums of open windows, so what it keeps follows the
+    number of open windows, not the length of the stream. Closed windows go to ``emitted`` with the ``seq`` of the
+    reading that closed them, readings that came too late to ``late``, and lines that don't parse or whose time is
+    too far off for a window to ``rejected``. The result is the same for any batching.
     """
     paths = StreamPaths(root)
-    high = BatchCarry(paths.high, "high bigint")
+    high, waiting = BatchCarry(paths.high, "high bigint"), BatchCarry(paths.open, OPEN_SCHEMA)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -227,16 +244,30 @@ def event_time_stream(ticks: DataFrame, root: str, size_ms: int = 5000, delay_ms
                 marked = marked.withColumn("_high", F.greatest("_high", F.lit(seed)))
             marked = marked.withColumn("watermark", F.try_subtract(F.col("_high"), F.lit(delay_ms))).drop("_high")
             tagged = event_time.tag_late(marked, size_ms=size_ms).persist()
-            files.write_batch(tagged, paths.tagged, batch_id)
             files.write_batch(tagged.where("is_late").select("seq", "word", "n"), paths.late, batch_id)
             start, end = event_time.window_bounds("ts_ms", size_ms)
             placed = parsed.withColumn("window_start_ms", start).withColumn("window_end_ms", end)
             files.write_batch(placed.where(~F.col(parse.VALID) | ~event_time.has_window()).select("seq", "line"),
                               paths.rejected, batch_id)
+
+            group = ["window_start_ms", "window_end_ms", "word"]
+            sums = tagged.where(~F.col("is_late") & event_time.has_window()).groupBy(*group).agg(
+                F.sum(F.col("n").cast("bigint")).alias("total"))
+            kept = waiting.before(spark, batch_id)
+            if kept is not None:
+                sums = kept.unionByName(sums).groupBy(*group).agg(F.sum("total").alias("total"))
+            sums = sums.persist()
+            closing = closing_readings(readings, sums.select("window_end_ms").distinct(), size_ms, delay_ms)
+            ended = sums.join(closing, "window_end_ms").persist()
+            files.write_batch(ended.where("closed_by IS NOT NULL").select(
+                F.timestamp_millis("window_start_ms").alias("window_start"), F.timestamp_millis("window_end_ms").alias("window_end"),
+                "word", "total", "closed_by"), paths.emitted, batch_id)
+            waiting.write(ended.where("closed_by IS NULL").select(*group, "total"), batch_id)
             top = tagged.agg(F.max("ts_ms").alias("m")).first()["m"]
             newest = max([v for v in (seed, top) if v is not None], default=None)
             high.write(spark.createDataFrame([(newest,)], "high bigint"), batch_id)
-            tagged.unpersist()
+            for used in (tagged, sums, ended):
+                used.unpersist()
         finally:
             parsed.unpersist()
 
@@ -244,6 +275,17 @@ def event_time_stream(ticks: DataFrame, root: str, size_ms: int = 5000, delay_ms
     return paths
 
 
+def window_emissions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """All windows a ``window_emission_stream`` has emitted, and those still open, whose ``closed_by`` is null."""
+    emitted = files.read_batches(spark, paths.emitted, EMITTED_SCHEMA)
+    still = BatchCarry(paths.open, OPEN_SCHEMA).latest(spark)
+    if still is None:
+        return emitted
+    return emitted.unionByName(still.select(
+        F.timestamp_millis("window_start_ms").alias("window_start"), F.timestamp_millis("window_end_ms").alias("window_end"),
+        "word", "total", F.lit(None).cast("bigint").alias("closed_by")))
+
+
 def native_event_windows(ticks: DataFrame, root: str, size: str = "5 seconds", delay: str = "0 seconds") -> str:
     """Per-word event-time window sums by Spark's own watermark (append mode).
 
