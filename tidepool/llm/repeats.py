@@ -5,15 +5,17 @@ text or another. Suffixes are sorted by mergesort. Two of them are compared by t
 prefixes: a binary search finds how far they agree, so a comparison takes eight steps for 200 bytes.
 
 1. Every window of ``size`` bytes names its smallest 64-byte hash. Equal windows name the same
-   hash, so only runs of windows whose name occurs twice in the corpus can repeat.
-2. Those runs travel with their bytes to the task of their name. Copies of a run are repeated as a
-   whole. Suffixes of the others are sorted among those that have the name at the same distance, and
-   neighbours that agree to the full depth, by hash and then by their bytes, are repeated.
-3. Names shared by more runs than ``most`` would fill a task. There, copies of a run are found by
-   digest, and the windows of one run of each kind are counted by two hashes, both with partial sums
-   before the shuffle.
-
-Texts are handled by digest: copies of a whole text are compared once.
+   hash, so only runs of windows whose name occurs twice in the corpus can repeat. A run also has a
+   hash of all its bytes, its kind.
+2. Runs of one name and kind are copies, repeated as a whole. One run of each kind travels with its
+   bytes to the task of its name, if the name has other kinds too or may repeat within the run.
+   There, suffixes are sorted among those that have the name at the same distance, and neighbours that
+   agree to the full depth, by hash and then by their bytes, are repeated.
+3. Names whose kinds hold more than ``most`` bytes would fill a task. There, the windows are counted by
+   two hashes, with partial sums before the shuffle.
+
+Texts are handled by digest: copies of a whole text are compared once. Texts are shuffled once, by their
+digest; both the step that takes bytes from them and the one that cuts them read that shuffle.
 """
 
 from __future__ import annotations
@@ -30,7 +32,9 @@ from tidepool.llm.store import materialise
 from tidepool.sources.tables import read_table
 
 SIZE, NAME = 200, 64
-SLICE_BYTES = 1 << 21
+RUN = ["windows", "name", "weight", "kind"]  # runs follow each other, so their numbers of windows place them
+SLICE_BYTES = 1 << 19
+NAME_BITS = 26  # size of the filter for names, as a power of two; 8 MB in all
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -68,22 +72,26 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def name_runs(data: np.ndarray, size: int = SIZE) -> list[np.ndarray]:
-    """Runs of windows with one name: first window, number of windows, name, weight.
+    """Runs of windows with one name, in order: number of windows, name, weight, kind.
 
     The weight is 2 where a run may repeat within itself, as periodic text does: some window then
-    begins with the name and another ends with it, at different places. It is 1 elsewhere.
+    begins with the name and another ends with it, at different places. It is 1 elsewhere. The kind is a
+    hash of the run's bytes.
     """
     if len(data) < size:
-        return [np.zeros(0, t) for t in (np.int32, np.int32, np.int64, np.int32)]
+        return [np.zeros(0, t) for t in (np.int32, np.int64, np.int8, np.int64)]
     grams = window_hashes(data, NAME)
     names = sliding_minimum(grams, size - NAME + 1)
     first = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
+    count = np.diff(np.r_[first, len(names)])
     place, reach = np.arange(len(names)), size - NAME
     low = np.minimum.reduceat(np.where(grams[:len(names)] == names, place, len(data)), first)
     high = np.maximum.reduceat(np.where(grams[reach:] == names, place + reach, -1), first)
     loops = (low < len(data)) & (high >= 0) & (low != high)
-    return [first.astype(np.int32), np.diff(np.r_[first, len(names)]).astype(np.int32), names[first].view(np.int64),
-            1 + loops.astype(np.int32)]
+    up, down = powers(len(data), BASES[1])
+    sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)])]
+    kinds = (sums[first + count + size - 1] - sums[first]) * down[first] + count.astype(np.uint64)
+    return [count.astype(np.int32), names[first].view(np.int64), 1 + loops.astype(np.int8), kinds.view(np.int64)]
 
 
 class Suffixes:
@@ -181,24 +189,44 @@ def spans_of(flags: np.ndarray, size: int) -> list[tuple[int, int]]:
 
 def _name_table(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [name_runs(np.frombuffer(x.as_buffer(), np.uint8), size) for x in batch.column(1)]
+        found = [name_runs(np.frombuffer(x.as_buffer(), np.uint8), size) for x in batch.column(2)]
         ends = pa.array(np.cumsum([0] + [len(f[0]) for f in found]).astype(np.int32))
         lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([f[i] for f in found]))) for i in range(4)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["digest", "first", "windows", "name", "weight"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], ["digest", "tag", *RUN])
+
+
+def _known_names(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row per run whose name is marked in ``bitmap``."""
+    for batch in batches:
+        lists = [batch.column(i) for i in range(2, 6)]
+        windows, name, *others = [x.flatten() for x in lists]
+        starts = lists[0].offsets.to_numpy() - lists[0].offsets[0].as_py()
+        text = np.repeat(np.arange(len(batch)), np.diff(starts))
+        before = np.r_[0, np.cumsum(windows.to_numpy(), dtype=np.int64)]
+        slot = name.to_numpy().view(np.uint64) >> np.uint64(64 - NAME_BITS)
+        kept = np.flatnonzero(bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+        text = text[kept]
+        first = pa.array((before[kept] - before[starts[text]]).astype(np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)), first,
+             *(v.take(pa.array(kept)) for v in (windows, name, *others))], ["digest", "tag", "first", *RUN])
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of each listed run."""
+    """The bytes of each listed run, from rows (row, body, digest, tag, wanted tag, runs)."""
     for batch in batches:
         digest, first, name, body = [], [], [], []
-        for d, text, runs in zip(batch.column(0), batch.column(1), batch.column(2)):
-            text = text.as_buffer()
+        for text, d, tag, wanted, runs in zip(*(batch.column(i) for i in range(1, 6))):
+            if tag != wanted:
+                continue
+            text, d, held = text.as_buffer(), d.as_py(), 0
             for run in runs.as_py():
-                digest.append(d.as_py()), first.append(run["first"]), name.append(run["name"])
+                digest.append(d), first.append(run["first"]), name.append(run["name"])
                 body.append(text[run["first"]:run["first"] + run["windows"] + size - 1].to_pybytes())
-            if sum(map(len, body[-1000:])) > SLICE_BYTES or len(body) > 20_000:
-                yield _run_batch(name, digest, first, body)
-                digest, first, name, body = [], [], [], []
+                held += len(body[-1])
+                if held > SLICE_BYTES or len(body) > 20_000:
+                    yield _run_batch(name, digest, first, body)
+                    digest, first, name, body, held = [], [], [], [], 0
         yield _run_batch(name, digest, first, body)
 
 
@@ -272,46 +300,56 @@ def _hash_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
                 ["digest", "from", "h1", "h2"])
 
 
-def repeated_ranges(df: DataFrame, text: str = "text", size: int = SIZE, most: int = 1000) -> DataFrame:
-    """Repeated byte ranges of each distinct text: digest (MD5, binary), copies, ranges.
+def _name_filter(names: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a mark for every name; other names may share a mark."""
+    slot = F.shiftrightunsigned("name", 64 - NAME_BITS)
+    words = names.groupBy(F.shiftright(slot, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(name, {64 - NAME_BITS}) & 63 as int))")).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (NAME_BITS - 6), np.uint64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return bitmap
 
-    ``ranges`` is an unsorted list of (from, to), overlapping where the windows do. A text that
-    occurs twice repeats as a whole, which ``copies`` tells. Null texts count as empty.
+
+def repeated_ranges(texts: DataFrame, size: int = SIZE, most: int = 2 * SLICE_BYTES) -> DataFrame:
+    """Repeated byte ranges of each distinct text: digest, copies, ranges.
+
+    ``texts`` comes from ``as_bytes``. ``ranges`` is an unsorted list of (from, to), overlapping where the windows
+    do. A text that occurs twice repeats as a whole, which ``copies`` tells.
     """
-    body = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    source = df.select(F.unhex(F.md5(body)).alias("digest"), body.alias("body")).where(F.length("body") >= size)
-    named = materialise(source.mapInArrow(lambda b: _name_table(b, size), "digest binary, first array<int>, "
-                                          "windows array<int>, name array<bigint>, weight array<int>"), "names")
-    distinct = materialise(named.groupBy("digest").agg(F.count("*").alias("copies"), F.first(
-        F.arrays_zip("first", "windows", "name", "weight")).alias("runs")), "texts")
-    runs = distinct.select("digest", F.explode("runs").alias("run")).select("digest", "run.*")
-    shared = runs.groupBy("name").agg(F.sum("weight").alias("total")).where("total > 1")
-    run = F.struct("first", "windows", "name")
-    listed = materialise(runs.join(shared, "name").groupBy("digest").agg(
-        F.collect_list(F.when(F.col("total") <= most, run)).alias("few"),
-        F.collect_list(F.when(F.col("total") > most, run)).alias("many")), "runs")
-    once = source.groupBy("digest").agg(F.first("body").alias("body"))
-
-    def cut(column: str) -> DataFrame:
-        wanted = listed.where(F.size(column) > 0).select("digest", F.col(column).alias("runs"))
-        return once.join(wanted, "digest").select("digest", "body", "runs").mapInArrow(
+    named = texts.where(F.length("body") >= size).select("digest", "tag", "body").mapInArrow(
+        lambda b: _name_table(b, size), "digest binary, tag bigint, windows array<int>, name array<bigint>, "
+                                        "weight array<tinyint>, kind array<bigint>")
+    distinct = materialise(named.groupBy("digest").agg(F.count("*").alias("copies"), F.min_by(
+        F.struct("tag", *RUN), "tag").alias("one")).select("digest", "one.*", "copies"), "texts")
+    shared = distinct.select(F.explode(F.arrays_zip("name", "weight")).alias("run")).groupBy("run.name").agg(
+        F.sum("run.weight").alias("total")).where("total > 1")
+    bitmap = _name_filter(shared)
+    runs = materialise(distinct.select("digest", "tag", *RUN).mapInArrow(
+        lambda b: _known_names(b, bitmap), "digest binary, tag bigint, first int, windows int, name bigint, weight tinyint, kind bigint"), "runs")
+
+    place = F.struct("digest", "tag", "first", "windows")
+    kinds = materialise(runs.groupBy("name", "kind").agg(
+        F.count("*").alias("n"), F.min(place).alias("one"), F.max("weight").alias("weight")), "kinds")
+    names = kinds.groupBy("name").agg(F.sum("weight").alias("total"), F.sum(F.col("one.windows") + size - 1).alias("bytes")).where("total > 1")
+    copied = runs.join(kinds.where("n > 1").select("name", "kind"), ["name", "kind"]).select(
+        "digest", F.col("first").alias("from"), (F.col("first") + F.col("windows") + size - 1).alias("to"))
+
+    def cut(chosen: DataFrame) -> DataFrame:
+        """One run of each kind of the chosen names, with its bytes."""
+        wanted = kinds.join(chosen.select("name"), "name").groupBy("one.digest", F.col("one.tag").alias("wanted")).agg(
+            F.collect_list(F.struct("one.first", "one.windows", "name")).alias("runs"))
+        return texts.join(wanted, "digest").select("row", "body", "digest", "tag", "wanted", "runs").mapInArrow(
             lambda b: _cut_runs(b, size), "name bigint, digest binary, first int, body binary")
 
-    found = (cut("few").repartition("name").sortWithinPartitions("name")
-             .mapInArrow(lambda b: _compare_runs(b, size), "digest binary, from int, to int"))
-    if listed.where(F.size("many") > 0).limit(1).count():
-        crowd = materialise(cut("many").withColumn("kind", F.unhex(F.md5("body"))), "crowd")
-        place = F.struct("digest", "first")
-        kinds = materialise(crowd.groupBy("kind").agg(F.count("*").alias("n"), F.min(place).alias("one")), "kinds")
-        copies = crowd.join(kinds.where("n > 1").select("kind"), "kind").select(
-            "digest", F.col("first").alias("from"), (F.col("first") + F.length("body")).alias("to"))
-        one_each = crowd.join(kinds, "kind").where(place == F.col("one")).select("name", "digest", "first", "body")
-        windows = materialise(one_each.mapInArrow(
+    found = copied.unionByName(cut(names.where(F.col("bytes") <= most)).repartition("name").sortWithinPartitions("name")
+                               .mapInArrow(lambda b: _compare_runs(b, size), "digest binary, from int, to int"))
+    crowded = names.where(F.col("bytes") > most)
+    if crowded.limit(1).count():
+        windows = materialise(cut(crowded).mapInArrow(
             lambda b: _hash_runs(b, size), "digest binary, from int, h1 bigint, h2 bigint"), "windows")
         twice = windows.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n > 1").select("h1", "h2")
-        found = found.unionByName(copies).unionByName(
-            windows.join(twice, ["h1", "h2"]).select("digest", "from", (F.col("from") + size).alias("to")))
-    ranges = found.groupBy("digest").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
+        found = found.unionByName(windows.join(twice, ["h1", "h2"]).select("digest", "from", (F.col("from") + size).alias("to")))
+    ranges = found.groupBy("digest").agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
     return distinct.select("digest", "copies").join(ranges, "digest", "left").where("copies > 1 or ranges is not null")
 
 
@@ -330,12 +368,23 @@ def _repeats(text: bytes, copies: int | None, ranges: list[dict] | None, size: i
     return [(0, len(text))] if copies and copies > 1 and len(text) >= size else merged(ranges or [])
 
 
-def with_ranges(df: DataFrame, text: str, size: int) -> DataFrame:
-    """Rows of ``df`` as struct ``row``, with the text's bytes and its repeated ranges."""
+def as_bytes(df: DataFrame, text: str = "text") -> DataFrame:
+    """Texts as bytes: row (the other columns, and whether the text is null), body, digest and tag.
+
+    The tag tells copies of a text apart by their other columns. Null texts count as empty.
+    """
+    others = [F.col(f"`{c}`") for c in df.columns if c != text]
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), body.alias("body"),
-                     F.unhex(F.md5(body)).alias("digest"))
-    return rows.join(repeated_ranges(df, text, size), "digest", "left").select("row", "body", "copies", "ranges")
+    return df.select(F.struct(*others, F.col(text).isNull().alias("_missing")).alias("row"), body.alias("body"),
+                     F.coalesce(F.unhex(F.md5(body)), F.lit(b"")).alias("digest"), F.xxhash64(*others).alias("tag"))
+
+
+def with_ranges(df: DataFrame, text: str, size: int) -> DataFrame:
+    """Rows of ``df`` as ``row`` and ``body``, see ``as_bytes``, with the repeated ranges of the text."""
+    texts = as_bytes(df, text)
+    ranges = repeated_ranges(texts, size)
+    # All columns go on, as they do when bytes are taken from the texts: so Spark shuffles the texts once for both.
+    return texts.join(ranges, "digest", "left").select("row", "body", "digest", "tag", "copies", "ranges")
 
 
 def removal_report(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = SIZE) -> DataFrame:
@@ -343,7 +392,7 @@ def removal_report(df: DataFrame, key: str = "doc_id", text: str = "text", size:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for body, copies, ranges in zip(*(batch.column(i) for i in (1, 2, 3))):
+            for body, copies, ranges in zip(*(batch.column(i) for i in (1, 4, 5))):
                 body = body.as_py()
                 spans = _repeats(body, copies.as_py(), ranges.as_py(), size)
                 kept = hashlib.sha256()
@@ -352,12 +401,11 @@ def removal_report(df: DataFrame, key: str = "doc_id", text: str = "text", size:
                 out.append((len(body), sum(b - a for a, b in spans), len(spans), kept.hexdigest()))
             columns = list(zip(*out)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string())))],
+                [batch.column(0).field(key), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string())))],
                 [key, "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    rows = with_ranges(df.select(key, text), text, size).select(F.col("row")[key].alias(key), "body", "copies", "ranges")
-    kind = rows.schema[key].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{key}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+    kind = df.schema[key].dataType.simpleString()
+    return with_ranges(df.select(key, text), text, size).mapInArrow(run, f"`{key}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,7 +420,7 @@ def without_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for body, copies, ranges in zip(*(batch.column(i) for i in (1, 2, 3))):
+            for body, copies, ranges in zip(*(batch.column(i) for i in (1, 4, 5))):
                 body, out, last = body.as_py(), [], 0
                 for a, b in _repeats(body, copies.as_py(), ranges.as_py(), size):
                     while a < b and body[a] & 0xC0 == 0x80:
@@ -387,6 +435,6 @@ def without_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     rows = with_ranges(docs, "text", size)
     cleaned = rows.mapInArrow(run, rows.select("row", F.lit("").alias("body")).schema)
     return cleaned.select(*[
-        F.when(F.col("row.text").isNotNull(), F.col("body")).alias(c) if c == "text"
+        F.when(~F.col("row._missing"), F.col("body")).alias(c) if c == "text"
         else F.length("body").cast(docs.schema[c].dataType).alias(c) if c == "n_chars"
         else F.col("row")[c].alias(c) for c in columns])
