@@ -83,6 +83,7 @@ def brute_repeats(rows, width):
 def test_repeats_equal_brute_force(spark, monkeypatch, most):
     shared, other = "".join(random.Random(3).choices("abcdef é", k=260)), texts(4, 6, 300)
     rows = ODD + other + [other[0] + shared + other[1], shared[7:] + other[2], shared, "ab" * 101, "abcdefghij" * 21, "q" * 210, other[5], other[5]]
+    monkeypatch.setattr(repeats, "PART_BYTES", 500)
     find = repeats.repeated_ranges
     monkeypatch.setattr(repeats, "repeated_ranges", lambda texts, size: find(texts, size, most))
     found = {r["doc_id"]: tuple(r)[1:] for r in repeats.removal_report(table(spark, rows)).collect()}

@@ -14,8 +14,8 @@ prefixes: a binary search finds how far they agree, so a comparison takes eight
 3. Names whose kinds hold more than ``most`` bytes would fill a task. There, the windows are counted by
    two hashes, with partial sums before the shuffle.
 
-Texts are handled by digest: copies of a whole text are compared once. Texts are shuffled once, by their
-digest; both the step that takes bytes from them and the one that cuts them read that shuffle.
+Texts are handled by digest: copies of a whole text are compared once. Only texts that may hold a repeat are
+shuffled, once, by their digest; both the step that takes bytes from them and the one that cuts them read that.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ from tidepool.sources.tables import read_table
 
 SIZE, NAME = 200, 64
 RUN = ["windows", "name", "weight", "kind"]  # runs follow each other, so their numbers of windows place them
-SLICE_BYTES = 1 << 19
-NAME_BITS = 26  # size of the filter for names, as a power of two; 8 MB in all
+SLICE_BYTES, PART_BYTES = 1 << 19, 1 << 20
+MARK_BITS, TEXT_BITS = 26, 24  # sizes of the filters for names and texts, as powers of two: 8 and 2 MB of marks
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -80,6 +80,9 @@ def name_runs(data: np.ndarray, size: int = SIZE) -> list[np.ndarray]:
     """
     if len(data) < size:
         return [np.zeros(0, t) for t in (np.int32, np.int64, np.int8, np.int64)]
+    if len(data) > PART_BYTES + size:  # long texts are taken in parts, which only cuts a run in two
+        parts = [name_runs(data[i:i + PART_BYTES + size - 1], size) for i in range(0, len(data) - size + 1, PART_BYTES)]
+        return [np.concatenate(column) for column in zip(*parts)]
     grams = window_hashes(data, NAME)
     names = sliding_minimum(grams, size - NAME + 1)
     first = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
@@ -195,16 +198,16 @@ def _name_table(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], ["digest", "tag", *RUN])
 
 
-def _known_names(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per run whose name is marked in ``bitmap``."""
+def _known_names(batches: Iterator[pa.RecordBatch], names: np.ndarray, texts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row per run whose name is marked in ``names``, for texts whose mark is in ``texts``."""
     for batch in batches:
-        lists = [batch.column(i) for i in range(2, 6)]
+        batch = batch.filter(pa.array(_marked(texts, batch.column(2).to_numpy())))
+        lists = [batch.column(i) for i in range(3, 7)]
         windows, name, *others = [x.flatten() for x in lists]
         starts = lists[0].offsets.to_numpy() - lists[0].offsets[0].as_py()
         text = np.repeat(np.arange(len(batch)), np.diff(starts))
         before = np.r_[0, np.cumsum(windows.to_numpy(), dtype=np.int64)]
-        slot = name.to_numpy().view(np.uint64) >> np.uint64(64 - NAME_BITS)
-        kept = np.flatnonzero(bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+        kept = np.flatnonzero(_marked(names, name.to_numpy()))
         text = text[kept]
         first = pa.array((before[kept] - before[starts[text]]).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
@@ -300,57 +303,85 @@ def _hash_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
                 ["digest", "from", "h1", "h2"])
 
 
-def _name_filter(names: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a mark for every name; other names may share a mark."""
-    slot = F.shiftrightunsigned("name", 64 - NAME_BITS)
-    words = names.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(name, {64 - NAME_BITS}) & 63 as int))")).alias("bits")).toArrow()
-    bitmap = np.zeros(1 << (NAME_BITS - 6), np.uint64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+def _words(df: DataFrame, column: str, bits: int) -> DataFrame:
+    """Marks for the hashes in ``column``, by their first ``bits`` bits: word and its 64 marks.
+
+    However many hashes there are, this table has a fixed greatest size. Other hashes may share a mark, so what it
+    rules out is never needed, and what it lets through is looked at again.
+    """
+    place = F.expr(f"cast(shiftrightunsigned(`{column}`, {64 - bits}) & 63 as int)")
+    return df.groupBy(F.shiftrightunsigned(column, 70 - bits).alias("word")).agg(F.bit_or(F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), place)).alias("marks"))
+
+
+def _bitmap(df: DataFrame, column: str) -> np.ndarray:
+    words = _words(df, column, MARK_BITS).toArrow()
+    bitmap = np.zeros(1 << (MARK_BITS - 6), np.uint64)
+    bitmap[words["word"].to_numpy()] = words["marks"].to_numpy().view(np.uint64)
     return bitmap
 
 
-def repeated_ranges(texts: DataFrame, size: int = SIZE, most: int = 2 * SLICE_BYTES) -> DataFrame:
-    """Repeated byte ranges of each distinct text: digest, copies, ranges.
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = hashes.view(np.uint64) >> np.uint64(64 - MARK_BITS)
+    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
 
-    ``texts`` comes from ``as_bytes``. ``ranges`` is an unsorted list of (from, to), overlapping where the windows
-    do. A text that occurs twice repeats as a whole, which ``copies`` tells.
+def _split(texts: DataFrame, digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts that may have one of ``digests``, and those that have none."""
+    words = materialise(_words(digests.select(F.xxhash64("digest").alias("hash")), "hash", TEXT_BITS), "marks")
+    slot = F.shiftrightunsigned(F.xxhash64("digest"), 64 - TEXT_BITS)
+    looked = texts.withColumn("word", F.shiftright(slot, 6)).join(F.broadcast(words), "word", "left")
+    mark = F.coalesce(F.call_function("shiftright", F.col("marks"), slot.bitwiseAND(F.lit(63)).cast("int")).bitwiseAND(F.lit(1)), F.lit(0))
+    return looked.where(mark == 1).select(*texts.columns), looked.where(mark == 0).select(*texts.columns)
+
+
+def repeated_ranges(texts: DataFrame, size: int = SIZE, most: int = 2 * SLICE_BYTES) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Repeated byte ranges of each distinct text: a table of digest, copies and ranges.
+
+    ``texts`` comes from ``as_bytes``; the first two tables returned are those that may be in the third, and those
+    that aren't. ``ranges`` is an unsorted list of (from, to), overlapping where the windows do. A text that occurs twice
+    repeats as a whole, which ``copies`` tells.
     """
-    named = texts.where(F.length("body") >= size).select("digest", "tag", "body").mapInArrow(
+    mark = F.xxhash64("digest", "tag")
+    named = materialise(texts.where(F.length("body") >= size).select("digest", "tag", "body").mapInArrow(
         lambda b: _name_table(b, size), "digest binary, tag bigint, windows array<int>, name array<bigint>, "
-                                        "weight array<tinyint>, kind array<bigint>")
-    distinct = materialise(named.groupBy("digest").agg(F.count("*").alias("copies"), F.min_by(
-        F.struct("tag", *RUN), "tag").alias("one")).select("digest", "one.*", "copies"), "texts")
-    shared = distinct.select(F.explode(F.arrays_zip("name", "weight")).alias("run")).groupBy("run.name").agg(
+                                        "weight array<tinyint>, kind array<bigint>"), "names")
+    distinct = materialise(named.groupBy("digest").agg(F.count("*").alias("copies"), F.min("tag").alias("tag")), "texts")
+    shared = named.select(F.explode(F.arrays_zip("name", "weight")).alias("run")).groupBy("run.name").agg(
         F.sum("run.weight").alias("total")).where("total > 1")
-    bitmap = _name_filter(shared)
-    runs = materialise(distinct.select("digest", "tag", *RUN).mapInArrow(
-        lambda b: _known_names(b, bitmap), "digest binary, tag bigint, first int, windows int, name bigint, weight tinyint, kind bigint"), "runs")
+    # Of the copies of a text one is enough. Should more get through, their runs are copies too.
+    known, chosen = _bitmap(shared, "name"), _bitmap(distinct.select(mark.alias("mark")), "mark")
+    runs = materialise(named.select("digest", "tag", mark.alias("mark"), *RUN).mapInArrow(
+        lambda b: _known_names(b, known, chosen),
+        "digest binary, tag bigint, first int, windows int, name bigint, weight tinyint, kind bigint"), "runs")
 
     place = F.struct("digest", "tag", "first", "windows")
     kinds = materialise(runs.groupBy("name", "kind").agg(
         F.count("*").alias("n"), F.min(place).alias("one"), F.max("weight").alias("weight")), "kinds")
+    copied = materialise(runs.join(kinds.where("n > 1").select("name", "kind"), ["name", "kind"]).select(
+        "digest", F.col("first").alias("from"), (F.col("first") + F.col("windows") + size - 1).alias("to")), "copied")
     names = kinds.groupBy("name").agg(F.sum("weight").alias("total"), F.sum(F.col("one.windows") + size - 1).alias("bytes")).where("total > 1")
-    copied = runs.join(kinds.where("n > 1").select("name", "kind"), ["name", "kind"]).select(
-        "digest", F.col("first").alias("from"), (F.col("first") + F.col("windows") + size - 1).alias("to"))
-
-    def cut(chosen: DataFrame) -> DataFrame:
-        """One run of each kind of the chosen names, with its bytes."""
-        wanted = kinds.join(chosen.select("name"), "name").groupBy("one.digest", F.col("one.tag").alias("wanted")).agg(
-            F.collect_list(F.struct("one.first", "one.windows", "name")).alias("runs"))
+    compared = materialise(kinds.join(names, "name").groupBy("one.digest", F.col("one.tag").alias("wanted")).agg(*[
+        F.collect_list(F.when(crowded == (F.col("bytes") > most), F.struct("one.first", "one.windows", "name"))).alias(column)
+        for column, crowded in (("few", F.lit(False)), ("many", F.lit(True)))]), "compared")
+    repeated = distinct.where("copies > 1").select("digest")
+    texts, others = _split(texts, repeated.union(copied.select("digest")).union(compared.select("digest")))
+
+    def cut(column: str) -> DataFrame:
+        """One run of each kind, with its bytes."""
+        wanted = compared.where(F.size(column) > 0).select("digest", "wanted", F.col(column).alias("runs"))
         return texts.join(wanted, "digest").select("row", "body", "digest", "tag", "wanted", "runs").mapInArrow(
             lambda b: _cut_runs(b, size), "name bigint, digest binary, first int, body binary")
 
-    found = copied.unionByName(cut(names.where(F.col("bytes") <= most)).repartition("name").sortWithinPartitions("name")
+    found = copied.unionByName(cut("few").repartition("name").sortWithinPartitions("name")
                                .mapInArrow(lambda b: _compare_runs(b, size), "digest binary, from int, to int"))
-    crowded = names.where(F.col("bytes") > most)
-    if crowded.limit(1).count():
-        windows = materialise(cut(crowded).mapInArrow(
+    if compared.where(F.size("many") > 0).limit(1).count():
+        windows = materialise(cut("many").mapInArrow(
             lambda b: _hash_runs(b, size), "digest binary, from int, h1 bigint, h2 bigint"), "windows")
         twice = windows.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n > 1").select("h1", "h2")
         found = found.unionByName(windows.join(twice, ["h1", "h2"]).select("digest", "from", (F.col("from") + size).alias("to")))
     ranges = found.groupBy("digest").agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
-    return distinct.select("digest", "copies").join(ranges, "digest", "left").where("copies > 1 or ranges is not null")
+    return texts, others, distinct.select("digest", "copies").join(ranges, "digest", "left").where("copies > 1 or ranges is not null")
 
 
 def merged(ranges: list[dict]) -> list[tuple[int, int]]:
@@ -381,10 +412,11 @@ def as_bytes(df: DataFrame, text: str = "text") -> DataFrame:
 
 def with_ranges(df: DataFrame, text: str, size: int) -> DataFrame:
     """Rows of ``df`` as ``row`` and ``body``, see ``as_bytes``, with the repeated ranges of the text."""
-    texts = as_bytes(df, text)
-    ranges = repeated_ranges(texts, size)
+    texts, others, ranges = repeated_ranges(as_bytes(df, text), size)
+    columns = ["row", "body", "digest", "tag", "copies", "ranges"]
     # All columns go on, as they do when bytes are taken from the texts: so Spark shuffles the texts once for both.
-    return texts.join(ranges, "digest", "left").select("row", "body", "digest", "tag", "copies", "ranges")
+    found = texts.join(ranges, "digest", "left").select(*columns)
+    return found.unionByName(others.select("*", *[F.lit(None).cast(found.schema[c].dataType).alias(c) for c in columns[4:]]))
 
 
 def removal_report(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = SIZE) -> DataFrame:
