@@ -249,3 +249,18 @@ def test_joined_streams_count_every_pair_once(spark, work):
     write_parts(spark, events[1:], EVENT_SCHEMA, left, 2)
     write_parts(spark, products[4:], product_schema, right, 4)
     assert sorted(tuple(r)[2:] for r in counted().collect()) == [(1, "null0", "1"), (3, "iOS1", "3")]
+
+
+def test_insert_follows_the_schema_and_options_of_its_sink(spark, work):
+    from pyspark.sql.types import LongType, StringType, StructType
+    from tidepool.streaming.sql import SinkSpec, SourceSpec, run_insert
+    data = os.path.join(work, "in")
+    write_parts(spark, [(1, "a"), (2, None)], "n int, word string", data, 2)
+    source = SourceSpec("words", "parquet", data, spark.read.parquet(data).schema)
+    table = StructType().add("id", LongType()).add("name", StringType())
+    sink = SinkSpec("people", "csv", os.path.join(work, "out"), {"sep": ";"}, table)
+    run_insert(spark, "INSERT INTO people SELECT n, word FROM words", [source], [sink], os.path.join(work, "checkpoint"))
+    assert sorted(r[0] for r in spark.read.text(sink.path).collect()) == ["1;a", "2;"]
+    for query in ("SELECT n FROM words", "SELECT word, n FROM words"):
+        with pytest.raises(Exception):
+            run_insert(spark, f"INSERT INTO people {query}", [source], [sink], os.path.join(work, "other"))

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from tidepool.operators import cdc, row_history
 from tidepool.operators.select import keep_rows
@@ -138,9 +139,10 @@ def insert_select(spark, folder, out_dir: str | None = None,
                         schema=person_records(spark, folder).schema,
                         options=options,
                         decode=messages.accepted_persons)
-    sink = SinkSpec(name="persons", format="parquet", path=os.path.join(out_dir, "persons"))
+    sink = SinkSpec(name="persons", format="parquet", path=os.path.join(out_dir, "persons"),
+                    schema=StructType().add("id", LongType()).add("name", StringType()), options={"compression": "zstd"})
     run_insert(spark, statement, [source], [sink], os.path.join(out_dir, "checkpoint"))
-    return spark.read.schema("id bigint, name string").parquet(sink.path)
+    return spark.read.schema(sink.schema).parquet(sink.path)
 
 
 def change_records(spark, folder) -> DataFrame:

@@ -75,17 +75,18 @@ class BatchCarry:
 
 
 def run_available(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None] | None = None,
-                  sink_path: str | None = None, output_mode: str = "append", fmt: str = "parquet") -> StreamingQuery:
+                  sink_path: str | None = None, output_mode: str = "append", fmt: str = "parquet",
+                  options: dict[str, str] | None = None) -> StreamingQuery:
     """Process everything available now, then stop; resumable from ``checkpoint``.
 
     Either ``process`` runs per micro-batch (``foreachBatch``) or rows go to a file sink at
-    ``sink_path`` (exactly-once through the sink's own log).
+    ``sink_path`` (exactly-once through the sink's own log), written with ``options``.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if process is not None:
         writer = writer.foreachBatch(process).outputMode(output_mode)
     else:
-        writer = writer.format(fmt).option("path", sink_path).outputMode(output_mode)
+        writer = writer.format(fmt).options(**(options or {})).option("path", sink_path).outputMode(output_mode)
     query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:

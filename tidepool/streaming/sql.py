@@ -39,11 +39,23 @@ class SourceSpec:
 
 @dataclass
 class SinkSpec:
-    """A table sink declared by name, format, path and options."""
+    """A table sink declared by name, format, path, schema and options.
+
+    With a schema, the columns of a query go to those of the sink by position, as in SQL, and are widened to
+    their types. A query with other types or another number of columns is refused before it starts.
+    """
     name: str
     format: str
     path: str
     options: dict = field(default_factory=dict)
+    schema: StructType | None = None
+
+    def fit(self, rows: DataFrame) -> DataFrame:
+        if self.schema is None:
+            return rows
+        if len(rows.columns) != len(self.schema):
+            raise ValueError(f"{self.name} has {len(self.schema)} columns, the query gives {len(rows.columns)}")
+        return rows.toDF(*self.schema.names).to(self.schema)
 
 
 def register_stream(df: DataFrame, name: str) -> DataFrame:
@@ -65,6 +77,4 @@ def run_insert(spark: SparkSession, statement: str, sources: list[SourceSpec], s
     sink = by_name[target.lower()]
     for src in sources:
         register_stream(src.open(spark), src.name)
-    result = spark.sql(query)
-    stream = result
-    return run_available(stream, checkpoint, sink_path=sink.path, fmt=sink.format)
+    return run_available(sink.fit(spark.sql(query)), checkpoint, sink_path=sink.path, fmt=sink.format, options=sink.options)
