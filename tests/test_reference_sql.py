@@ -95,6 +95,13 @@ PAIRS = [
     (ticks.late_share_per_word, ticks_sql.LATE_SHARE_PER_WORD),
     (app.normalised_startups, app_sql.NORMALISED_STARTUPS_PER_OS),
     (access.access_reject_reasons, access_sql.REJECTED_LINES_BY_REASON),
+    (app.active_users, app_sql.ACTIVE_USERS_PER_DAY),
+    (app.app_events_without_retries, app_sql.EVENTS_STORED_ONCE),
+    (app.push_attribution, app_sql.PAYMENTS_WITH_LAST_PUSH),
+    (app.hot_products, app_sql.TOP_CLICKED_PRODUCTS_PER_HOUR),
+    (app.bought_together, app_sql.PRODUCTS_WITH_COMMON_BUYERS),
+    (messages.invoice_balance, messages_sql.INVOICES_AT_END_OF_DAY),
+    (ticks.reading_outliers, ticks_sql.READINGS_FAR_FROM_MEDIAN),
 ]
 
 

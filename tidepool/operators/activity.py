@@ -1,4 +1,4 @@
-"""User behaviour over time: sessions, retention and funnels.
+"""User behaviour over time: sessions, retention, funnels, active users and what an action is credited to.
 
 One user may own a large share of all rows. So rows are first combined per user and stretch of time, partly
 before the shuffle, and only what is left of each stretch meets in one place per user.
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.running import Agg, running_aggregate
+
 LAST_MS = 253_402_300_799_999  # the end of the year 9999
 SLOT_MS = 60_000
 DAY_MS = 86_400_000
@@ -77,3 +79,36 @@ def steps_reached(rows: DataFrame, steps: list[str], user: str = "uid", time: st
         F.collect_list(F.struct("_slot", "_after")).alias("_slots"), F.min("_kept").alias("kept"))
     reached = F.reduce(F.array_sort("_slots"), F.lit(0), lambda taken, slot: F.get(slot["_after"], taken))
     return users.select(user, reached.alias("reached"), "kept")
+
+
+def active_users(rows: DataFrame, spans: dict[str, int], user: str = "uid", time: str = "time") -> DataFrame:
+    """Distinct users per UTC day, and over the days up to it: day and one column per entry of ``spans`` (name: days).
+
+    A user enters a count on an active day and leaves it after ``days`` days, or on the next active day, when they
+    enter again. So each active day gives one entry and one exit per span, however long it is, and the counts are
+    running sums over days. Days without an active user give no row.
+    """
+    days = rows.select(user, F.floor(F.col(time) / DAY_MS).cast("int").alias("_day")).distinct()
+    following = F.lead("_day").over(Window.partitionBy(user).orderBy("_day"))
+    moves = days.withColumn("_next", following).select(F.inline(F.array(
+        F.struct(F.col("_day").alias("_on"), F.lit(1).alias("_starts"), *[F.lit(1).alias(name) for name in spans]),
+        *[F.struct(F.least("_next", F.col("_day") + length).alias("_on"), F.lit(0).alias("_starts"),
+                   *[F.lit(-1 if name == ends else 0).alias(name) for name in spans]) for ends, length in spans.items()])))
+    per_day = moves.groupBy("_on").agg(*[F.sum(name).alias(name) for name in ("_starts", *spans)])
+    upto = Window.orderBy("_on").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per calendar day
+    counts = per_day.select("_on", "_starts", *[F.sum(name).over(upto).alias(name) for name in spans])
+    return counts.where("_starts > 0").select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("_on")).alias("day"), *spans)
+
+
+def last_before(rows: DataFrame, cause: Column, user: str = "uid", time: str = "time", key: str = "id", **kw) -> DataFrame:
+    """For every row that is no ``cause``, the latest earlier cause of the same user: key, cause_key, delay_ms.
+
+    Causes at the row's own time don't count. Of causes at the same time, the one with the lowest key is taken.
+    Without any, both columns are null. The search runs in two levels, so a user's rows are spread over many tasks.
+    """
+    marked = rows.select(user, time, key, F.coalesce(cause, F.lit(False)).alias("_cause"))
+    # The complement of a key falls as the key rises, for every 64-bit value.
+    latest = F.when(F.col("_cause"), F.struct(F.col(time).alias("at"), F.bitwise_not(key).alias("rest")))
+    found = running_aggregate(marked, [user], [time, "_cause", key], [Agg("_latest", "max", latest)], **kw)
+    return found.where(~F.col("_cause")).select(key, F.bitwise_not("_latest.rest").alias("cause_key"),
+                                                (F.col(time) - F.col("_latest.at")).alias("delay_ms"))

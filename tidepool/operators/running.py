@@ -13,9 +13,13 @@ into buckets and the work is done in two levels:
 3. a join of the two on ``(key, bucket)``. Both branches share the exchange of step 1, so the
    rows are scanned and shuffled once.
 
+Sharing needs both branches to read the same columns. Where the rows carry others besides the key, the
+order and the aggregated values, the totals are aggregated beside the scan instead: the rows are
+still shuffled once, and the second scan sends only one line per key and bucket.
+
 Sum, count, max, min and first combine this way. The bucket width comes from one summary row
-(min, max, count of the order column) so that buckets hold about ``target_rows`` rows whatever
-the density of the order column.
+(deciles and count of the order column) so that most buckets hold about ``target_rows`` rows, even
+with some values far off.
 """
 
 from __future__ import annotations
@@ -51,13 +55,15 @@ _PRIOR = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min, "first": F.f
 def bucket_width(df: DataFrame, order: str, target_rows: int = DEFAULT_TARGET_ROWS) -> tuple[int, int]:
     """``(low, width)`` so that buckets ``(order - low) div width`` hold about ``target_rows`` rows.
 
-    Pass the unfiltered source table where possible: only its order column is read.
+    Pass the unfiltered source table where possible: only its order column is read. The width follows the
+    middle four fifths of the values, so a few far-off ones don't push all others into one bucket.
     """
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
+    row = df.agg(F.min(order).alias("lo"), F.percentile_approx(order, [0.1, 0.9], 1000).alias("mid"),
+                 F.count(order).alias("n")).first()
     if row is None or not row["n"] or row["lo"] is None:
         return 0, 1
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    width = max(1, math.ceil(span * target_rows / max(1, int(row["n"]))))
+    span = int(row["mid"][1]) - int(row["mid"][0]) + 1
+    width = max(1, math.ceil(span * target_rows / (0.8 * int(row["n"]))))
     return int(row["lo"]), width
 
 
@@ -101,9 +107,8 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: li
     value covers strictly earlier rows only (NULL for a key's first row). Kinds: sum, count,
     max, min and first (the value of the key's first row).
 
-    The input is read and shuffled once: the rows are exchanged on ``(key, bucket)`` for the
-    window, the bucket totals are aggregated from the window's output without another exchange,
-    and the small table of earlier-bucket totals is joined back on the same keys.
+    The rows are shuffled once, on ``(key, bucket)`` for the window, and the small table of
+    earlier-bucket totals is joined back on the same keys.
     """
     keys = list(keys)
     low, step = width or bucket_width(df, order[0], target_rows)
@@ -120,8 +125,13 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: li
         local = local.withColumn(f"_l{i}", _LOCAL[a.how](a.column()).over(upto))
         if exclusive:
             local = local.withColumn(f"_x{i}", _LOCAL[a.how](a.column()).over(before_row))
-    last_row = F.struct(*order)
-    totals = local.groupBy(*part).agg(*[F.max_by(f"_l{i}", last_row).alias(f"_t{i}") for i in range(len(aggs))])
+    place = F.struct(*order)
+    if set(df.columns) <= {*keys, *order, *[a.value for a in aggs if isinstance(a.value, str)]}:
+        totals = local.groupBy(*part).agg(*[F.max_by(f"_l{i}", place).alias(f"_t{i}") for i in range(len(aggs))])
+    else:
+        totals = staged.groupBy(*part).agg(*[
+            (F.min_by(a.column(), place) if a.how == "first" else _LOCAL[a.how](a.column())).alias(f"_t{i}")
+            for i, a in enumerate(aggs)])
     earlier = (Window.partitionBy(*kcols) if kcols else Window.partitionBy()).orderBy(BUCKET)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*part, F.count(F.lit(1)).over(earlier).alias("_e"),

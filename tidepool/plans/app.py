@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import java_trim, null_text
-from tidepool.operators import activity, joins, running, tokens
+from tidepool.operators import activity, affinity, joins, running, tokens
 from tidepool.plans.buckets import table_buckets
 from tidepool.session import new_work_dir
 from tidepool.sinks import kv
@@ -206,3 +206,43 @@ def channel_funnel(spark, folder):
     return counts.select("channel", F.inline(F.array(*[
         F.struct(F.lit(i).alias("step"), F.lit(name).alias("event"), F.col(f"_{i}").alias("users"))
         for i, name in enumerate(FUNNEL, 1)])))
+
+
+def active_users(spark, folder):
+    """Active users per day, with those of the last 7 and the last 30 days beside them."""
+    used = events(spark, folder).select("uid", "time").where(F.col("uid").isNotNull() & activity.has_time())
+    return activity.active_users(used, {"daily": 1, "weekly": 7, "monthly": 30})
+
+
+def app_events_without_retries(spark, folder):
+    """Each event once: of rows that differ in nothing but their id, the one with the lowest.
+
+    A row without a usable time is never taken for a copy, as nothing shows that it is one.
+    """
+    table = events(spark, folder)
+    own = F.when(F.coalesce(F.col("time") < 1, F.lit(True)), F.col("id")).alias("_own")
+    return table.groupBy(*[c for c in EVENT_COLUMNS if c != "id"], own).agg(F.min("id").alias("id")).select(*EVENT_COLUMNS)
+
+
+def push_attribution(spark, folder):
+    """Each payment with the last push message that its user opened before it, and the time between them."""
+    used = events(spark, folder).select("id", "uid", "time", "event").where(
+        "event IN ('pay', 'push_open') AND uid IS NOT NULL AND time >= 1")
+    return activity.last_before(used, F.col("event") == "push_open").withColumnRenamed("cause_key", "push_id")
+
+
+def hot_products(spark, folder, top: int = 3):
+    """The most clicked products of every hour, for hours that start each 5 minutes."""
+    clicks = events(spark, folder).select("id", "event", "time").where("event = 'click'").where(activity.has_time())
+    names = products(spark, folder).select("access_id", "name").where("access_id IS NOT NULL AND name IS NOT NULL")
+    clicked = clicks.join(names, clicks["id"] == names["access_id"]).dropDuplicates(["id", "name"])
+    return affinity.top_per_window(clicked, "name", "time", size=12, step_ms=300_000, top=top, count="clicks")
+
+
+def bought_together(spark, folder, out_dir: str | None = None):
+    """For each product, the five others that most of its buyers also bought."""
+    payments = events(spark, folder).select("id", "event", "uid").where("event = 'pay' AND uid IS NOT NULL")
+    names = products(spark, folder).select("access_id", "name").where("access_id IS NOT NULL AND name IS NOT NULL")
+    path = os.path.join(out_dir or new_work_dir(spark, "bought_together"), "baskets")
+    payments.join(names, payments["id"] == names["access_id"]).select("uid", "name").distinct().write.parquet(path)
+    return affinity.most_shared(spark.read.schema("uid string, name string").parquet(path))

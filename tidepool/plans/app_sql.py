@@ -90,3 +90,41 @@ SELECT c.channel, s.step, s.event, count(p.step) AS users
 FROM channels c CROSS JOIN steps s LEFT JOIN placed p ON p.step = s.step AND p.channel IS NOT DISTINCT FROM c.channel
 GROUP BY c.channel, s.step, s.event
 """
+
+ACTIVE_USERS_PER_DAY = """
+WITH active AS (SELECT DISTINCT uid, (time // 86400000)::int AS d FROM app_events
+                WHERE uid IS NOT NULL AND time BETWEEN 1 AND 253402300799999),
+days AS (SELECT DISTINCT d FROM active)
+SELECT DATE '1970-01-01' + days.d AS day, count(DISTINCT uid) FILTER (active.d = days.d) AS daily,
+       count(DISTINCT uid) FILTER (active.d > days.d - 7) AS weekly, count(DISTINCT uid) AS monthly
+FROM days JOIN active ON active.d BETWEEN days.d - 29 AND days.d GROUP BY days.d
+"""
+
+EVENTS_STORED_ONCE = """
+SELECT * FROM app_events e
+QUALIFY coalesce(time, 0) < 1 OR row_number() OVER (
+  PARTITION BY device, "deviceType", os, event, net, channel, uid, nu, ip, time, version ORDER BY id) = 1
+"""
+
+PAYMENTS_WITH_LAST_PUSH = """
+WITH used AS (SELECT * FROM app_events WHERE uid IS NOT NULL AND time >= 1)
+SELECT p.id, arg_max(o.id, {'time': o.time, 'first': -o.id}) AS push_id, p.time - max(o.time) AS delay_ms
+FROM used p LEFT JOIN used o ON o.event = 'push_open' AND o.uid = p.uid AND o.time < p.time
+WHERE p.event = 'pay' GROUP BY p.id, p.time
+"""
+
+TOP_CLICKED_PRODUCTS_PER_HOUR = """
+WITH clicks AS (SELECT DISTINCT id, time // 300000 AS step, name FROM app_events JOIN products ON id = access_id
+                WHERE event = 'click' AND time BETWEEN 1 AND 253402300799999 AND name IS NOT NULL),
+counts AS (SELECT step - back AS start, name, count(*) AS clicks FROM clicks, range(12) AS r(back) GROUP BY ALL)
+SELECT make_timestamp(start * 300000000) AS window_start, row_number() OVER w AS rank, name, clicks
+FROM counts WINDOW w AS (PARTITION BY start ORDER BY clicks DESC, name) QUALIFY rank <= 3
+"""
+
+PRODUCTS_WITH_COMMON_BUYERS = """
+WITH bought AS (SELECT DISTINCT uid, name FROM app_events JOIN products ON id = access_id
+                WHERE event = 'pay' AND uid IS NOT NULL AND name IS NOT NULL),
+pairs AS (SELECT a.name, b.name AS other, count(*) AS users FROM bought a JOIN bought b ON a.uid = b.uid AND a.name <> b.name GROUP BY ALL)
+SELECT name, row_number() OVER w AS rank, other, users FROM pairs
+WINDOW w AS (PARTITION BY name ORDER BY users DESC, other) QUALIFY rank <= 5
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from tidepool.operators import cdc, row_history
+from tidepool.operators import balance, cdc, row_history
 from tidepool.operators.select import keep_rows
 from tidepool.session import new_work_dir
 from tidepool.sinks import files, kv
@@ -199,3 +199,11 @@ def cdc_row_history(spark, folder):
     """Every version of each row of ``app.user``, with the times between which it was current."""
     changes = cdc_source.decode_changes(change_records(spark, folder), timed=True)
     return row_history.row_versions(keep_rows(changes, (F.col("db") == "app") & (F.col("table") == "user")))
+
+
+def invoice_balance(spark, folder):
+    """How many invoices exist at the end of each day, and what they add up to."""
+    changes = cdc_source.decode_amounts(change_records(spark, folder))
+    invoices = keep_rows(changes, (F.col("db") == "billing") & (F.col("table") == "invoice") & F.col("id").isNotNull()
+                         & F.col("op").isin("r", "c", "u", "d"))
+    return balance.closing_balances(invoices).withColumnRenamed("rows", "invoices")

@@ -82,3 +82,16 @@ USER_ROW_VERSIONS = f"""WITH {CHANGES}, events AS (
   WINDOW w AS (PARTITION BY id ORDER BY file, pos, "partition", "offset")
 )
 SELECT id, version, name, ts AS valid_from, until AS valid_to FROM starts WHERE alive"""
+
+
+INVOICES_AT_END_OF_DAY = r"""
+WITH events AS (
+  SELECT value ->> '$.op' AS op, (CASE WHEN value ->> '$.op' = 'd' THEN value ->> '$.before.id' ELSE value ->> '$.after.id' END)::bigint AS id,
+         coalesce((value ->> '$.after.amount')::decimal(20, 4), 0) AS amount, (value ->> '$.source.ts_ms')::bigint // 86400000 AS d,
+         {'f': value ->> '$.source.file', 'p': (value ->> '$.source.pos')::bigint, 'pa': "partition", 'o': "offset"} AS place
+  FROM change_events WHERE value ->> '$.source.db' = 'billing' AND value ->> '$.source.table' = 'invoice'
+), days AS (SELECT DISTINCT d FROM events WHERE op <> 'r'),
+states AS (SELECT days.d, id, arg_max({'op': op, 'amount': amount}, place) AS s FROM days JOIN events ON events.d <= days.d GROUP BY days.d, id)
+SELECT DATE '1970-01-01' + d::int AS day, count(*) FILTER (s.op <> 'd') AS invoices,
+       coalesce(sum(s.amount) FILTER (s.op <> 'd'), 0)::double AS amount
+FROM states GROUP BY d"""

@@ -69,3 +69,9 @@ WINDOWS_WITH_CLOSING_READING = f"""WITH {TAGGED_TICKS}, sums AS (
 )
 SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end, word, total, closed_by
 FROM sums LEFT JOIN closed USING (ws)"""
+
+READINGS_FAR_FROM_MEDIAN = f"""WITH {VALID_TICKS}, daily AS (
+  SELECT *, floor(ts_ms::decimal(38, 0) / 86400000) AS d FROM ticks
+), centred AS (SELECT *, median(n) OVER (PARTITION BY word, d) AS median FROM daily),
+spreads AS (SELECT *, median(abs(n - median)) OVER (PARTITION BY word, d) AS spread FROM centred)
+SELECT seq, word, n, median, spread FROM spreads WHERE abs(n - median) > 5 * spread"""

@@ -35,6 +35,18 @@ def decode_changes(records: DataFrame, timed: bool = False) -> DataFrame:
         *([F.col("e.source.ts_ms").alias("ts_ms")] if timed else []))
 
 
+AMOUNT_SCHEMA = ("before struct<id:bigint>, after struct<id:bigint,amount:double>, "
+                 "source struct<db:string,`table`:string,file:string,pos:bigint,ts_ms:bigint>, op string")
+
+
+def decode_amounts(records: DataFrame) -> DataFrame:
+    """One row per non-tombstone record of tables with an ``amount``: the row's id, its new amount, and source and time."""
+    env = records.where(F.col("value").isNotNull()).select(
+        "partition", "offset", F.from_json("value", AMOUNT_SCHEMA).alias("e"))
+    row_id = F.when(F.col("e.op") == "d", F.col("e.before.id")).otherwise(F.col("e.after.id"))
+    return env.select("partition", "offset", "e.op", row_id.alias("id"), "e.after.amount", "e.source.*")
+
+
 def select_tables(changes: DataFrame, db_pattern: str, table_pattern: str) -> DataFrame:
     """Keep changes whose database matches ``db_pattern`` and whose ``db.table`` matches
     ``table_pattern``, both as full-match regular expressions."""
