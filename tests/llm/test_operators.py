@@ -1,5 +1,6 @@
 """Operators against brute-force versions on small rows. All texts and numbers here are made up for the tests."""
 
+import base64
 import hashlib
 import random
 import re
@@ -230,6 +231,42 @@ def test_archives_read_back(spark, work):
     assert [r["id"] for r in warc.read_records(index.where("id = 5"), work).collect()] == [5]
 
 
+def test_archived_pages_equal_plain_python(spark, work):
+    rows = [None, "", "", "x", "x", "é" * 70_000, "\r\n\r\n", "WARC/1.0\r\n", *texts(11, 60, 3)]
+    pages = [(i * 7 % 97, f"http://made.up/{i}", html) for i, html in enumerate(rows)]
+    smallest = {}
+    for i, _, html in sorted(pages, key=lambda page: page[0]):
+        smallest.setdefault((html or "").encode(), i)
+    want = {}
+    for i, url, html in pages:
+        body = (html or "").encode()
+        first = smallest[body]
+        digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+        want[i] = (url, digest, len(body), *(("response", None, body) if first == i else ("revisit", first, None)))
+    index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), work)
+    read = warc.read_records(index, work)
+    assert read.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert {r.id: (r.url, r.digest, r.size, r.record_type, r.refers_to, None if r.payload is None else bytes(r.payload))
+            for r in read.collect()} == want
+    assert warc.read_records(index.where("false"), work).count() == 0
+
+
+def test_quality_scores_tell_prose_from_noise(spark):
+    draw = random.Random(12)  # made-up texts: sentences of varied words, and runs of marks and repeated words
+    words = texts(13, 400, 9, "abcdefghijklmnop")
+    good = [" ".join(draw.choices(words, k=80)) + "." for _ in range(150)]
+    bad = [" ".join(draw.choices(["buy", "now", "$$$", "###", "||"], k=80)) for _ in range(150)]
+    docs = table(spark, good + bad)
+    labels = docs.selectExpr("doc_id", "if(doc_id < 150, 1, 0) AS quality")
+    forest = quality_model.train(docs, labels.where("doc_id % 3 > 0"))
+    found = {r.doc_id: r.score for r in quality_model.score(docs, forest).collect()}
+    held_out = [i for i in range(300) if i % 3 == 0]
+    assert sum((found[i] >= quality_model.THRESHOLD) == (i < 150) for i in held_out) >= 0.95 * len(held_out)
+    odd = quality_model.score(table(spark, ODD), forest).collect()
+    assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
+    assert quality_model.score(table(spark, ODD).where("false"), forest).count() == 0
+
+
 def test_trees_learn_and_match_their_expression(spark):
     rng = np.random.default_rng(8)
     x = rng.random((3000, 3))

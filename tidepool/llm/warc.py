@@ -128,8 +128,11 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         if wanted:
             yield from fetch(store, root, wanted)
 
+    # The index is small beside the archives, so tasks are counted by the bytes they will read.
     stretch = F.floor(F.col("offset") / (8 * READ))
-    return (index.select("archive", "offset", "length").repartition("archive", stretch)
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // (8 * READ)))
+    return (index.select("archive", "offset", "length").repartition(tasks, "archive", stretch)
             .sortWithinPartitions("archive", "offset").mapInArrow(run, schema))
 
 
