@@ -59,3 +59,13 @@ def test_flagship_reduces_products_before_the_join(spark):
     folder = data_dir("sf0.001")
     plan = planned(joins.joined_startup_counts(app.events(spark, folder), app.products(spark, folder)))
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_bucket_totals_are_aggregated_before_the_shuffle(spark):
+    folder = data_dir("sf0.001")
+    for job, partial in ((ticks.assign_watermark, "partial_max(ts_ms"), (ticks.event_window_sum, "partial_max(ts_ms"),
+                         (ticks.late_side_output, "partial_max(ts_ms"), (ticks.window_report, "partial_max(ts_ms"),
+                         (ticks.window_process, "partial_max(ts_ms"), (ticks.late_share_per_word, "partial_max(ts_ms"),
+                         (access.count_window_avg, "partial_count("), (access.count_window_buffered, "partial_count(")):
+        plan = planned(job(spark, folder))
+        assert partial in plan and "max_by" not in plan, job.__name__

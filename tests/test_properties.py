@@ -69,3 +69,10 @@ def test_a_hot_key_is_spread_over_many_buckets(spark):
     assert len(sizes) >= 25 and max(r["count"] for r in sizes) <= 400
     out = running.running_sum(df, ["domain"], ["seq"], "traffic", width=(low, width))
     assert out.where("domain = 'hot'").agg(F.max("total")).first()[0] == 10_000
+
+
+def test_a_far_off_value_leaves_the_buckets_small(spark):
+    df = spark.range(20_000).selectExpr("if(id = 7, 1000000000000, id) AS seq")
+    low, width = running.bucket_width(df, "seq", target_rows=1000)
+    sizes = running.with_bucket(df, "seq", low, width).groupBy(running.BUCKET).count()
+    assert max(r["count"] for r in sizes.collect()) <= 1500
