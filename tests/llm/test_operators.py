@@ -91,6 +91,15 @@ def test_repeats_equal_brute_force(spark, monkeypatch, most):
     assert [found[i] for i in range(len(rows))] == brute_repeats(rows, 200)
 
 
+def test_names_that_occur_once_are_ruled_out(spark):
+    data = np.random.default_rng(14).integers(0, 256, 3_000_000, np.uint8)
+    names = np.unique(repeats.name_runs(data)[1])
+    shared, single = names[::2], names[1::2]
+    marks = repeats._bitmap(spark.createDataFrame(pa.table({"name": shared})), "name")
+    assert repeats._marked(marks, shared).all()
+    assert repeats._marked(marks, single).mean() < 0.02
+
+
 def test_near_duplicates_groups(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(2000)]

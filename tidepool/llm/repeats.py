@@ -34,7 +34,7 @@ from tidepool.sources.tables import read_table
 SIZE, NAME = 200, 64
 RUN = ["windows", "name", "weight", "kind"]  # runs follow each other, so their numbers of windows place them
 SLICE_BYTES, PART_BYTES = 1 << 19, 1 << 20
-MARK_BITS, TEXT_BITS = 26, 24  # sizes of the filters for names and texts, as powers of two: 8 and 2 MB of marks
+MARK_BITS, TEXT_BITS = 28, 24  # greatest sizes of the filters for names and texts, as powers of two: 32 and 2 MB of marks
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -190,19 +190,23 @@ def spans_of(flags: np.ndarray, size: int) -> list[tuple[int, int]]:
     return list(zip(at[np.r_[0, cut + 1]].tolist(), (at[np.r_[cut, len(at) - 1]] + size).tolist()))
 
 
-def _name_table(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _name_table(batches: Iterator[pa.RecordBatch], size: int, texts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The runs of each text whose mark is in ``texts``, from rows (digest, tag, body, mark)."""
     for batch in batches:
-        found = [name_runs(np.frombuffer(x.as_buffer(), np.uint8), size) for x in batch.column(2)]
+        chosen = np.flatnonzero(_marked(texts, batch.column(3).to_numpy()))
+        if not chosen.size:
+            continue
+        found = [name_runs(np.frombuffer(batch.column(2)[i].as_buffer(), np.uint8), size) for i in chosen.tolist()]
         ends = pa.array(np.cumsum([0] + [len(f[0]) for f in found]).astype(np.int32))
         lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([f[i] for f in found]))) for i in range(4)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], ["digest", "tag", *RUN])
+        keys = [batch.column(i).take(pa.array(chosen)) for i in range(2)]
+        yield pa.RecordBatch.from_arrays([*keys, *lists], ["digest", "tag", *RUN])
 
 
-def _known_names(batches: Iterator[pa.RecordBatch], names: np.ndarray, texts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per run whose name is marked in ``names``, for texts whose mark is in ``texts``."""
+def _known_names(batches: Iterator[pa.RecordBatch], names: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row per run whose name is marked in ``names``."""
     for batch in batches:
-        batch = batch.filter(pa.array(_marked(texts, batch.column(2).to_numpy())))
-        lists = [batch.column(i) for i in range(3, 7)]
+        lists = [batch.column(i) for i in range(2, 6)]
         windows, name, *others = [x.flatten() for x in lists]
         starts = lists[0].offsets.to_numpy() - lists[0].offsets[0].as_py()
         text = np.repeat(np.arange(len(batch)), np.diff(starts))
@@ -304,32 +308,35 @@ def _hash_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
 
 
 def _words(df: DataFrame, column: str, bits: int) -> DataFrame:
-    """Marks for the hashes in ``column``, by their first ``bits`` bits: word and its 64 marks.
+    """Marks for the hashes in ``column``, by their last ``bits`` bits: word and its 64 marks.
 
     However many hashes there are, this table has a fixed greatest size. Other hashes may share a mark, so what it
-    rules out is never needed, and what it lets through is looked at again.
+    rules out is never needed, and what it lets through is looked at again. The first bits would not do: a name is the
+    smallest of many hashes, so most names begin with the same zeros and would share few marks.
     """
-    place = F.expr(f"cast(shiftrightunsigned(`{column}`, {64 - bits}) & 63 as int)")
-    return df.groupBy(F.shiftrightunsigned(column, 70 - bits).alias("word")).agg(F.bit_or(F.call_function(
-        "shiftleft", F.lit(1).cast("bigint"), place)).alias("marks"))
+    slot = F.col(column).bitwiseAND(F.lit((1 << bits) - 1))
+    return df.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), slot.bitwiseAND(F.lit(63)).cast("int"))).alias("marks"))
 
 
 def _bitmap(df: DataFrame, column: str) -> np.ndarray:
-    words = _words(df, column, MARK_BITS).toArrow()
-    bitmap = np.zeros(1 << (MARK_BITS - 6), np.uint64)
+    """Marks for the hashes in ``column``: at least 64 places for each, up to ``MARK_BITS``."""
+    bits = min(MARK_BITS, max(16, (64 * df.count()).bit_length()))
+    words = _words(df, column, bits).toArrow()
+    bitmap = np.zeros(1 << (bits - 6), np.uint64)
     bitmap[words["word"].to_numpy()] = words["marks"].to_numpy().view(np.uint64)
     return bitmap
 
 
 def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = hashes.view(np.uint64) >> np.uint64(64 - MARK_BITS)
+    slot = hashes.view(np.uint64) & np.uint64(64 * len(bitmap) - 1)
     return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _split(texts: DataFrame, digests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Texts that may have one of ``digests``, and those that have none."""
     words = materialise(_words(digests.select(F.xxhash64("digest").alias("hash")), "hash", TEXT_BITS), "marks")
-    slot = F.shiftrightunsigned(F.xxhash64("digest"), 64 - TEXT_BITS)
+    slot = F.xxhash64("digest").bitwiseAND(F.lit((1 << TEXT_BITS) - 1))
     looked = texts.withColumn("word", F.shiftright(slot, 6)).join(F.broadcast(words), "word", "left")
     mark = F.coalesce(F.call_function("shiftright", F.col("marks"), slot.bitwiseAND(F.lit(63)).cast("int")).bitwiseAND(F.lit(1)), F.lit(0))
     return looked.where(mark == 1).select(*texts.columns), looked.where(mark == 0).select(*texts.columns)
@@ -342,17 +349,19 @@ def repeated_ranges(texts: DataFrame, size: int = SIZE, most: int = 2 * SLICE_BY
     that aren't. ``ranges`` is an unsorted list of (from, to), overlapping where the windows do. A text that occurs twice
     repeats as a whole, which ``copies`` tells.
     """
-    mark = F.xxhash64("digest", "tag")
-    named = materialise(texts.where(F.length("body") >= size).select("digest", "tag", "body").mapInArrow(
-        lambda b: _name_table(b, size), "digest binary, tag bigint, windows array<int>, name array<bigint>, "
-                                        "weight array<tinyint>, kind array<bigint>"), "names")
-    distinct = materialise(named.groupBy("digest").agg(F.count("*").alias("copies"), F.min("tag").alias("tag")), "texts")
-    shared = named.select(F.explode(F.arrays_zip("name", "weight")).alias("run")).groupBy("run.name").agg(
-        F.sum("run.weight").alias("total")).where("total > 1")
+    long = texts.where(F.length("body") >= size)
+    distinct = materialise(long.groupBy("digest").agg(F.count("*").alias("copies"), F.min("tag").alias("tag")), "texts")
     # Of the copies of a text one is enough. Should more get through, their runs are copies too.
-    known, chosen = _bitmap(shared, "name"), _bitmap(distinct.select(mark.alias("mark")), "mark")
-    runs = materialise(named.select("digest", "tag", mark.alias("mark"), *RUN).mapInArrow(
-        lambda b: _known_names(b, known, chosen),
+    mark = F.xxhash64("digest", "tag").alias("mark")
+    chosen = _bitmap(distinct.select(mark), "mark")
+    named = materialise(long.select("digest", "tag", "body", mark).mapInArrow(
+        lambda b: _name_table(b, size, chosen), "digest binary, tag bigint, windows array<int>, name array<bigint>, "
+                                                "weight array<tinyint>, kind array<bigint>"), "names")
+    shared = materialise(named.select(F.explode(F.arrays_zip("name", "weight")).alias("run")).groupBy("run.name").agg(
+        F.sum("run.weight").alias("total")).where("total > 1").select("name"), "shared")
+    known = _bitmap(shared, "name")
+    runs = materialise(named.select("digest", "tag", *RUN).mapInArrow(
+        lambda b: _known_names(b, known),
         "digest binary, tag bigint, first int, windows int, name bigint, weight tinyint, kind bigint"), "runs")
 
     place = F.struct("digest", "tag", "first", "windows")
