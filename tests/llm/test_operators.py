@@ -288,9 +288,10 @@ def test_trees_learn_and_match_their_expression(spark):
     assert len(quality_model.statistics(b"")) == len(quality_model.statistics(b"some words\nand lines"))
 
 
-@pytest.mark.parametrize("block", [4096, 16])
-def test_links_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "piece"), [(4096, 4096), (16, 16), (40, 7)])
+def test_links_equal_brute_force(spark, monkeypatch, block, piece):
     monkeypatch.setattr(embedding_links, "BLOCK", block)
+    monkeypatch.setattr(embedding_links, "PIECE", piece)
     rng = np.random.default_rng(9)
     centres = rng.normal(size=(12, 6))
     x = centres[rng.integers(0, 12, 150)] + rng.normal(size=(150, 6)) * 0.25
@@ -307,6 +308,20 @@ def test_links_equal_brute_force(spark, monkeypatch, block):
     assert found == {i: (int(near[i].sum()), int(group[i])) for i in range(len(rows))}
 
 
+def test_only_one_side_of_a_pair_is_kept_whole(monkeypatch):
+    monkeypatch.setattr(embedding_links, "PIECE", 3)
+    rows = [(0, 1, False)] * 4 + [(0, 1, True)] * 7 + [(1, 1, False)] * 2
+    batch = pa.RecordBatch.from_pylist([{"a": a, "b": b, "second": second} for a, b, second in rows])
+    found = [(len(p), *p.slice(0, 1).to_pylist()[0].values()) for p in embedding_links._pieces(iter([batch.slice(0, 9), batch.slice(9)]))]
+    assert found == [(3, 0, 1, False), (1, 0, 1, False), (3, 0, 1, True), (2, 0, 1, True), (2, 0, 1, True), (2, 1, 1, False)]
+
+
+def test_unusable_and_short_vectors():
+    rows = [[3.0, 4.0], [5.0], None, [], [0.0, 0.0], [1.0, None], [float("inf"), 1.0], [float("nan")], [1e300, 0.0]]
+    unit = embedding_links._unit(pa.array([[9.0], *rows], pa.list_(pa.float64())).slice(1), 2)
+    assert np.allclose(unit, [[0.6, 0.8], [1, 0], *[[0, 0]] * 6, [1, 0]])
+
+
 def test_opposite_centres_keep_their_leaves():
     tree = embedding_links.CoverTree(np.array([[1.0, 0.0], [-1.0, 0.0], [0.0, 1.0]]), 3)
     assert {(0, 0), (1, 1), (2, 2)} <= set(tree.near_leaves(np.full(3, 0.1), 0.3))

op1_embeddings: larger blocks, one side of a pair taken in pieces

Symptom: Finding linked embeddings took 959 task seconds per GB of input (JVM 340, Python 422, garbage collection 25).
Evidence: Half of the task time was in the stage where blocks of vectors meet. With blocks of 4096, each vector was sent to 16 pairs of blocks, named by two strings per row, and a task held both blocks. Vectors were brought to unit length one by one.
Fix: Blocks hold 8192 vectors and have a number. A task keeps the first block of a pair and takes the second one in pieces of 2048. Within one block each pair is compared once. Unit length is computed for a whole batch.
Effect: at 0.6 GB of input CPU 306 -> 234 s, shuffle 1.02 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 105 -> 69 MB; at 6 GB of input CPU 4438 -> 1954 s, shuffle 61.02 -> 39.01 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 193 -> 101 s, peak JVM execution memory of a task 772 -> 419 MB; with hot keys, at 0.6 GB of input CPU 266 -> 215 s, shuffle 0.67 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 71 -> 68 MB.

@@ -5,7 +5,10 @@ walk through a bounded sample, whose centres form nested levels of halving radii
 belongs to its nearest leaf, and the radii are measured over all vectors. The traversal compares
 nodes of equal level and drops a pair as soon as its centres are further apart than both radii and the
 link distance together. Vectors of the surviving leaf pairs meet in blocks of bounded size, where
-one matrix product finds the links. The bounds are exact, so no link is lost.
+matrix products find the links. The bounds are exact, so no link is lost.
+
+Each pair of blocks is sent to one task, so the larger the blocks, the fewer times a vector travels. A
+task keeps only the first block of a pair and takes the second one piece by piece.
 
 Equal vectors are compared once. A task returns, for each vector, the number of its links and one
 neighbour that spans its group there, never the pairs themselves. High-dimensional vectors without
@@ -15,6 +18,8 @@ clusters prune badly: then most blocks meet, and the work grows with the square
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +30,8 @@ from tidepool.llm.components import connected_components
 from tidepool.llm.store import materialise
 from tidepool.sources.tables import read_table
 
-BLOCK = 4096        # vectors of a leaf that meet in one matrix product
+BLOCK = 8192        # vectors of a leaf that are kept while others pass by
+PIECE = 2048        # vectors that pass by at once
 SAMPLE = 8192       # vectors the top of the tree is built from
 LEAVES = 1024
 SLACK = 1e-4        # rounding allowance of single precision, and of the bounds
@@ -87,14 +93,36 @@ def roots(count: int, a: np.ndarray, b: np.ndarray, root: np.ndarray) -> np.ndar
 
 def _unit(vectors: pa.Array, size: int) -> np.ndarray:
     """Vectors as rows of unit length, shorter ones filled with zeros; unusable ones are rows of zeros."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    values = vectors.flatten()  # without those of null vectors
+    given = np.arange(size) < lengths[:, None]
     out = np.zeros((len(vectors), size))
-    for i, v in enumerate(vectors):
-        if v.is_valid and not v.values.null_count:
-            x = v.values.to_numpy(zero_copy_only=False).astype(np.float64)
-            top = np.abs(x).max(initial=0)
-            if np.isfinite(top) and top > 0:
-                out[i, :len(x)] = x / top / np.linalg.norm(x / top)
-    return out
+    out[given] = values.to_numpy(zero_copy_only=False)  # a null value becomes NaN
+    top = np.abs(out).max(axis=1, initial=0, keepdims=True)
+    usable = np.isfinite(top) & (top > 0)
+    out = np.divide(out, top, out=np.zeros_like(out), where=usable)
+    return np.divide(out, np.linalg.norm(out, axis=1, keepdims=True), out=out, where=usable)
+
+
+class Vectors(NamedTuple):
+    """Distinct vectors with their number of copies; ``single`` has them in single precision."""
+
+    ids: np.ndarray
+    copies: np.ndarray
+    unit: np.ndarray
+    single: np.ndarray
+
+
+def _vectors(parts: list[pa.RecordBatch]) -> Vectors:
+    """The rows of ``parts``, which have columns id, copies and unit."""
+    ids, copies = (np.concatenate([p[name].to_numpy() for p in parts]) for name in ("id", "copies"))
+    unit = _matrix([u for p in parts for u in p["unit"].to_pylist()])
+    return Vectors(ids, copies, unit, unit.astype(np.float32))
+
+
+def _matrix(rows: list[bytes]) -> np.ndarray:
+    """Stored unit vectors as rows."""
+    return np.frombuffer(b"".join(rows)).reshape(len(rows), -1)
 
 
 def linked_vectors(df: DataFrame, threshold: float = 0.95, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -117,46 +145,45 @@ def linked_vectors(df: DataFrame, threshold: float = 0.95, key: str = "vec_id",
     distinct = materialise(rows.where("unit is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("unit").alias("unit")), "distinct")
     total = distinct.count()
-    sample = np.array([np.frombuffer(r["unit"]) for r in distinct.orderBy("digest").select("unit").limit(SAMPLE).collect()]).reshape(-1, max(size, 1))
-    tree = CoverTree(sample, max(1, min(LEAVES, -(-total // BLOCK)))) if total else None
+    sample = [r["unit"] for r in distinct.orderBy("digest").select("unit").limit(SAMPLE).collect()]
+    tree = CoverTree(_matrix(sample), max(1, min(LEAVES, -(-total // BLOCK)))) if total else None
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit = np.array([np.frombuffer(u.as_buffer()) for u in batch.column(2)])
+            unit = _matrix(batch.column(2).to_pylist())
             cosine = unit @ tree.centres.T
             leaf = cosine.argmax(axis=1)
             away = np.linalg.norm(unit - tree.centres[leaf], axis=1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf.astype(np.int32)), pa.array(away)], ["id", "copies", "unit", "leaf", "away"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            for part in _by_pair(batch):
-                if held and not held[-1].slice(0, 1).select(["a", "b"]).equals(part.slice(0, 1).select(["a", "b"])):
-                    yield _links(held, threshold)
-                    held = []
-                held.append(part)
-        if held:
-            yield _links(held, threshold)
+        kept, pair = None, None
+        for (a, b, second), parts in groupby(_pieces(batches), lambda p: tuple(p[c][0].as_py() for c in ("a", "b", "second"))):
+            if not second:
+                kept, pair = _vectors([*parts]), (a, b)
+                if a == b:
+                    yield _links(kept, kept, threshold)
+            elif pair == (a, b):
+                yield from (_links(kept, _vectors([part]), threshold) for part in parts)
 
     if total:
         placed = materialise(distinct.select("id", "copies", "unit").mapInArrow(assign, "id bigint, copies bigint, unit binary, leaf int, away double"), "leaves")
-        leaves = placed.groupBy("leaf").agg(F.count("*").alias("n"), F.max("away").alias("radius"))
-        radii = np.full(len(tree.centres), -1.0)
-        for r in leaves.collect():
-            radii[r["leaf"]] = r["radius"]
-        near = df.sparkSession.createDataFrame(tree.near_leaves(radii, reach), "leaf int, other int")
-        counts = leaves.select("leaf", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-        blocks = placed.join(F.broadcast(counts), "leaf").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        chunk = counts.select("leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-        name = F.struct("leaf", "block")
-        pairs = (near.join(chunk.select("leaf", name.alias("a")), "leaf")
-                 .join(chunk.select(F.col("leaf").alias("other"), name.alias("b")), "other").where("leaf <> other or a <= b").select("a", "b"))
-        sides = pairs.select("a", "b", F.explode(F.when(F.col("a") == F.col("b"), F.array("a")).otherwise(F.array("a", "b"))).alias("own"))
-        sent = blocks.select(name.alias("own"), "id", "copies", "unit").join(sides, "own").select(
-            F.concat_ws("/", "a.leaf", "a.block").alias("a"), F.concat_ws("/", "b.leaf", "b.block").alias("b"),
-            (F.col("own") == F.col("a")).alias("first"), "id", "copies", "unit")
-        found = materialise(sent.repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(meet, "id bigint, links bigint, root bigint"), "links")
+        radii, blocks = np.full(len(tree.centres), -1.0), np.zeros(len(tree.centres), int)
+        for r in placed.groupBy("leaf").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect():
+            radii[r["leaf"]], blocks[r["leaf"]] = r["radius"], -(-r["n"] // BLOCK)
+        leaf, other = np.array(tree.near_leaves(radii, reach), np.int32).T
+        near = df.sparkSession.createDataFrame(pa.table({"leaf": leaf, "other": other}))
+        leaves = F.broadcast(df.sparkSession.createDataFrame(pa.table({
+            "leaf": np.arange(len(blocks), dtype=np.int32), "start": np.cumsum(blocks) - blocks, "blocks": blocks})).where("blocks > 0"))
+        numbers = leaves.select("leaf", F.explode(F.expr("sequence(start, start + blocks - 1)")).alias("block"))
+        pairs = (near.join(numbers.withColumnRenamed("block", "a"), "leaf")
+                 .join(numbers.select(F.col("leaf").alias("other"), F.col("block").alias("b")), "other").where("leaf <> other or a <= b"))
+        sides = pairs.select("a", "b", F.col("a").alias("block"), F.lit(False).alias("second")).union(
+            pairs.where("a <> b").select("a", "b", "b", F.lit(True)))
+        sent = (placed.join(leaves, "leaf").withColumn("block", F.col("start") + F.pmod(F.xxhash64("id"), F.col("blocks")))
+                .join(sides, "block").select("a", "b", "second", "id", "copies", "unit"))
+        found = materialise(sent.repartition("a", "b").sortWithinPartitions("a", "b", "second").mapInArrow(
+            meet, "id bigint, links bigint, root bigint"), "links")
     else:
         found = df.sparkSession.createDataFrame([], "id bigint, links bigint, root bigint")
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
@@ -168,34 +195,33 @@ def linked_vectors(df: DataFrame, threshold: float = 0.95, key: str = "vec_id",
         F.coalesce("component_id", "id").alias("component_id"), (F.coalesce("component_id", "id") == F.col("id")).alias("kept"))
 
 
-def _by_pair(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    a, b = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-    cut = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]), True]) if len(a) else []
-    for first, last in zip(cut, cut[1:]):
-        yield batch.slice(first, last - first)
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Up to ``PIECE`` rows that follow each other and belong to one side of one pair."""
+    for batch in batches:
+        a, b, second = (batch[c].to_numpy(zero_copy_only=False) for c in ("a", "b", "second"))
+        cut = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]) | (second[1:] != second[:-1]), True]) if len(a) else []
+        for first, last in zip(cut, cut[1:]):
+            for at in range(first, last, PIECE):
+                yield batch.slice(at, min(PIECE, last - at))
 
 
-def _links(parts: list[pa.RecordBatch], threshold: float) -> pa.RecordBatch:
-    """Links between the two blocks of one pair, or within a block that meets itself."""
-    table = pa.Table.from_batches(parts)
-    order = np.argsort(table["id"].to_numpy())
-    ids, copies, first = (table[c].to_numpy()[order] for c in ("id", "copies", "first"))
-    unit = np.array([np.frombuffer(u.as_buffer()) for u in table["unit"]])[order]
-    left, right = (np.flatnonzero(first), np.flatnonzero(~first))
-    alone = not len(right) and table["a"][0].as_py() == table["b"][0].as_py()
-    right = left if alone else right
-    single = unit.astype(np.float32)
+def _links(kept: Vectors, passing: Vectors, threshold: float) -> pa.RecordBatch:
+    """Links between two sets of vectors, or within one that is given twice."""
+    alone = passing is kept
+    shift = 0 if alone else len(kept.ids)
+    ids, copies = (kept[:2] if alone else (np.concatenate([kept[i], passing[i]]) for i in range(2)))
     count, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for at in range(0, len(left), 512):
-        i, j = np.nonzero(single[left[at:at + 512]] @ single[right].T >= threshold - SLACK)
-        i, j = left[at + i], right[j]
+    for at in range(0, len(kept.ids), 512):
+        past = at if alone else 0
+        close = kept.single[at:at + 512] @ passing.single[past:].T >= threshold - SLACK
+        i, j = np.divmod(np.flatnonzero(close), close.shape[1])
         for some in range(0, len(i), 1 << 18):
-            x, y = i[some:some + (1 << 18)], j[some:some + (1 << 18)]
-            good = (np.einsum("ij,ij->i", unit[x], unit[y]) >= threshold) & (x != y)
-            x, y = x[good], y[good]
-            count += np.bincount(x, copies[y], len(ids)).astype(np.int64)
-            if not alone:
-                count += np.bincount(y, copies[x], len(ids)).astype(np.int64)
+            x, y = i[some:some + (1 << 18)] + at, j[some:some + (1 << 18)] + past
+            good = np.einsum("ij,ij->i", kept.unit[x], passing.unit[y]) >= threshold
+            if alone:
+                good &= x < y
+            x, y = x[good], y[good] + shift
+            count += np.bincount(x, copies[y], len(ids)).astype(np.int64) + np.bincount(y, copies[x], len(ids)).astype(np.int64)
             root = roots(len(ids), x, y, root)
     some = count > 0
     return pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(count[some]), pa.array(ids[root[some]])], ["id", "links", "root"])
