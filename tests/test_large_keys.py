@@ -7,9 +7,10 @@ import os
 import random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from tidepool.operators import activity, changelog, event_time, fold, row_history
+from tidepool.operators import activity, changelog, copies, event_time, fold, row_history
 from tidepool.plans import access
 from tidepool.sinks.buckets import BucketTable
 
@@ -67,6 +68,19 @@ def test_steps_need_later_times_even_across_minutes(spark):
     assert {r["uid"]: r["reached"] for r in reached.collect()} == {"a": 2, "b": 3, "c": 0, "d": 3}
 
 
+@pytest.mark.parametrize("marks", [1 << 25, 64, 1])
+def test_copies_go_whatever_else_shares_their_mark(spark, monkeypatch, marks):
+    monkeypatch.setattr(copies, "MARKS", marks)
+    rows = [(5, "a", 7, "x"), (3, "a", 7, "x"), (4, "a", 7, "y"), (9, None, 7, "x"), (8, None, 7, "x"), (1, "a", 0, "x"), (2, "a", 0, "x"),
+            (6, "a", None, None), (7, "a", None, None), (7, "a", None, None), (10, "b", 7, None), (11, "b", 7, ""), (12, "", 7, "b")]
+    rows += [(100 + i, "hot", 7, "x") for i in range(50)]
+    df = spark.createDataFrame(rows, "id bigint, uid string, time bigint, net string")
+    found = copies.without_copies(df, "id", F.col("time") >= 1, by=["uid", "time"])
+    assert found.columns == df.columns
+    assert sorted(r["id"] for r in found.collect()) == [1, 2, 3, 4, 6, 7, 8, 10, 11, 12, 100]
+    assert copies.without_copies(df.limit(0), "id", F.col("time") >= 1, by=["uid", "time"]).count() == 0
+
+
 def test_row_versions_do_not_depend_on_log_blocks(spark):
     rng = random.Random(3)
     events, names = [], {}

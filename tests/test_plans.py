@@ -69,3 +69,9 @@ def test_bucket_totals_are_aggregated_before_the_shuffle(spark):
                          (access.count_window_avg, "partial_count("), (access.count_window_buffered, "partial_count(")):
         plan = planned(job(spark, folder))
         assert partial in plan and "max_by" not in plan, job.__name__
+
+
+def test_only_events_that_may_have_copies_are_shuffled_whole(spark):
+    plan = planned(app.app_events_without_retries(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning(device") == 1
+    assert "getbit(_marks" in plan[plan.index("Exchange hashpartitioning(device"):]

app_events_without_retries: move only events that may have copies

Symptom: Storing each event once shuffled 127 MB for 27 MB of input.
Evidence: Every event was shuffled with all its columns to be grouped by them, though 98 of 100 have no copy.
Fix: A hash of device, event, user and time is shuffled first. Hashes that occur more than once leave marks in a broadcast table of at most half a million rows, whatever the size of the input. Only events with a mark are shuffled whole and compared in every column.
Effect: at 1 GB of input CPU 325 -> 305 s, shuffle 1.29 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.74 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 990 -> 1011 s, shuffle 7.70 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 4.42 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 872 -> 571 MB; with hot keys, at 1 GB of input CPU 261 -> 302 s, shuffle 1.27 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.72 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import java_trim, null_text
-from tidepool.operators import activity, affinity, joins, running, tokens
+from tidepool.operators import activity, affinity, copies, joins, running, tokens
 from tidepool.plans.buckets import table_buckets
 from tidepool.session import new_work_dir
 from tidepool.sinks import kv
@@ -219,9 +219,8 @@ def app_events_without_retries(spark, folder):
 
     A row without a usable time is never taken for a copy, as nothing shows that it is one.
     """
-    table = events(spark, folder)
-    own = F.when(F.coalesce(F.col("time") < 1, F.lit(True)), F.col("id")).alias("_own")
-    return table.groupBy(*[c for c in EVENT_COLUMNS if c != "id"], own).agg(F.min("id").alias("id")).select(*EVENT_COLUMNS)
+    table = events(spark, folder).select(*EVENT_COLUMNS)
+    return copies.without_copies(table, "id", F.col("time") >= 1, by=["device", "event", "uid", "time"])
 
 
 def push_attribution(spark, folder):
