@@ -61,11 +61,34 @@ def test_sessions_split_after_more_than_the_gap(spark):
         ("", 1, 0), ("a", 2, 0), ("a", 2, 1800), ("b", 1, 0)]
 
 
-def test_steps_need_later_times_even_across_minutes(spark):
+@pytest.mark.parametrize("large", [10_000, 3, 0])
+def test_steps_need_later_times_even_across_minutes(spark, monkeypatch, large):
+    monkeypatch.setattr(activity, "LARGE", large)
     rows = [("a", 10, "x"), ("a", 10, "y"), ("a", 90_000, "y"), ("a", 90_000, "z"), ("b", 5, "y"), ("b", 7, "x"), ("b", 70_000, "y"),
-            ("b", 200_000, "z"), ("c", 1, "z"), ("d", 3, "x"), ("d", 3, "x"), ("d", 4, "y"), ("d", 5, "z")]
-    reached = activity.steps_reached(spark.createDataFrame(rows, "uid string, time bigint, event string"), ["x", "y", "z"])
-    assert {r["uid"]: r["reached"] for r in reached.collect()} == {"a": 2, "b": 3, "c": 0, "d": 3}
+            ("b", 200_000, "z"), ("c", 1, "z"), ("d", 3, "x"), ("d", 3, "x"), ("d", 4, "y"), ("d", 5, "z"), ("e", 1, "other"), ("f", 2, None),
+            ("", 1, "x"), ("", None, "y"), (None, 0, "x"), (None, 1, "y"), ("g", -5, "x"), ("g", 9, "y")]
+    df = spark.createDataFrame(rows, "uid string, time bigint, event string")
+    found = activity.steps_reached(df, ["x", "y", "z"], keep=F.when(F.col("event") != "x", F.struct("time", "event"))).collect()
+    assert {r["uid"]: r["reached"] for r in found} == {"a": 2, "b": 3, "c": 0, "d": 3, "": 1, None: 2, "g": 0}
+    assert len(found) == 7 and {r["uid"]: r["kept"] and r["kept"]["time"] for r in found} == {
+        "a": 10, "b": 5, "c": 1, "d": 4, "": None, None: 1, "g": 9}
+    assert activity.steps_reached(df.limit(0), ["x"]).count() == 0
+
+
+@pytest.mark.parametrize("large", [10_000, 0])
+def test_steps_equal_a_walk_in_time_order(spark, monkeypatch, large):
+    monkeypatch.setattr(activity, "LARGE", large)
+    rng = random.Random(5)
+    rows = [(rng.choice("abcdefgh"), rng.randrange(1, 12) * 20_000, rng.choice("xyz")) for _ in range(60)]
+    expected = {}
+    for uid in {r[0] for r in rows}:
+        taken, last = 0, 0
+        for _, at, event in sorted(r for r in rows if r[0] == uid):
+            if taken < 3 and event == "xyz"[taken] and at > last:
+                taken, last = taken + 1, at
+        expected[uid] = taken
+    found = activity.steps_reached(spark.createDataFrame(rows, "uid string, time bigint, event string"), ["x", "y", "z"])
+    assert {r["uid"]: r["reached"] for r in found.collect()} == expected
 
 
 @pytest.mark.parametrize("marks", [1 << 25, 64, 1])

channel_funnel: shuffle each event once, not twice

Symptom: Counting users per funnel step shuffled 50 MB for 27 MB of input.
Evidence: Events were grouped by user and minute, then by user. Most minutes of a user hold a single event, so the second shuffle moved almost as much as the first (27 and 23 MB).
Fix: The events of a user now meet in one task, where each step is taken at its first time after the step before. Only users with more than 10,000 events, at most the 500 largest, are still spread over tasks by minute. A sketch of frequent values finds them; it needs PySpark 4.1.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 338 -> 261 s, shuffle 0.53 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.39 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 34 -> 134 MB; at 6 GB of input CPU 1028 -> 649 s, shuffle 3.31 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 2.33 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 34 -> 336 MB; with hot keys, at 1 GB of input CPU 270 -> 297 s, shuffle 0.47 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.38 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 34 -> 118 MB.

@@ -1,7 +1,8 @@
 """User behaviour over time: sessions, retention, funnels, active users and what an action is credited to.
 
 One user may own a large share of all rows. So rows are first combined per user and stretch of time, partly
-before the shuffle, and only what is left of each stretch meets in one place per user.
+before the shuffle, and only what is left of each stretch meets in one place per user. Where that would shuffle
+most rows twice, it is done for the largest users only.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from tidepool.operators.running import Agg, running_aggregate
 LAST_MS = 253_402_300_799_999  # the end of the year 9999
 SLOT_MS = 60_000
 DAY_MS = 86_400_000
+LARGE = 10_000  # rows of one user that hardly delay a task
+LARGEST = 500  # users at most whose rows are spread over tasks; all others own a small share of the rows
 
 
 def has_time(column: str = "time", last: int = LAST_MS) -> Column:
@@ -55,17 +58,38 @@ def steps_reached(rows: DataFrame, steps: list[str], user: str = "uid", time: st
                   keep: Column | None = None) -> DataFrame:
     """How many of ``steps`` each user took in order, each later than the one before: user, reached.
 
-    ``keep``, an aggregate that combines by ``min``, is returned as ``kept``. Users without any step are left out.
+    ``keep``, of which each user's smallest value counts, is returned as ``kept``. Users without any step are left out.
+
+    The rows of a user meet in one task, except for those users who own so many that this would hold up the others.
+    """
+    number = F.array_position(F.array(*[F.lit(s) for s in steps]), F.col(event)).cast("int")
+    kept = F.lit(None).cast("int") if keep is None else keep
+    named = rows.select(F.col(user), F.col(time).alias("_at"), number.alias("_step"), kept.alias("_kept")).where("_step > 0")
+    top = named.agg(F.call_function("approx_top_k", F.col(user), F.lit(LARGEST), F.lit(8 * LARGEST)).alias("_top"))
+    large = F.broadcast(top.select(F.inline("_top")).where(F.col("count") > LARGE).select(F.col("item").alias(user)))
+    return _steps_by_user(named.join(large, user, "left_anti"), len(steps), user).union(
+        _steps_by_minute(named.join(large, user, "left_semi"), len(steps), user))
+
+
+def _steps_by_user(named: DataFrame, steps: int, user: str) -> DataFrame:
+    """Steps reached, from rows (user, _at, _step, _kept): each step is taken at its first time after the step before."""
+    taken, before = [], F.lit(-1)
+    for step in range(1, steps + 1):
+        first = F.min(F.when((F.col("_step") == step) & (F.col("_at") > before), F.col("_at"))).over(Window.partitionBy(user))
+        named, before = named.withColumn(f"_taken_{step}", first), F.col(f"_taken_{step}")
+        taken.append(before.isNotNull().cast("int"))
+    return named.groupBy(user).agg(F.max(sum(taken, F.lit(0))).alias("reached"), F.min("_kept").alias("kept"))
+
+
+def _steps_by_minute(named: DataFrame, steps: int, user: str) -> DataFrame:
+    """The same for users with very many rows, which are spread over tasks by minute.
 
     Every minute of a user becomes a table of outcomes: from each number of steps taken before it, the number
     taken after it. These tables are chained in time order. A minute holds at most as many different rows as
     milliseconds times steps, and repeated rows fold away before the shuffle.
     """
-    number = F.array_position(F.array(*[F.lit(s) for s in steps]), F.col(event)).cast("int")
-    named = rows.withColumn("_step", number).where(F.col("_step") > 0)
-    kept = F.lit(None).cast("int") if keep is None else keep
-    slots = named.groupBy(user, F.floor(F.col(time) / SLOT_MS).alias("_slot")).agg(
-        F.collect_set(F.struct(F.col(time).alias("at"), F.col("_step").alias("step"))).alias("_rows"), F.min(kept).alias("_kept"))
+    slots = named.groupBy(user, F.floor(F.col("_at") / SLOT_MS).alias("_slot")).agg(
+        F.collect_set(F.struct(F.col("_at").alias("at"), F.col("_step").alias("step"))).alias("_rows"), F.min("_kept").alias("_kept"))
 
     def advance(state: Column, row: Column) -> Column:
         """One more step if it is the next one and later than the step before."""
@@ -74,7 +98,7 @@ def steps_reached(rows: DataFrame, steps: list[str], user: str = "uid", time: st
 
     outcomes = F.array(*[
         F.reduce(F.array_sort("_rows"), F.struct(F.lit(before).alias("taken"), F.lit(-1).cast("bigint").alias("at")),
-                 advance, lambda state: state["taken"]) for before in range(len(steps) + 1)])
+                 advance, lambda state: state["taken"]) for before in range(steps + 1)])
     users = slots.select(user, "_slot", outcomes.alias("_after"), "_kept").groupBy(user).agg(
         F.collect_list(F.struct("_slot", "_after")).alias("_slots"), F.min("_kept").alias("kept"))
     reached = F.reduce(F.array_sort("_slots"), F.lit(0), lambda taken, slot: F.get(slot["_after"], taken))
